@@ -41,7 +41,8 @@ def typed_census(census: DataFrame) -> DataFrame:
     cols = [nivel.alias("nivel"), F.trim("ENTIDAD").alias("cve_ent"), pad_district("MUN").alias("cve_mun"),
             F.col("NOM_MUN").alias("nom_mun")]
     cols += [int_from_text(c).alias(c.lower()) for c in COUNT_COLUMNS]
-    cols += [decimal_from_text("GRAPROES_F", 4, 2).alias("graproes_f"), *[F.col(k) for k in KEY_COLUMNS]]
+    cols += [decimal_from_text("GRAPROES_F", 4, 2).alias("graproes_f"),
+             decimal_from_text("PROM_OCUP", 6, 2).cast("double").alias("prom_ocup"), *[F.col(k) for k in KEY_COLUMNS]]
     out = df.select(*cols)
     return out.withColumn("clave", area_key(F.col("nivel"), F.col("ENTIDAD"), F.col("MUN"), F.col("LOC"),
                                             F.col("AGEB"))).drop(*KEY_COLUMNS)
