@@ -124,3 +124,46 @@ SELECT trim(ENTIDAD) || lpad(trim(MUN), 3, '0') || trim(LOC) || trim(AGEB) AS cl
 FROM t
 WHERE f15 - f60 >= 100 AND (c02 + c35 + dis) IS NOT NULL
 """
+
+
+def _zones(spark: SparkSession, source: str, min_women: int | None = 100) -> DataFrame:
+    return area_ratios(read_table(spark, source, "census_zones"), "ageb", min_women)
+
+
+def burden_variance_by_district(spark: SparkSession, source: str) -> DataFrame:
+    """Share of the variance of zone burden explained by the district (eta squared) and its complement."""
+    from carelens.operators.describe import eta_squared
+
+    return eta_squared(_zones(spark, source), "burden", "cve_mun")
+
+
+def zone_burden_spread(spark: SparkSession, source: str) -> DataFrame:
+    """Per district and for all zones: zone burden percentiles 10, 50, 90 and the 90/10 ratio."""
+    from carelens.operators.describe import quantile_spread
+
+    return quantile_spread(_zones(spark, source), "burden", "cve_mun")
+
+
+def approx_burden_quantiles(spark: SparkSession, source: str, rank_error: float = 0.01) -> DataFrame:
+    """Approximate zone burden quartiles per district (bounded memory per group), with exact n."""
+    from carelens.operators.describe import approx_quantiles
+
+    return approx_quantiles(_zones(spark, source), "burden", "cve_mun", rank_error=rank_error) \
+        .select("cve_mun", "q", "value", "n")
+
+
+def profile_zone_indicators(spark: SparkSession, source: str) -> DataFrame:
+    """Profile of burden, female-head and inactivity ratios over all zone rows, with correlation to burden."""
+    from carelens.operators.describe import profile_columns
+
+    return profile_columns(_zones(spark, source, None), ["burden", "pct_female_head", "pct_inactive"], "burden")
+
+
+def impute_zone_features(spark: SparkSession, source: str) -> DataFrame:
+    """Zone female-head share, inactivity share and schooling with gaps filled by the district median."""
+    from carelens.operators.describe import impute_group_median
+
+    z = _zones(spark, source, None).select("clave", "cve_mun", "pct_female_head", "pct_inactive",
+                                           F.col("graproes_f").cast("double").alias("graproes_f"))
+    out = impute_group_median(z, ["pct_female_head", "pct_inactive", "graproes_f"], "cve_mun")
+    return out.select("clave", "pct_female_head", "pct_inactive", "graproes_f", "imputed")
