@@ -230,3 +230,33 @@ def facility_size_crosstab(spark: SparkSession, source: str, edition: str = "202
     allb = F.sum("n").over(w)
     return full.select("type", "band", "band_no", "n",
                        to_decimal(F.try_divide(small * 100.0, F.when(allb > 0, allb)), 5, 1).alias("small_pct"))
+
+
+MERGE_COLUMNS = ("id", "edicion", "capturado_en", "nom_estab", "codigo_act", "latitud", "longitud")
+
+
+def merge_late_captures(spark: SparkSession, source: str, batches: int = 4, target: str | None = None) -> DataFrame:
+    """Upsert directory captures into a table keyed by (id, edition), batch by batch in capture order.
+
+    Later or repeated arrivals replace older versions: the row with the greatest ``capturado_en`` wins, then
+    the greatest ``nom_estab``. Each merge commits a new version of the target (see
+    :mod:`carelens.sources.merge`), so replaying a batch changes nothing and a stop loses no merge.
+    """
+    from carelens.session import state_path
+    from carelens.sources.merge import upsert
+
+    target = target or state_path(spark, "merged_captures", source)
+    d = read_directory(spark, source, columns=MERGE_COLUMNS)
+    secs = d.select(F.unix_micros("capturado_en").alias("_us"))
+    cuts = secs.approxQuantile("_us", [i / batches for i in range(1, batches)], 0.001) if batches > 1 else []
+    bounds = [None] + [int(c) for c in cuts] + [None]
+    out = None
+    for lo, hi in zip(bounds[:-1], bounds[1:]):
+        us = F.unix_micros("capturado_en")
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (us >= lo)
+        if hi is not None:
+            cond = cond & (us < hi)
+        out = upsert(spark, target, d.filter(cond), latest_per_id)
+    return out.select("id", "edicion", "capturado_en", "codigo_act", "latitud", "longitud")
