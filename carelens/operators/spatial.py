@@ -1,9 +1,9 @@
 """Radius counts between point sets without a nested-loop join.
 
 A plain distance predicate forces Spark into a Cartesian product. Instead both sides get a grid cell
-about ``km`` high and wide; only the origins are expanded to their 3x3 neighbourhood, so each
-(origin, site) pair meets in exactly one cell. The equi-join on the cell is shuffled (AQE splits a hot
-cell), then the exact haversine distance filters the candidates.
+about ``km`` high and wide; only the origins are expanded to their 3x3 neighbourhood (in each
+neighbouring band's own grid), so each (origin, site) pair meets in exactly one cell. The
+equi-join on the cell is shuffled (AQE splits a hot cell), then the exact haversine distance filters the candidates.
 """
 
 from __future__ import annotations
@@ -18,27 +18,25 @@ from carelens.functions.expr import haversine_km
 EARTH_RADIUS_KM = 6371.0
 
 
-def _grid(max_abs_lat_deg: float, km: float, radius_km: float) -> tuple[float, int]:
-    """Cell height in radians and the number of longitude cells around the globe.
+def _band_lon_cells(band: Column, dlat: float) -> Column:
+    """Number of longitude cells of a latitude band.
 
-    The longitude width is the widest longitude span of a circle of radius ``km`` at the highest latitude
-    seen, ``asin(sin(r/R) / cos(lat))``; the globe is divided evenly so wrapping cells stay adjacent.
-    Near the poles the whole circle of longitude is one cell.
+    Band ``b`` covers latitudes [b, b+1) * dlat. Its cells are as wide as the widest longitude span of a
+    circle of radius ``dlat`` (radians) centred anywhere in bands b-1..b+1, ``asin(sin(dlat) / cos(lat))``
+    at the highest latitude there, and the globe is divided evenly so wrapping cells stay adjacent. Near
+    the poles the whole circle of longitude is one cell.
     """
-    ang = km / radius_km
-    denom = math.cos(math.radians(min(90.0, max_abs_lat_deg)))
-    s = math.sin(ang) / denom if denom > 0 else 2.0
-    if s >= 1.0:
-        return ang, 1
-    width = math.asin(s)
-    return ang, max(1, int(math.floor(2 * math.pi / width)))
+    lo = F.abs((band - 1) * F.lit(dlat))
+    hi = F.abs((band + 2) * F.lit(dlat))
+    ext = F.least(F.greatest(lo, hi), F.lit(math.pi / 2))
+    s = F.lit(math.sin(dlat)) / F.cos(ext)
+    n = F.floor(F.lit(2 * math.pi) / F.asin(F.least(s, F.lit(1.0))))
+    return F.when((F.cos(ext) <= 1e-12) | (s >= 1.0), F.lit(1)).otherwise(F.greatest(n, F.lit(1))).cast("long")
 
 
-def _cells(lat: Column, lon: Column, dlat: float, n_lon: int) -> tuple[Column, Column]:
-    dlon = 2 * math.pi / n_lon
-    cy = F.floor(F.radians(lat) / F.lit(dlat))
-    cx = F.pmod(F.floor((F.radians(lon) + F.lit(math.pi)) / F.lit(dlon)), F.lit(n_lon))
-    return cy.cast("long"), cx.cast("long")
+def _lon_cell(lon: Column, n_lon: Column) -> Column:
+    width = F.lit(2 * math.pi) / n_lon
+    return F.pmod(F.floor((F.radians(lon) + F.lit(math.pi)) / width).cast("long"), n_lon)
 
 
 def radius_count(origins: DataFrame, sites: DataFrame, key: str, classes: dict[str, Column], km: float = 1.0,
@@ -47,28 +45,30 @@ def radius_count(origins: DataFrame, sites: DataFrame, key: str, classes: dict[s
 
     ``origins`` has ``key, lat, lon``; ``sites`` has ``lat, lon`` and whatever the boolean ``classes``
     expressions read. Rows with a NULL position take no part; every origin with a position is returned.
+    Cells are ``km / radius_km`` radians high; each latitude band has its own longitude width, so the grid
+    needs no global statistic and the whole operator is one lazy plan.
     """
+    dlat = km / radius_km
     o = origins.select(F.col(key).alias("_key"), F.col(lat).alias("_olat"), F.col(lon).alias("_olon")) \
         .filter(F.col("_olat").isNotNull() & F.col("_olon").isNotNull())
     s = sites.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).select(
         F.col(lat).alias("_slat"), F.col(lon).alias("_slon"),
         *[F.when(expr, 1).otherwise(0).alias(f"_c_{name}") for name, expr in classes.items()])
-    # One scalar bounds the cell width: the highest absolute latitude of either side.
-    bound = o.agg(F.max(F.abs("_olat")).alias("m")).union(s.agg(F.max(F.abs("_slat")).alias("m"))) \
-        .agg(F.max("m")).first()[0]
-    dlat, n_lon = _grid(float(bound or 0.0), km, radius_km)
     names = list(classes)
 
     # Sites at the same position collapse to one weighted row before the shuffle.
-    scy, scx = _cells(F.col("_slat"), F.col("_slon"), dlat, n_lon)
-    s = s.withColumn("_cy", scy).withColumn("_cx", scx).groupBy("_cy", "_cx", "_slat", "_slon").agg(
-        *[F.sum(f"_c_{n}").alias(f"_c_{n}") for n in names])
-
-    ocy, ocx = _cells(F.col("_olat"), F.col("_olon"), dlat, n_lon)
-    neighbours = F.array_distinct(F.array(*[
-        F.struct((ocy + dy).alias("_cy"), F.pmod(ocx + dx, F.lit(n_lon)).alias("_cx"))
-        for dy in (-1, 0, 1) for dx in (-1, 0, 1)]))
-    oe = o.select("_key", "_olat", "_olon", F.inline(neighbours))
+    sband = F.floor(F.radians(F.col("_slat")) / F.lit(dlat)).cast("long")
+    s = s.withColumn("_cy", sband).withColumn("_cx", _lon_cell(F.col("_slon"), _band_lon_cells(F.col("_cy"), dlat))) \
+        .groupBy("_cy", "_cx", "_slat", "_slon").agg(*[F.sum(f"_c_{n}").alias(f"_c_{n}") for n in names])
+
+    oband = F.floor(F.radians(F.col("_olat")) / F.lit(dlat)).cast("long")
+    o3 = o.withColumn("_b", oband)
+    for i, dy in enumerate((-1, 0, 1)):
+        o3 = o3.withColumn(f"_n{i}", _band_lon_cells(F.col("_b") + dy, dlat))
+        o3 = o3.withColumn(f"_x{i}", _lon_cell(F.col("_olon"), F.col(f"_n{i}")))
+    cells = [F.struct((F.col("_b") + dy).alias("_cy"), F.pmod(F.col(f"_x{i}") + dx, F.col(f"_n{i}")).alias("_cx"))
+             for i, dy in enumerate((-1, 0, 1)) for dx in (-1, 0, 1)]
+    oe = o3.select("_key", "_olat", "_olon", F.inline(F.array_distinct(F.array(*cells))))
 
     near = oe.join(s, ["_cy", "_cx"]).filter(
         haversine_km(F.col("_olat"), F.col("_olon"), F.col("_slat"), F.col("_slon"), radius_km) <= F.lit(km))

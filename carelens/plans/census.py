@@ -34,15 +34,38 @@ def area_key(level, ent, mun, loc, ageb):
             .otherwise(F.concat(e, m, l, a)))
 
 
-def typed_census(census: DataFrame) -> DataFrame:
-    """Census rows with level, key, district and integer counts (sentinels as NULL); copies once."""
-    df = census.dropDuplicates(list(KEY_COLUMNS))
-    nivel = level_of(F.col("NOM_LOC"))
+LEVEL_MARKERS = {v: k for k, v in CENSUS_LEVELS.items()}
+
+
+def level_key(level: str, ent, mun, loc, ageb):
+    """Area key of a row of a known level (no per-row level test)."""
+    e, m, l, a = F.trim(ent), pad_district(mun), F.trim(loc), F.trim(ageb)
+    return {"entidad": e, "municipio": F.concat(e, m), "localidad": F.concat(e, m, l)}.get(level, F.concat(e, m, l, a))
+
+
+def typed_census(census: DataFrame, level: str | None = None) -> DataFrame:
+    """Census rows with level, key, district and integer counts (sentinels as NULL); copies once.
+
+    With ``level`` only that level's rows are kept, selected on the raw marker; without it every row is
+    typed and an unknown marker fails the job.
+    """
+    df = census
+    if level is not None:
+        df = df.filter(F.trim("NOM_LOC") == LEVEL_MARKERS[level])
+    df = df.dropDuplicates(list(KEY_COLUMNS))
+    if level is not None:
+        nivel, clave = F.lit(level), level_key(level, F.col("ENTIDAD"), F.col("MUN"), F.col("LOC"), F.col("AGEB"))
+    else:
+        nivel = level_of(F.col("NOM_LOC"))
+        clave = None
     cols = [nivel.alias("nivel"), F.trim("ENTIDAD").alias("cve_ent"), pad_district("MUN").alias("cve_mun"),
             F.col("NOM_MUN").alias("nom_mun")]
     cols += [int_from_text(c).alias(c.lower()) for c in COUNT_COLUMNS]
     cols += [decimal_from_text("GRAPROES_F", 4, 2).alias("graproes_f"),
              decimal_from_text("PROM_OCUP", 6, 2).cast("double").alias("prom_ocup"), *[F.col(k) for k in KEY_COLUMNS]]
+    if clave is not None:
+        cols.append(clave.alias("clave"))
+        return df.select(*cols).drop(*KEY_COLUMNS)
     out = df.select(*cols)
     return out.withColumn("clave", area_key(F.col("nivel"), F.col("ENTIDAD"), F.col("MUN"), F.col("LOC"),
                                             F.col("AGEB"))).drop(*KEY_COLUMNS)
@@ -72,7 +95,7 @@ def area_ratios(census: DataFrame, level: str = "ageb", min_women: int | None =
     Each is NULL on a NULL input or a zero base. With ``min_women`` only areas with at least that many
     women and a non-null burden are kept.
     """
-    t = typed_census(census).filter(F.col("nivel") == level)
+    t = typed_census(census, level)
     women = F.col("p_15ymas_f") - F.col("p_60ymas_f")
     need = F.col("p_0a2") + F.col("p_3a5") + F.col("pcdisc_mot2")
     out = t.select(
@@ -97,7 +120,7 @@ def zone_area_ratios(spark: SparkSession, source: str, level: str = "ageb") -> D
 
 def district_names(census: DataFrame) -> DataFrame:
     """District code and name from the census district total rows."""
-    t = typed_census(census).filter(F.col("nivel") == "municipio")
+    t = typed_census(census, "municipio")
     return t.groupBy("cve_mun").agg(F.min("nom_mun").alias("district_name"))
 
 

@@ -118,7 +118,7 @@ def orphan_zone_keys(spark: SparkSession, source: str) -> DataFrame:
 
     d = read_directory(spark, source, columns=("id", "edicion", "cve_ent", "cve_mun", "cve_loc", "ageb"))
     d = d.withColumn("zone", zone_key(F.col("cve_ent"), F.col("cve_mun"), F.col("cve_loc"), F.col("ageb")))
-    zones = (typed_census(read_table(spark, source, "census_zones")).filter(F.col("nivel") == "ageb")
+    zones = (typed_census(read_table(spark, source, "census_zones"), "ageb")
              .select(F.col("clave").alias("zone")).distinct().withColumn("known", F.lit(True)))
     j = d.join(zones, "zone", "left")
     known = F.coalesce(F.col("known"), F.lit(False))

@@ -27,9 +27,10 @@ def _site_counts(spark: SparkSession, source: str, edition: str) -> DataFrame:
         F.count_if(code.isin(list(ELDER_CODES))).alias("elder_sites"))
 
 
-def district_summary_frame(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
+def district_summary_frame(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION,
+                           zones: DataFrame | None = None) -> DataFrame:
     """Unrounded district summary built on the zone table (kept zones only)."""
-    z = zone_burden_frame(spark, source, edition)
+    z = zones if zones is not None else zone_burden_frame(spark, source, edition)
     counts = desert_counts(z).filter(F.col("cve_mun") != "total")
     sums = z.groupBy("cve_mun").agg(F.sum("need").alias("_need"), F.sum("women_15_59").alias("_women"),
                                     F.sum("children").alias("_children"))
@@ -49,23 +50,27 @@ def district_summary_frame(spark: SparkSession, source: str, edition: str = DEFA
 def build_district_summary(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION,
                            target: str | None = None) -> DataFrame:
     """Per district: population burden, zones, high-need zones, deserts, women in them, facility pressure."""
-    d = district_summary_frame(spark, source, edition)
-    out = d.select("cve_mun", "district_name", F.col("zones").cast("int"), F.col("high_need_zones").cast("int"),
-                   F.col("desert_zones").cast("int"), F.col("women_in_deserts").cast("bigint"),
-                   to_decimal("pct_deserts", 5, 1).alias("pct_deserts"), to_decimal("burden", 6, 1).alias("burden"),
-                   F.col("nurseries").cast("int"), to_decimal("public_nursery_pct", 5, 1).alias("public_nursery_pct"),
-                   to_decimal("children_per_nursery", 10, 1).alias("children_per_nursery"))
+    out = rounded_summary(district_summary_frame(spark, source, edition))
     if target:
         out.write.mode("overwrite").parquet(target)
         return spark.read.parquet(target)
     return out
 
 
+def rounded_summary(d: DataFrame) -> DataFrame:
+    """The published district summary: counts as integers, ratios rounded half up."""
+    return d.select("cve_mun", "district_name", F.col("zones").cast("int"), F.col("high_need_zones").cast("int"),
+                   F.col("desert_zones").cast("int"), F.col("women_in_deserts").cast("bigint"),
+                   to_decimal("pct_deserts", 5, 1).alias("pct_deserts"), to_decimal("burden", 6, 1).alias("burden"),
+                   F.col("nurseries").cast("int"), to_decimal("public_nursery_pct", 5, 1).alias("public_nursery_pct"),
+                   to_decimal("children_per_nursery", 10, 1).alias("children_per_nursery"))
+
+
 def district_supply_pressure(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Per census district: nurseries and elder-care sites against children 0-5 and people 60+."""
-    t = typed_census(read_table(spark, source, "census_zones"))
-    districts = t.filter(F.col("nivel") == "municipio").select("cve_mun").distinct()
-    pop = t.filter(F.col("nivel") == "ageb").groupBy("cve_mun").agg(
+    census = read_table(spark, source, "census_zones")
+    districts = typed_census(census, "municipio").select("cve_mun").distinct()
+    pop = typed_census(census, "ageb").groupBy("cve_mun").agg(
         (F.coalesce(F.sum("p_0a2"), F.lit(0)) + F.coalesce(F.sum("p_3a5"), F.lit(0))).alias("children"),
         F.sum("p_60ymas_f").alias("older"))
     sites = _site_counts(spark, source, edition)
@@ -79,27 +84,31 @@ def district_supply_pressure(spark: SparkSession, source: str, edition: str = DE
         to_decimal(F.try_divide(F.coalesce("public_nurseries", F.lit(0)) * 100.0, F.when(n > 0, n)), 5, 1).alias("public_pct"))
 
 
-def _rounded_summary(spark: SparkSession, source: str, edition: str) -> DataFrame:
-    return build_district_summary(spark, source, edition)
+RANKED = ["burden", "pct_deserts", "children_per_nursery", "women_in_deserts"]
 
 
 def rank_districts(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Competition ranks of districts on burden, desert share, children per nursery and women in deserts."""
-    d = _rounded_summary(spark, source, edition)
-    return rank_indicators(d, "cve_mun", ["burden", "pct_deserts", "children_per_nursery", "women_in_deserts"])
+    return rank_indicators(build_district_summary(spark, source, edition), "cve_mun", RANKED)
 
 
-def district_vs_city(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
-    """Each district's indicators against the city median, and its share of city totals for counts."""
-    d = district_summary_frame(spark, source, edition)
+def vs_city_frame(d: DataFrame) -> DataFrame:
     return median_context(d, "cve_mun", ["burden", "pct_deserts", "children_per_nursery"],
                           ["women_in_deserts", "desert_zones", "nurseries"])
 
 
+def district_vs_city(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
+    """Each district's indicators against the city median, and its share of city totals for counts."""
+    return vs_city_frame(district_summary_frame(spark, source, edition))
+
+
 def high_burden_low_supply_districts(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Districts strictly above the median burden and the median children per nursery."""
-    d = district_summary_frame(spark, source, edition).select(
-        "cve_mun", F.col("burden").cast("double"), F.col("children_per_nursery").cast("double"))
+    return high_burden_frame(district_summary_frame(spark, source, edition))
+
+
+def high_burden_frame(summary: DataFrame) -> DataFrame:
+    d = summary.select("cve_mun", F.col("burden").cast("double"), F.col("children_per_nursery").cast("double"))
     from carelens.operators.scalars import with_global
 
     med = d.agg(F.median("burden").alias("_mb"), F.median("children_per_nursery").alias("_mc"))
@@ -110,7 +119,11 @@ def high_burden_low_supply_districts(spark: SparkSession, source: str, edition:
 
 def top_districts_by_deserts(spark: SparkSession, source: str, k: int = 3, edition: str = DEFAULT_EDITION) -> DataFrame:
     """The ``k`` districts with most women in deserts, cumulative share, affected/served/not-applicable."""
-    d = district_summary_frame(spark, source, edition).withColumn("_appl", F.col("high_need_zones") > 0)
+    return top_frame(district_summary_frame(spark, source, edition), k)
+
+
+def top_frame(summary: DataFrame, k: int = 3) -> DataFrame:
+    d = summary.withColumn("_appl", F.col("high_need_zones") > 0)
     out = top_k_concentration(d, "cve_mun", "women_in_deserts", k, applicable="_appl")
     return out.select("position", "cve_mun", F.col("women_in_deserts").cast("bigint"), "cum_share", "affected",
                       "served", "not_applicable")
@@ -121,12 +134,12 @@ def census_coverage(spark: SparkSession, source: str, edition: str = DEFAULT_EDI
     share of those zones and people with a located centroid in the edition."""
     from carelens.plans.directory import centroids
 
-    t = typed_census(read_table(spark, source, "census_zones"))
-    parents = t.filter(F.col("nivel").isin("entidad", "municipio")).select(
+    census = read_table(spark, source, "census_zones")
+    parents = typed_census(census, "entidad").unionByName(typed_census(census, "municipio")).select(
         F.col("nivel").alias("level"), "clave", F.col("pobtot").alias("parent_total"))
     located = centroids(edition_sites(spark, source, edition)).select(F.col("zone").alias("clave"),
                                                                       F.lit(True).alias("_loc"))
-    zones = t.filter(F.col("nivel") == "ageb").select("clave", "pobtot").join(located, "clave", "left") \
+    zones = typed_census(census, "ageb").select("clave", "pobtot").join(located, "clave", "left") \
         .withColumn("_loc", F.coalesce("_loc", F.lit(False)))
     per = zones.select(F.explode(F.array(
         F.struct(F.lit("entidad").alias("level"), F.substring("clave", 1, 2).alias("pkey")),
@@ -152,22 +165,28 @@ def district_profiles(spark: SparkSession, source: str, edition: str = DEFAULT_E
     Every part is computed for all districts at once and joined on the district code; the arrays hold a
     handful of entries per district (indicators, stages, facility types).
     """
-    from carelens.plans.zones import need_funnel
+    from carelens.plans.zones import funnel_frame
+
+    # The zone table and the summary feed every part: checkpoint them to the shared folder (this cuts the
+    # lineage, so a lost executor does not recompute the radius join) and build the parts from the files.
+    from carelens.session import shared_root
 
-    summary = district_summary_frame(spark, source, edition)
-    ranks = rank_districts(spark, source, edition).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
+    shared_root(spark)
+    z = zone_burden_frame(spark, source, edition).checkpoint()
+    summary = district_summary_frame(spark, source, edition, zones=z).checkpoint()
+    ranks = rank_indicators(rounded_summary(summary), "cve_mun", RANKED).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
         F.struct("indicator", "value", "rank", "n", "extreme", "tied"))).alias("ranks"))
-    context = district_vs_city(spark, source, edition).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
+    context = vs_city_frame(summary).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
         F.struct("indicator", "value", "city_median", "diff", "share_pct"))).alias("context"))
-    funnel = need_funnel(spark, source, edition).filter(F.col("cve_mun") != "total").groupBy("cve_mun").agg(
+    funnel = funnel_frame(z).filter(F.col("cve_mun") != "total").groupBy("cve_mun").agg(
         F.array_sort(F.collect_list(F.struct("stage_no", "stage", "zones", "women"))).alias("funnel"))
     care = edition_sites(spark, source, edition).filter(F.col("es_cuidado")) \
         .groupBy("cve_mun", code_type("codigo_act").alias("type")).agg(
             F.count_if(F.col("sector") == "Privado").alias("privado"),
             F.count_if(F.col("sector") == "Público").alias("publico"))
     mix = care.groupBy("cve_mun").agg(F.array_sort(F.collect_list(F.struct("type", "privado", "publico"))).alias("facility_mix"))
-    flagged = high_burden_low_supply_districts(spark, source, edition).select("cve_mun", F.lit(True).alias("_hb"))
-    top = top_districts_by_deserts(spark, source, 3, edition).select("cve_mun", F.lit(True).alias("_top"))
+    flagged = high_burden_frame(summary).select("cve_mun", F.lit(True).alias("_hb"))
+    top = top_frame(summary, 3).select("cve_mun", F.lit(True).alias("_top"))
     j = (summary.join(ranks, "cve_mun", "left").join(context, "cve_mun", "left").join(funnel, "cve_mun", "left")
          .join(mix, "cve_mun", "left").join(flagged, "cve_mun", "left").join(top, "cve_mun", "left"))
     findings = F.struct(

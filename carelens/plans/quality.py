@@ -71,7 +71,7 @@ def control_report(spark: SparkSession, source: str, expected_rows: dict[str, in
     def zone_keys():
         from carelens.plans.census import typed_census
 
-        z = typed_census(read_table(spark, source, "census_zones")).filter(F.col("nivel") == "ageb")
+        z = typed_census(read_table(spark, source, "census_zones"), "ageb")
         return z.agg(F.count_if(F.coalesce(F.length("clave"), F.lit(0)) != 13))
 
     def orphan_hours():

@@ -104,7 +104,11 @@ def desert_rollup(spark: SparkSession, source: str, edition: str = DEFAULT_EDITI
 
 def need_funnel(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Per district (and 'total'), zones and women at each stage of need without supply."""
-    z = zone_burden_frame(spark, source, edition)
+    return funnel_frame(zone_burden_frame(spark, source, edition))
+
+
+def funnel_frame(z: DataFrame) -> DataFrame:
+    """Stages all / high need / no nursery / no support, per district and 'total', from the zone table."""
     hi = F.col("high_need")
     stages = {"all": F.lit(True), "high_need": hi, "no_nursery": hi & (F.col("nurseries_1km") == 0),
               "no_support": hi & (F.col("support_1km") == 0)}
