@@ -71,12 +71,11 @@ def build_supply_history(spark: SparkSession, source: str, state: str | None = N
     d = read_directory(spark, source)
     editions = [r[0] for r in d.select("edicion").distinct().collect()]
 
-    def one(ed: str) -> DataFrame:
-        de = read_directory(spark, source, ed)
-        return history_frame(de, de.select("edicion").distinct()).drop("edicion")
+    def missing(eds: list[str]) -> DataFrame:
+        de = d.filter(F.col("edicion").isin(eds))
+        return history_frame(de, de.select("edicion").distinct()).withColumn("edicion", F.regexp_replace("edicion", "-", "_"))
 
-    saved = append_missing_editions(spark, state, editions, one,
-                                    StructType([f for f in HISTORY_SCHEMA.fields]))
+    saved = append_missing_editions(spark, state, editions, missing, HISTORY_SCHEMA)
     return saved.select(F.regexp_replace("edicion", "_", "-").alias("edicion"), "periodo", "type", "sector",
                         "establishments")
 
@@ -157,9 +156,9 @@ def append_new_editions(spark: SparkSession, source: str, state: str | None = No
     schema = StructType([StructField("edicion", StringType()), StructField("codigo_act", StringType()),
                          StructField("n", LongType())])
 
-    def one(ed: str) -> DataFrame:
-        e = read_directory(spark, source, ed, ("id", "codigo_act")).select("id", F.trim("codigo_act").alias("codigo_act"))
-        return e.filter(F.col("codigo_act").isin(list(SUPPORT_CODES))).groupBy("codigo_act") \
+    def missing(eds: list[str]) -> DataFrame:
+        e = d.filter(F.col("edicion").isin(eds)).select("edicion", "id", F.trim("codigo_act").alias("codigo_act"))
+        return e.filter(F.col("codigo_act").isin(list(SUPPORT_CODES))).groupBy("edicion", "codigo_act") \
             .agg(F.countDistinct("id").alias("n"))
 
-    return append_missing_editions(spark, state, editions, one, schema)
+    return append_missing_editions(spark, state, editions, missing, schema)

@@ -94,7 +94,12 @@ def desert_counts(z: DataFrame, by: str = "cve_mun") -> DataFrame:
 
 def desert_rollup(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Per district (and 'total'): zones, high-need zones, deserts, women in deserts and shares."""
-    c = desert_counts(zone_burden_frame(spark, source, edition))
+    return rollup_frame(zone_burden_frame(spark, source, edition))
+
+
+def rollup_frame(z: DataFrame) -> DataFrame:
+    """Desert counts and shares per district and 'total' from the zone table."""
+    c = desert_counts(z)
     return c.select(
         "cve_mun", "zones", "high_need_zones", "desert_zones", "women_in_deserts",
         to_decimal(F.try_divide(F.col("desert_zones") * 100.0, F.when(F.col("high_need_zones") > 0, F.col("high_need_zones"))), 5, 1)

@@ -28,18 +28,29 @@ def saved_editions(spark: SparkSession, state: str) -> list[str]:
 
 
 def append_missing_editions(spark: SparkSession, state: str, editions: Iterable[str],
-                            compute: Callable[[str], DataFrame], schema: StructType,
+                            compute: Callable[[list[str]], DataFrame], schema: StructType,
                             on_saved: Callable[[str], None] | None = None) -> DataFrame:
-    """Compute and persist every edition not yet committed, one edition per write, then read the state.
+    """Compute every edition not yet committed, commit them one edition per write, then read the state.
 
-    ``compute(edition)`` returns the edition's rows with the columns of ``schema`` except ``edicion``.
-    ``on_saved`` is called after each edition is committed (useful to observe progress).
+    ``compute(editions)`` returns the rows of those editions with the columns of ``schema`` (``edicion``
+    included). It is evaluated once and kept while its editions are written one by one; ``on_saved`` is
+    called after each edition is committed.
     """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
     done = set(saved_editions(spark, state))
-    for ed in sorted(set(editions) - done):
-        compute(ed).write.mode("overwrite").parquet(f"{state}/{PARTITION}={ed}")
-        if on_saved:
-            on_saved(ed)
+    missing = sorted(set(editions) - done)
+    if missing:
+        rows = compute(missing).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for ed in missing:
+                rows.filter(F.col(PARTITION) == ed).drop(PARTITION) \
+                    .write.mode("overwrite").parquet(f"{state}/{PARTITION}={ed}")
+                if on_saved:
+                    on_saved(ed)
+        finally:
+            rows.unpersist()
     return read_state(spark, state, schema)
 
 
