@@ -99,12 +99,12 @@ def vs_city_frame(d: DataFrame) -> DataFrame:
 
 def district_vs_city(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Each district's indicators against the city median, and its share of city totals for counts."""
-    return vs_city_frame(district_summary_frame(spark, source, edition))
+    return vs_city_frame(rounded_summary(district_summary_frame(spark, source, edition)))
 
 
 def high_burden_low_supply_districts(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Districts strictly above the median burden and the median children per nursery."""
-    return high_burden_frame(district_summary_frame(spark, source, edition))
+    return high_burden_frame(rounded_summary(district_summary_frame(spark, source, edition)))
 
 
 def high_burden_frame(summary: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def district_profiles(spark: SparkSession, source: str, edition: str = DEFAULT_E
     summary = district_summary_frame(spark, source, edition, zones=z).checkpoint()
     ranks = rank_indicators(rounded_summary(summary), "cve_mun", RANKED).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
         F.struct("indicator", "value", "rank", "n", "extreme", "tied"))).alias("ranks"))
-    context = vs_city_frame(summary).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
+    context = vs_city_frame(rounded_summary(summary)).groupBy("cve_mun").agg(F.array_sort(F.collect_list(
         F.struct("indicator", "value", "city_median", "diff", "share_pct"))).alias("context"))
     funnel = funnel_frame(z).filter(F.col("cve_mun") != "total").groupBy("cve_mun").agg(
         F.array_sort(F.collect_list(F.struct("stage_no", "stage", "zones", "women"))).alias("funnel"))
@@ -185,7 +185,7 @@ def district_profiles(spark: SparkSession, source: str, edition: str = DEFAULT_E
             F.count_if(F.col("sector") == "Privado").alias("privado"),
             F.count_if(F.col("sector") == "Público").alias("publico"))
     mix = care.groupBy("cve_mun").agg(F.array_sort(F.collect_list(F.struct("type", "privado", "publico"))).alias("facility_mix"))
-    flagged = high_burden_frame(summary).select("cve_mun", F.lit(True).alias("_hb"))
+    flagged = high_burden_frame(rounded_summary(summary)).select("cve_mun", F.lit(True).alias("_hb"))
     top = top_frame(summary, 3).select("cve_mun", F.lit(True).alias("_top"))
     j = (summary.join(ranks, "cve_mun", "left").join(context, "cve_mun", "left").join(funnel, "cve_mun", "left")
          .join(mix, "cve_mun", "left").join(flagged, "cve_mun", "left").join(top, "cve_mun", "left"))
