@@ -160,7 +160,7 @@ def establishment_lifecycle(spark: SparkSession, source: str) -> DataFrame:
     window over the id's editions (rows of one establishment only, so no group is large). Gone rows are
     counted in the next edition, in the district the id had before it left.
     """
-    d = latest_per_id(read_directory(spark, source, columns=("id", "edicion", "cve_mun", "capturado_en")))
+    d = edition_sites(spark, source, None).select("id", "edicion", "cve_mun")
     eds = d.select("edicion").distinct()
     w_ed = Window.orderBy("edicion")
     # Editions are few (one per published directory), so ranking them in one partition is cheap.
@@ -260,3 +260,98 @@ def merge_late_captures(spark: SparkSession, source: str, batches: int = 4, targ
             cond = cond & (us < hi)
         out = upsert(spark, target, d.filter(cond), latest_per_id)
     return out.select("id", "edicion", "capturado_en", "codigo_act", "latitud", "longitud")
+
+
+# Reference SQL for DuckDB: one row per (id, edition), the latest capture winning (shared by the checks below).
+_LATEST_SQL = """
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY id, edicion ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST,
+           codigo_act DESC NULLS LAST, per_ocu DESC NULLS LAST, cve_ent DESC NULLS LAST, cve_mun DESC NULLS LAST,
+           cve_loc DESC NULLS LAST, ageb DESC NULLS LAST, latitud DESC NULLS LAST, longitud DESC NULLS LAST,
+           fecha_alta DESC NULLS LAST) AS rn
+    FROM establishments) WHERE rn = 1
+"""
+
+# Reference SQL for DuckDB: per-axis median position of located establishments per zone and edition.
+ZONE_CENTROIDS_SQL = f"""
+WITH e AS ({_LATEST_SQL})
+SELECT edicion, trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS zone,
+       median(latitud) AS lat, median(longitud) AS lon, count(*) AS n
+FROM e
+WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0)
+  AND ageb IS NOT NULL AND cve_loc IS NOT NULL AND cve_ent IS NOT NULL AND cve_mun IS NOT NULL
+GROUP BY ALL
+"""
+
+# Reference SQL for DuckDB: robust bounding box of positions per edition and district.
+DISTRICT_MAP_EXTENT_SQL = f"""
+WITH e AS ({_LATEST_SQL})
+SELECT edicion, lpad(trim(cve_mun), 3, '0') AS cve_mun,
+  quantile_cont(latitud, 0.02) AS lat_lo, quantile_cont(latitud, 0.98) AS lat_hi,
+  quantile_cont(longitud, 0.02) AS lon_lo, quantile_cont(longitud, 0.98) AS lon_hi,
+  (quantile_cont(latitud, 0.02) + quantile_cont(latitud, 0.98)) / 2 AS lat_c,
+  (quantile_cont(longitud, 0.02) + quantile_cont(longitud, 0.98)) / 2 AS lon_c, count(*) AS n
+FROM e WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0)
+GROUP BY ALL
+"""
+
+# Reference SQL for DuckDB: rows captured more than 60 days after the edition month began.
+LATE_CAPTURES_SQL = """
+WITH d AS (
+  SELECT edicion, epoch(capturado_en) - epoch(make_timestamp(CAST(substr(edicion, 1, 4) AS INTEGER),
+         CAST(substr(edicion, 6, 2) AS INTEGER), 1, 0, 0, 0)) AS secs FROM establishments
+)
+SELECT edicion, count(*) AS rows, count(*) FILTER (WHERE secs > 60 * 86400) AS late_rows,
+  round(100.0 * count(*) FILTER (WHERE secs > 60 * 86400) / count(*), 2) AS late_pct,
+  CAST(floor(max(secs) / 86400.0) AS INTEGER) AS max_delay_days
+FROM d GROUP BY edicion
+"""
+
+# Reference SQL for DuckDB: establishments present, new and gone per edition and district.
+ESTABLISHMENT_LIFECYCLE_SQL = f"""
+WITH e AS (SELECT id, edicion, lpad(trim(cve_mun), 3, '0') AS cve_mun FROM ({_LATEST_SQL})),
+eds AS (SELECT edicion, row_number() OVER (ORDER BY edicion) AS k FROM (SELECT DISTINCT edicion FROM e)),
+x AS (SELECT e.*, eds.k FROM e JOIN eds USING (edicion)),
+present AS (
+  SELECT x.edicion, x.cve_mun, count(*) AS present,
+    count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM x p WHERE p.id = x.id AND p.k = x.k - 1)) AS new
+  FROM x GROUP BY ALL
+),
+gone AS (
+  SELECT n.edicion, x.cve_mun, count(*) AS gone
+  FROM x JOIN eds n ON n.k = x.k + 1
+  WHERE NOT EXISTS (SELECT 1 FROM x q WHERE q.id = x.id AND q.k = x.k + 1)
+  GROUP BY ALL
+)
+SELECT coalesce(p.edicion, g.edicion) AS edicion, coalesce(p.cve_mun, g.cve_mun) AS cve_mun,
+  coalesce(p.present, 0) AS present, coalesce(p.new, 0) AS new, coalesce(g.gone, 0) AS gone
+FROM present p FULL JOIN gone g ON p.edicion = g.edicion AND p.cve_mun = g.cve_mun
+"""
+
+# Reference SQL for DuckDB: care establishments by type with private, public and total columns.
+FACILITY_TYPE_SECTOR_SQL = f"""
+WITH e AS (SELECT edicion, trim(codigo_act) AS c FROM ({_LATEST_SQL})
+           WHERE trim(codigo_act) IN ('624411','624412','623311','623312','624121','624122','623111','623112',
+                                      '623211','623212','623991','623992','624211','624212')),
+t AS (SELECT edicion, CASE substr(c, 1, 5) WHEN '62441' THEN 'Guardería' WHEN '62331' THEN 'Residencia / asilo'
+        WHEN '62412' THEN 'Centro de día' WHEN '62311' THEN 'Residencia con enfermería'
+        WHEN '62321' THEN 'Residencia discapacidad intelectual' WHEN '62399' THEN 'Orfanato / residencia asistencial'
+        ELSE 'Comedor comunitario' END AS type, substr(c, 6, 1) = '2' AS pub FROM e),
+types AS (SELECT * FROM (VALUES ('Guardería'), ('Residencia / asilo'), ('Centro de día'), ('Residencia con enfermería'),
+        ('Residencia discapacidad intelectual'), ('Orfanato / residencia asistencial'), ('Comedor comunitario')) AS v(type)),
+grid AS (SELECT DISTINCT t.edicion, types.type FROM t, types),
+cells AS (SELECT g.edicion, g.type, count(t.type) FILTER (WHERE NOT t.pub) AS privado, count(t.type) FILTER (WHERE t.pub) AS publico
+          FROM grid g LEFT JOIN t ON g.edicion = t.edicion AND g.type = t.type GROUP BY ALL)
+SELECT edicion, type, privado, publico, privado + publico AS total FROM cells
+UNION ALL
+SELECT edicion, 'Total', sum(privado), sum(publico), sum(privado + publico) FROM cells GROUP BY edicion
+"""
+
+# Reference SQL for DuckDB: directory rows with zone keys checked against census zones.
+ORPHAN_ZONE_KEYS_SQL = """
+WITH z AS (SELECT DISTINCT trim(ENTIDAD) || lpad(trim(MUN), 3, '0') || trim(LOC) || trim(AGEB) AS zone
+           FROM census_zones WHERE trim(NOM_LOC) = 'Total AGEB urbana'),
+d AS (SELECT id, edicion, trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS zone FROM establishments)
+SELECT d.id, d.edicion, CASE WHEN z.zone IS NOT NULL THEN d.zone END AS zone_checked, z.zone IS NOT NULL AS known
+FROM d LEFT JOIN z ON d.zone = z.zone
+"""

@@ -264,3 +264,61 @@ SELECT c.cve_ent, c.sexo, min(x) FILTER (WHERE cum >= tot / 2.0) AS median_hours
        (SELECT count(*) FROM p WHERE p.cve_ent = c.cve_ent AND p.sexo = c.sexo) AS n
 FROM c GROUP BY c.cve_ent, c.sexo
 """
+
+# Reference SQL for DuckDB: household composition per distinct person.
+HOUSEHOLD_COMPOSITION_SQL = """
+WITH p AS (SELECT DISTINCT ON (llavehog, n_ren) * FROM survey_persons),
+h AS (SELECT llavehog, count(*) FILTER (WHERE edad BETWEEN 0 AND 5) AS n_0a5,
+             count(*) FILTER (WHERE edad BETWEEN 6 AND 14) AS n_6a14, count(*) FILTER (WHERE edad >= 60) AS n_60mas,
+             count(*) FILTER (WHERE p3_6_6 = '1') AS n_disc, count(*) AS size,
+             CASE WHEN bool_or(paren = '1' AND sexo = '2') THEN 1 ELSE 0 END AS female_head
+      FROM p GROUP BY llavehog)
+SELECT p.llavehog, p.n_ren, h.n_0a5, h.n_6a14, h.n_60mas, h.n_disc, h.size, h.female_head
+FROM p JOIN h USING (llavehog)
+"""
+
+# Reference SQL for DuckDB: years of schooling and model dummies per distinct person.
+SCHOOLING_FEATURES_SQL = """
+WITH p AS (SELECT DISTINCT ON (llavehog, n_ren) * FROM survey_persons),
+b AS (SELECT *, CASE WHEN niv IN ('00','01','02') THEN 0 WHEN niv = '03' THEN 6 WHEN niv IN ('04','05','06') THEN 9
+                     WHEN niv IN ('07','08') THEN 12 WHEN niv IN ('09','10') THEN 16 WHEN niv = '11' THEN 18 END AS base
+      FROM p)
+SELECT llavehog, n_ren,
+  CASE WHEN niv IN ('00','01') THEN 0 ELSE least(base + coalesce(TRY_CAST(gra AS INTEGER), 0), 22) END AS years,
+  CASE WHEN cond_aee = '1' THEN 1 ELSE 0 END AS employed, CASE WHEN tloc = '1' THEN 1 ELSE 0 END AS urban,
+  CASE WHEN edad IS NULL THEN NULL WHEN edad BETWEEN 15 AND 24 THEN 1 ELSE 0 END AS age_15_24,
+  CASE WHEN edad IS NULL THEN NULL WHEN edad BETWEEN 50 AND 59 THEN 1 ELSE 0 END AS age_50_59
+FROM b
+"""
+
+# Reference SQL for DuckDB: weighted shares of reasons for not seeking outside care among women carers.
+CARER_REASONS_SQL = """
+WITH b AS (SELECT * FROM carer_survey WHERE sexo = '2' AND p6_42 = '2' AND fac_cui IS NOT NULL),
+l AS (SELECT o.option, CASE o.option WHEN 'p6_45_01' THEN p6_45_01 WHEN 'p6_45_02' THEN p6_45_02
+        WHEN 'p6_45_03' THEN p6_45_03 WHEN 'p6_45_04' THEN p6_45_04 WHEN 'p6_45_05' THEN p6_45_05
+        WHEN 'p6_45_06' THEN p6_45_06 WHEN 'p6_45_07' THEN p6_45_07 WHEN 'p6_45_08' THEN p6_45_08
+        WHEN 'p6_45_09' THEN p6_45_09 ELSE p6_45_10 END AS v, fac_cui
+      FROM b, (SELECT 'p6_45_' || lpad(CAST(i AS VARCHAR), 2, '0') AS option FROM range(1, 11) t(i)) o)
+SELECT option, round(100.0 * coalesce(sum(fac_cui) FILTER (WHERE v = '1'), 0) / sum(fac_cui), 1) AS pct,
+       sum(fac_cui) AS base_weight
+FROM l GROUP BY option
+"""
+
+# Reference SQL for DuckDB: weighted distribution of carers' relationship by sex, absent cells 0.
+CARER_CONDITION_SQL = """
+WITH b AS (SELECT sexo, p5_6 AS category, fac_cui FROM carer_survey WHERE fac_cui IS NOT NULL AND p5_6 IS NOT NULL),
+grid AS (SELECT s.sexo, c.category FROM (SELECT DISTINCT sexo FROM b) s, (SELECT DISTINCT category FROM b) c),
+cells AS (SELECT g.sexo, g.category, coalesce(sum(b.fac_cui), 0) AS total
+          FROM grid g LEFT JOIN b ON g.sexo = b.sexo AND g.category = b.category GROUP BY ALL)
+SELECT sexo, category, total, round(100.0 * total / sum(total) OVER (PARTITION BY sexo), 1) AS pct FROM cells
+"""
+
+# Reference SQL for DuckDB: people in need, mean such people per household that has any, and households.
+HOUSEHOLDS_IN_NEED_SQL = """
+WITH p AS (SELECT DISTINCT ON (llavehog, n_ren) * FROM survey_persons),
+n AS (SELECT * FROM p WHERE edad <= 5 OR p3_6_6 = '1'),
+h AS (SELECT cve_ent, llavehog, count(*) AS k, max(fac_hog) AS w, sum(fac_hog) AS people FROM n GROUP BY ALL)
+SELECT cve_ent, sum(people) AS people_in_need, sum(w * k) / sum(w) AS mean_per_household,
+       sum(people) / (sum(w * k) / sum(w)) AS households
+FROM h GROUP BY cve_ent
+"""

@@ -187,3 +187,36 @@ SELECT z.cvegeo_ageb, z.cve_mun, z.women AS women_15_59, round(z.burden, 1) AS b
   coalesce(z.lat IS NOT NULL AND z.burden >= thr.t AND coalesce(cnt.support_1km, 0) = 0, false) AS desert
 FROM z LEFT JOIN cnt USING (cvegeo_ageb), thr
 """
+
+
+# Reference SQL for DuckDB: desert rollup per district and for all zones, over the zone table above.
+DESERT_ROLLUP_SQL = f"""
+WITH zb AS ({ZONE_BURDEN_SQL}),
+g AS (
+  SELECT cve_mun, count(*) AS zones, count(*) FILTER (WHERE high_need) AS high_need_zones,
+         count(*) FILTER (WHERE desert) AS desert_zones, coalesce(sum(women_15_59) FILTER (WHERE desert), 0) AS women_in_deserts
+  FROM zb GROUP BY cve_mun
+  UNION ALL
+  SELECT 'total', count(*), count(*) FILTER (WHERE high_need), count(*) FILTER (WHERE desert),
+         coalesce(sum(women_15_59) FILTER (WHERE desert), 0) FROM zb
+)
+SELECT cve_mun, zones, high_need_zones, desert_zones, women_in_deserts,
+  round(100.0 * desert_zones / NULLIF(high_need_zones, 0), 1) AS pct_of_high_need,
+  round(100.0 * desert_zones / zones, 1) AS pct_of_zones
+FROM g
+"""
+
+# Reference SQL for DuckDB: need funnel stages per district and for all zones.
+NEED_FUNNEL_SQL = f"""
+WITH zb AS ({ZONE_BURDEN_SQL}),
+t AS (SELECT cve_mun, women_15_59, high_need, nurseries_1km, support_1km FROM zb
+      UNION ALL SELECT 'total', women_15_59, high_need, nurseries_1km, support_1km FROM zb),
+s AS (
+  SELECT cve_mun, st.stage_no, st.stage,
+    CASE st.stage_no WHEN 1 THEN true WHEN 2 THEN high_need WHEN 3 THEN high_need AND nurseries_1km = 0
+                     ELSE high_need AND support_1km = 0 END AS hit, women_15_59
+  FROM t, (VALUES (1, 'all'), (2, 'high_need'), (3, 'no_nursery'), (4, 'no_support')) AS st(stage_no, stage)
+)
+SELECT cve_mun, stage_no, stage, count(*) FILTER (WHERE hit) AS zones, coalesce(sum(women_15_59) FILTER (WHERE hit), 0) AS women
+FROM s GROUP BY cve_mun, stage_no, stage
+"""
