@@ -124,19 +124,24 @@ def district_names(census: DataFrame) -> DataFrame:
     return t.groupBy("cve_mun").agg(F.min("nom_mun").alias("district_name"))
 
 
+def sql_count(col: str) -> str:
+    """DuckDB expression reading a census count: sentinels NULL, through a double, truncated."""
+    return f"TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim({col}), ''), '*'), 'N/D') AS DOUBLE)) AS INTEGER)"
+
+
 # Reference SQL for DuckDB: zone ratios at level 'ageb' (used by the tests as an independent check).
 ZONE_AREA_RATIOS_SQL = """
 WITH t AS (
   SELECT DISTINCT ENTIDAD, MUN, LOC, AGEB, NOM_LOC,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_15YMAS_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS f15,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_60YMAS_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS f60,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_0A2),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS c02,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_3A5),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS c35,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(PCDISC_MOT2),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS dis,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(HOGJEF_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS jef,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(TOTHOG),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS hog,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(PE_INAC_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS inac,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_12YMAS_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS f12
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_15YMAS_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS f15,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_60YMAS_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS f60,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_0A2),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS c02,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_3A5),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS c35,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(PCDISC_MOT2),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS dis,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(HOGJEF_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS jef,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(TOTHOG),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS hog,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(PE_INAC_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS inac,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_12YMAS_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS f12
   FROM census_zones WHERE trim(NOM_LOC) = 'Total AGEB urbana'
 )
 SELECT trim(ENTIDAD) || lpad(trim(MUN), 3, '0') || trim(LOC) || trim(AGEB) AS clave,
@@ -190,3 +195,45 @@ def impute_zone_features(spark: SparkSession, source: str) -> DataFrame:
                                            F.col("graproes_f").cast("double").alias("graproes_f"))
     out = impute_group_median(z, ["pct_female_head", "pct_inactive", "graproes_f"], "cve_mun")
     return out.select("clave", "pct_female_head", "pct_inactive", "graproes_f", "imputed")
+
+_TYPED_SQL = f"""
+  SELECT DISTINCT ON (ENTIDAD, MUN, LOC, AGEB)
+    CASE trim(NOM_LOC) WHEN 'Total de la entidad' THEN 'entidad' WHEN 'Total del municipio' THEN 'municipio'
+      WHEN 'Total de la localidad urbana' THEN 'localidad' WHEN 'Total AGEB urbana' THEN 'ageb' END AS nivel,
+    trim(ENTIDAD) AS e, lpad(trim(MUN), 3, '0') AS m, trim(LOC) AS l, trim(AGEB) AS a, NOM_MUN AS nom_mun,
+    {', '.join(sql_count(c) + ' AS ' + c.lower() for c in COUNT_COLUMNS)},
+    TRY_CAST(NULLIF(NULLIF(NULLIF(trim(GRAPROES_F), ''), '*'), 'N/D') AS DECIMAL(4, 2)) AS graproes_f
+  FROM census_zones
+"""
+
+# Reference SQL for DuckDB: census rows typed and split by level.
+CURATE_CENSUS_SQL = f"""
+WITH t AS ({_TYPED_SQL})
+SELECT nivel, CASE nivel WHEN 'entidad' THEN e WHEN 'municipio' THEN e || m WHEN 'localidad' THEN e || m || l
+                         ELSE e || m || l || a END AS clave,
+  nom_mun, pobtot, pobfem, p_0a2, p_3a5, p_15ymas_f, p_60ymas_f, pcdisc_mot2, pe_inac_f, tothog, hogjef_f, graproes_f
+FROM t
+"""
+
+# Reference SQL for DuckDB: zone burden percentiles per district and overall.
+ZONE_BURDEN_SPREAD_SQL = f"""
+WITH z AS (SELECT m AS cve_mun, 100.0 * (p_0a2 + p_3a5 + pcdisc_mot2) / NULLIF(p_15ymas_f - p_60ymas_f, 0) AS burden
+           FROM ({_TYPED_SQL}) WHERE nivel = 'ageb' AND p_15ymas_f - p_60ymas_f >= 100 AND p_0a2 + p_3a5 + pcdisc_mot2 IS NOT NULL),
+g AS (SELECT cve_mun, count(*) AS n, quantile_cont(burden, 0.1) AS p10, quantile_cont(burden, 0.5) AS p50,
+             quantile_cont(burden, 0.9) AS p90 FROM z GROUP BY cve_mun
+      UNION ALL SELECT 'total', count(*), quantile_cont(burden, 0.1), quantile_cont(burden, 0.5), quantile_cont(burden, 0.9) FROM z)
+SELECT cve_mun, n, p10, p50, p90, CASE WHEN p10 <> 0 THEN p90 / p10 END AS ratio FROM g
+"""
+
+# Reference SQL for DuckDB: share of zone burden variance explained by the district.
+BURDEN_VARIANCE_SQL = f"""
+WITH z AS (SELECT m AS cve_mun, 100.0 * (p_0a2 + p_3a5 + pcdisc_mot2) / NULLIF(p_15ymas_f - p_60ymas_f, 0) AS burden
+           FROM ({_TYPED_SQL}) WHERE nivel = 'ageb' AND p_15ymas_f - p_60ymas_f >= 100 AND p_0a2 + p_3a5 + pcdisc_mot2 IS NOT NULL),
+mu AS (SELECT avg(burden) AS mu FROM z),
+g AS (SELECT cve_mun, count(*) AS n, avg(burden) AS mg FROM z GROUP BY cve_mun),
+s AS (SELECT (SELECT sum(n * (mg - mu) * (mg - mu)) FROM g, mu) AS between_ss,
+             (SELECT sum((burden - mu) * (burden - mu)) FROM z, mu) AS total_ss)
+SELECT (SELECT count(*) FROM z) AS zones, (SELECT count(*) FROM g) AS districts,
+  CASE WHEN total_ss <> 0 THEN between_ss / total_ss END AS eta2, CASE WHEN total_ss <> 0 THEN 1 - between_ss / total_ss END AS within
+FROM s
+"""

@@ -173,3 +173,37 @@ SELECT programa, escenario,
          + 3 * max(costos_fijos + costo_variable + capacitacion) FILTER (WHERE mes = 1)) * 1.10, 2) AS capital
 FROM project_ledger GROUP BY programa, escenario
 """
+
+# Reference SQL for DuckDB: break-even hours and families from the last month, and the zero-NPV subsidy.
+BREAK_EVEN_SQL = """
+WITH m AS (SELECT pow(1.12, 1.0 / 12) - 1 AS r),
+last AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY programa, escenario ORDER BY mes DESC) AS rn FROM project_ledger) WHERE rn = 1),
+be AS (SELECT programa, escenario,
+         CASE WHEN horas_mes <> 0 AND ingresos / horas_mes - costo_variable / horas_mes > 0
+              THEN costos_fijos / (ingresos / horas_mes - costo_variable / horas_mes) END AS be_hours,
+         CASE WHEN familias <> 0 THEN horas_mes / familias END AS per_family FROM last),
+d AS (SELECT programa, escenario, sum(flujo / pow(1 + m.r, mes)) AS npv, sum(horas_mes / pow(1 + m.r, mes)) AS dh
+      FROM project_ledger, m GROUP BY ALL)
+SELECT be.programa, be.escenario, be_hours, CASE WHEN per_family <> 0 THEN be_hours / per_family END AS be_families,
+  CASE WHEN dh <> 0 THEN -npv / dh END AS subsidy
+FROM be JOIN d USING (programa, escenario)
+"""
+
+# Reference SQL for DuckDB: the month-12 stage gate and the gated NPV.
+STAGE_GATE_SQL = """
+WITH m AS (SELECT pow(1.12, 1.0 / 12) - 1 AS r),
+rev AS (SELECT programa, escenario, max(familias) AS fam, max(costos_fijos) AS cf,
+          max(CASE WHEN horas_mes <> 0 AND ingresos / horas_mes - costo_variable / horas_mes > 0
+                   THEN costos_fijos / (ingresos / horas_mes - costo_variable / horas_mes) END) AS be_hours,
+          max(CASE WHEN familias <> 0 THEN horas_mes / familias END) AS per_family
+        FROM project_ledger WHERE mes = 12 GROUP BY ALL),
+keys AS (SELECT DISTINCT programa, escenario FROM project_ledger),
+g AS (SELECT k.programa, k.escenario, rev.fam, rev.cf,
+             CASE WHEN rev.per_family <> 0 THEN rev.be_hours / rev.per_family END AS be FROM keys k LEFT JOIN rev USING (programa, escenario)),
+c AS (SELECT *, be IS NULL OR fam < 0.5 * be AS closes FROM g),
+v AS (SELECT l.programa, l.escenario, sum(l.flujo / pow(1 + m.r, l.mes)) AS full_npv,
+             sum(l.flujo / pow(1 + m.r, l.mes)) FILTER (WHERE l.mes <= 12) AS kept FROM project_ledger l, m GROUP BY ALL)
+SELECT c.programa, c.escenario, c.closes,
+  CASE WHEN c.closes THEN coalesce(v.kept, 0) - 2 * c.cf / pow(1 + (SELECT r FROM m), 13) ELSE v.full_npv END AS npv_gated
+FROM c JOIN v USING (programa, escenario)
+"""

@@ -102,7 +102,8 @@ def supply_series_by_type(spark: SparkSession, source: str) -> DataFrame:
 
 def total_series(spark: SparkSession, source: str) -> DataFrame:
     s = half_year_series(supply_history(spark, source))
-    return s.filter(F.col("type") == "Total").select(F.lit("Total").alias("serie"), "t", "y")
+    # The series key comes from the data (not a literal), so joins on it stay equi-joins after optimisation.
+    return s.filter(F.col("type") == "Total").select(F.col("type").alias("serie"), "t", "y")
 
 
 def forecast_supply(spark: SparkSession, source: str, h: int = 3, chosen: str = "naive",

@@ -322,3 +322,51 @@ SELECT cve_ent, sum(people) AS people_in_need, sum(w * k) / sum(w) AS mean_per_h
        sum(people) / (sum(w * k) / sum(w)) AS households
 FROM h GROUP BY cve_ent
 """
+
+# Reference SQL for DuckDB: city women against men per activity.
+WOMEN_MEN_GAP_SQL = """
+WITH p AS (SELECT * FROM survey_persons WHERE cve_ent = '09' AND fac_per IS NOT NULL AND sexo IN ('1', '2')),
+l AS (SELECT sexo, fac_per, a.activity, a.h FROM p,
+      LATERAL (VALUES ('activ_merc', activ_merc), ('trab_no_rem_hog', trab_no_rem_hog),
+                      ('trab_no_rem_cuid_hog', trab_no_rem_cuid_hog), ('cuid_0a14', cuid_0a14),
+                      ('cuid_60ymas', cuid_60ymas)) AS a(activity, h)),
+g AS (SELECT activity, sexo, 100.0 * coalesce(sum(fac_per) FILTER (WHERE h > 0), 0) / sum(fac_per) AS pct,
+             sum(fac_per * h) FILTER (WHERE h > 0) / sum(fac_per) FILTER (WHERE h > 0) AS mp,
+             sum(fac_per * h) / sum(fac_per) FILTER (WHERE h IS NOT NULL) AS ma, count(*) FILTER (WHERE h > 0) AS n
+      FROM l GROUP BY ALL),
+w AS (SELECT * FROM g WHERE sexo = '2'), m AS (SELECT * FROM g WHERE sexo = '1'),
+a AS (SELECT DISTINCT activity FROM l)
+SELECT a.activity, round(w.pct, 1) AS pct_women, round(w.mp, 1) AS hours_women, round(m.mp, 1) AS hours_men,
+  round(round(w.mp, 1) / NULLIF(round(m.mp, 1), 0), 2) AS ratio, round(w.ma / NULLIF(m.ma, 0), 2) AS per_capita_ratio,
+  coalesce(w.n, 0) AS n_women
+FROM a LEFT JOIN w USING (activity) LEFT JOIN m USING (activity)
+"""
+
+# Reference SQL for DuckDB: weekly time budget of city women and men aged 15+.
+DOUBLE_WORKDAY_SQL = """
+WITH p AS (SELECT CASE WHEN sexo = '2' THEN 'mujeres' ELSE 'hombres' END AS grupo, * FROM survey_persons
+           WHERE cve_ent = '09' AND fac_per IS NOT NULL AND edad >= 15 AND sexo IN ('1', '2')),
+g AS (SELECT grupo, sum(fac_per * activ_merc) / sum(fac_per) FILTER (WHERE activ_merc IS NOT NULL) AS market,
+             sum(fac_per * trab_no_rem_hog) / sum(fac_per) FILTER (WHERE trab_no_rem_hog IS NOT NULL) AS domestic,
+             sum(fac_per * trab_no_rem_cuid_hog) / sum(fac_per) FILTER (WHERE trab_no_rem_cuid_hog IS NOT NULL) AS care,
+             count(*) AS n FROM p GROUP BY grupo)
+SELECT grupo, round(market, 1) AS market, round(domestic, 1) AS domestic, round(care, 1) AS care,
+  round(market + domestic + care, 1) AS total, n,
+  round((SELECT domestic + care FROM g WHERE grupo = 'mujeres') - (SELECT domestic + care FROM g WHERE grupo = 'hombres'), 1) AS unpaid_gap
+FROM g
+"""
+
+# Reference SQL for DuckDB: women's care hours and participation by group.
+CARE_HOURS_BY_GROUP_SQL = """
+WITH p AS (SELECT * FROM survey_persons WHERE sexo = '2' AND fac_per IS NOT NULL),
+d AS (
+  SELECT 'edad' AS dimension, CASE WHEN edad > 11 AND edad <= 17 THEN '12-17' WHEN edad > 17 AND edad <= 29 THEN '18-29'
+    WHEN edad > 29 AND edad <= 44 THEN '30-44' WHEN edad > 44 AND edad <= 59 THEN '45-59' WHEN edad > 59 AND edad <= 120 THEN '60+' END AS grupo,
+    fac_per, trab_no_rem_cuid_hog AS y FROM p
+  UNION ALL SELECT 'tloc', tloc, fac_per, trab_no_rem_cuid_hog FROM p
+  UNION ALL SELECT 'cond_aee', cond_aee, fac_per, trab_no_rem_cuid_hog FROM p
+  UNION ALL SELECT 'niv', niv, fac_per, trab_no_rem_cuid_hog FROM p)
+SELECT dimension, grupo, round(sum(fac_per * y) FILTER (WHERE y > 0) / sum(fac_per) FILTER (WHERE y > 0), 1) AS mean_hours,
+  round(100.0 * coalesce(sum(fac_per) FILTER (WHERE y > 0), 0) / sum(fac_per), 1) AS pct, count(*) AS n, count(*) >= 60 AS reliable
+FROM d WHERE grupo IS NOT NULL GROUP BY ALL
+"""

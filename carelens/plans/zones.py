@@ -149,11 +149,11 @@ WITH zr AS (
          lpad(trim(MUN), 3, '0') AS cve_mun, f15 - f60 AS women, (c02 + c35 + dis) AS need,
          100.0 * (c02 + c35 + dis) / NULLIF(f15 - f60, 0) AS burden
   FROM (SELECT DISTINCT ENTIDAD, MUN, LOC, AGEB,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_15YMAS_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS f15,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_60YMAS_F),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS f60,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_0A2),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS c02,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_3A5),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS c35,
-    TRY_CAST(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(PCDISC_MOT2),''),'*'),'N/D') AS DOUBLE) AS INTEGER) AS dis
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_15YMAS_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS f15,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_60YMAS_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS f60,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_0A2),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS c02,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_3A5),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS c35,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(PCDISC_MOT2),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS dis
     FROM census_zones WHERE trim(NOM_LOC) = 'Total AGEB urbana')
   WHERE f15 - f60 >= 100 AND (c02 + c35 + dis) IS NOT NULL
 ),
