@@ -355,3 +355,38 @@ d AS (SELECT id, edicion, trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(c
 SELECT d.id, d.edicion, CASE WHEN z.zone IS NOT NULL THEN d.zone END AS zone_checked, z.zone IS NOT NULL AS known
 FROM d LEFT JOIN z ON d.zone = z.zone
 """
+
+# Reference SQL for DuckDB: care establishments of the 2026_05 edition by type and staff band.
+FACILITY_SIZE_SQL = f"""
+WITH e AS (SELECT trim(codigo_act) AS c, per_ocu FROM ({_LATEST_SQL}) WHERE edicion = '2026_05'
+           AND trim(codigo_act) IN ('624411','624412','623311','623312','624121','624122','623111','623112',
+                                    '623211','623212','623991','623992','624211','624212')),
+t AS (SELECT CASE substr(c, 1, 5) WHEN '62441' THEN 'Guardería' WHEN '62331' THEN 'Residencia / asilo'
+        WHEN '62412' THEN 'Centro de día' WHEN '62311' THEN 'Residencia con enfermería'
+        WHEN '62321' THEN 'Residencia discapacidad intelectual' WHEN '62399' THEN 'Orfanato / residencia asistencial'
+        ELSE 'Comedor comunitario' END AS type, per_ocu FROM e),
+b AS (SELECT * FROM (VALUES ('0 a 5 personas', 1), ('6 a 10 personas', 2), ('11 a 30 personas', 3), ('31 a 50 personas', 4),
+        ('51 a 100 personas', 5), ('101 a 250 personas', 6), ('251 y más personas', 7)) AS v(band, band_no)),
+g AS (SELECT ty.type, b.band, b.band_no, count(t.type) AS n
+      FROM (SELECT DISTINCT type FROM t) ty CROSS JOIN b LEFT JOIN t ON t.type = ty.type AND t.per_ocu = b.band GROUP BY ALL)
+SELECT type, band, band_no, n,
+  round(100.0 * sum(n) FILTER (WHERE band_no <= 2) OVER (PARTITION BY type) / NULLIF(sum(n) OVER (PARTITION BY type), 0), 1) AS small_pct
+FROM g
+"""
+
+# Reference SQL for DuckDB: the curated directory, one row per (id, edition).
+CURATE_ESTABLISHMENTS_SQL = f"""
+WITH e AS ({_LATEST_SQL}),
+c AS (SELECT *, trim(codigo_act) AS code, NOT (latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0)) AS bad,
+             regexp_extract(trim(fecha_alta), '^(\\d{{4}})-(\\d{{1,2}})$', 1) AS y, regexp_extract(trim(fecha_alta), '^(\\d{{4}})-(\\d{{1,2}})$', 2) AS m
+      FROM e)
+SELECT id, edicion, nom_estab, code AS codigo_act, per_ocu, lpad(trim(cve_mun), 3, '0') AS cve_mun,
+  trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS cvegeo_ageb,
+  CASE WHEN bad THEN NULL ELSE latitud END AS lat, CASE WHEN bad THEN NULL ELSE longitud END AS lon,
+  CASE WHEN y <> '' AND TRY_CAST(m AS INTEGER) BETWEEN 1 AND 12 THEN make_date(CAST(y AS INTEGER), CAST(m AS INTEGER), 1) END AS alta_mes,
+  code IN ('624411','624412','623311','623312','624121','624122','623111','623112','623211','623212','623991','623992','624211','624212') AS es_cuidado,
+  CASE WHEN code IN ('624411','624412','623311','623312','624121','624122','623111','623112','623211','623212','623991','623992','624211','624212')
+       THEN CASE WHEN substr(code, 6, 1) = '2' THEN 'Público' ELSE 'Privado' END END AS sector,
+  code IN ('624411','624412','623311','623312','624121','624122') AS es_respaldo
+FROM c
+"""

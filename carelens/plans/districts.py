@@ -198,3 +198,28 @@ def district_profiles(spark: SparkSession, source: str, edition: str = DEFAULT_E
                     F.struct("zones", "high_need_zones", "desert_zones", "women_in_deserts", "pct_deserts", "burden",
                              "nurseries", "public_nursery_pct", "children_per_nursery").alias("summary"),
                     "ranks", "context", "funnel", "facility_mix", findings.alias("findings"))
+
+
+# Reference SQL for DuckDB: nurseries and elder-care sites against children and older people per district.
+DISTRICT_SUPPLY_PRESSURE_SQL = """
+WITH t AS (
+  SELECT DISTINCT ON (ENTIDAD, MUN, LOC, AGEB) trim(NOM_LOC) AS lv, lpad(trim(MUN), 3, '0') AS cve_mun,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_0A2), ''), '*'), 'N/D') AS DOUBLE)) AS INTEGER) AS c02,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_3A5), ''), '*'), 'N/D') AS DOUBLE)) AS INTEGER) AS c35,
+    TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_60YMAS_F), ''), '*'), 'N/D') AS DOUBLE)) AS INTEGER) AS f60
+  FROM census_zones),
+d AS (SELECT DISTINCT cve_mun FROM t WHERE lv = 'Total del municipio'),
+pop AS (SELECT cve_mun, coalesce(sum(c02), 0) + coalesce(sum(c35), 0) AS children, sum(f60) AS older
+        FROM t WHERE lv = 'Total AGEB urbana' GROUP BY 1),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST,
+        codigo_act DESC NULLS LAST, cve_mun DESC NULLS LAST) AS rn FROM establishments WHERE edicion = '2026_05') WHERE rn = 1),
+s AS (SELECT lpad(trim(cve_mun), 3, '0') AS cve_mun,
+        count(*) FILTER (WHERE trim(codigo_act) IN ('624411', '624412')) AS nurseries,
+        count(*) FILTER (WHERE trim(codigo_act) = '624412') AS pub,
+        count(*) FILTER (WHERE trim(codigo_act) IN ('623311', '623312', '624121', '624122')) AS elder FROM e GROUP BY 1)
+SELECT d.cve_mun, coalesce(s.nurseries, 0) AS nurseries, coalesce(s.elder, 0) AS elder_sites,
+  round(pop.children / NULLIF(coalesce(s.nurseries, 0), 0), 1) AS children_per_nursery,
+  round(pop.older / NULLIF(coalesce(s.elder, 0), 0), 1) AS older_per_site,
+  round(100.0 * coalesce(s.pub, 0) / NULLIF(coalesce(s.nurseries, 0), 0), 1) AS public_pct
+FROM d LEFT JOIN pop USING (cve_mun) LEFT JOIN s USING (cve_mun)
+"""

@@ -207,3 +207,12 @@ SELECT c.programa, c.escenario, c.closes,
   CASE WHEN c.closes THEN coalesce(v.kept, 0) - 2 * c.cf / pow(1 + (SELECT r FROM m), 13) ELSE v.full_npv END AS npv_gated
 FROM c JOIN v USING (programa, escenario)
 """
+
+# Reference SQL for DuckDB: probability-weighted NPV per programme, with and without the stage gate.
+EXPECTED_VALUE_SQL = f"""
+WITH g AS ({STAGE_GATE_SQL}),
+v AS (SELECT programa, escenario, max(probabilidad) AS p, sum(flujo / pow(pow(1.12, 1.0 / 12), mes)) AS npv
+      FROM project_ledger GROUP BY ALL)
+SELECT v.programa, sum(v.p * v.npv) AS expected, sum(v.p * g.npv_gated) AS expected_gated, sum(v.p) AS prob_sum
+FROM v JOIN g USING (programa, escenario) GROUP BY v.programa
+"""

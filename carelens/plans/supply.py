@@ -163,3 +163,22 @@ def append_new_editions(spark: SparkSession, source: str, state: str | None = No
             .agg(F.countDistinct("id").alias("n"))
 
     return append_missing_editions(spark, state, editions, missing, schema)
+
+# Reference SQL for DuckDB: support establishments per edition, type and sector with a Total row.
+SUPPLY_HISTORY_SQL = """
+WITH s AS (SELECT * FROM (SELECT edicion, id, trim(codigo_act) AS c, row_number() OVER (PARTITION BY id, edicion
+             ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST, trim(codigo_act) DESC) AS rn
+           FROM establishments WHERE trim(codigo_act) IN ('624411','624412','623311','623312','624121','624122')) WHERE rn = 1),
+t AS (SELECT edicion, CASE substr(c, 1, 5) WHEN '62441' THEN 'Guardería' WHEN '62331' THEN 'Residencia / asilo' ELSE 'Centro de día' END AS type,
+             CASE WHEN substr(c, 6, 1) = '2' THEN 'Público' ELSE 'Privado' END AS sector FROM s),
+cells AS (SELECT * FROM (VALUES ('Guardería'), ('Residencia / asilo'), ('Centro de día')) a(type),
+                        (VALUES ('Privado'), ('Público')) b(sector)),
+g AS (SELECT ed.edicion, cells.type, cells.sector, count(t.type) AS n
+      FROM (SELECT DISTINCT edicion FROM establishments) ed CROSS JOIN cells
+      LEFT JOIN t ON t.edicion = ed.edicion AND t.type = cells.type AND t.sector = cells.sector GROUP BY ALL),
+a AS (SELECT * FROM g UNION ALL SELECT edicion, 'Total', 'Total', sum(n) FROM g GROUP BY edicion)
+SELECT replace(edicion, '_', '-') AS edicion,
+  substr(edicion, 1, 4) || CASE WHEN CAST(substr(edicion, 6, 2) AS INTEGER) <= 6 THEN '-S1' ELSE '-S2' END AS periodo,
+  type, sector, n AS establishments
+FROM a
+"""

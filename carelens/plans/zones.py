@@ -220,3 +220,26 @@ s AS (
 SELECT cve_mun, stage_no, stage, count(*) FILTER (WHERE hit) AS zones, coalesce(sum(women_15_59) FILTER (WHERE hit), 0) AS women
 FROM s GROUP BY cve_mun, stage_no, stage
 """
+
+# Reference SQL for DuckDB: sites of each class within 1 km of each zone point, by brute force.
+SUPPORT_WITHIN_RADIUS_SQL = """
+WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST,
+             codigo_act DESC NULLS LAST, per_ocu DESC NULLS LAST, cve_ent DESC NULLS LAST, cve_mun DESC NULLS LAST,
+             cve_loc DESC NULLS LAST, ageb DESC NULLS LAST, latitud DESC NULLS LAST, longitud DESC NULLS LAST,
+             fecha_alta DESC NULLS LAST) AS rn
+           FROM establishments WHERE edicion = '2026_05') WHERE rn = 1),
+s AS (SELECT trim(codigo_act) AS code, latitud AS lat, longitud AS lon,
+             trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS zone
+      FROM e WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0)),
+p AS (SELECT zone, median(lat) AS lat, median(lon) AS lon FROM s WHERE zone IS NOT NULL GROUP BY zone),
+n AS (SELECT p.zone, s.code FROM p JOIN s ON
+        2 * 6371.0 * asin(sqrt(least(1.0, pow(sin(radians(s.lat - p.lat) / 2), 2)
+          + cos(radians(p.lat)) * cos(radians(s.lat)) * pow(sin(radians(s.lon - p.lon) / 2), 2)))) <= 1.0),
+k AS (SELECT * FROM (VALUES ('nursery'), ('support'), ('care')) AS v(class))
+SELECT p.zone, k.class,
+  count(n.code) FILTER (WHERE (k.class = 'nursery' AND n.code IN ('624411','624412'))
+    OR (k.class = 'support' AND n.code IN ('624411','624412','623311','623312','624121','624122'))
+    OR (k.class = 'care' AND n.code IN ('624411','624412','623311','623312','624121','624122','623111','623112','623211',
+                                        '623212','623991','623992','624211','624212'))) AS sites
+FROM p CROSS JOIN k LEFT JOIN n ON n.zone = p.zone GROUP BY ALL
+"""
