@@ -101,10 +101,19 @@ def edition_sites(spark: SparkSession, source: str, edition: str | None) -> Data
 
 
 def centroids(curated: DataFrame) -> DataFrame:
-    """Per (edition, zone): median latitude and longitude of located rows, and how many were used."""
-    located = curated.filter(F.col("lat").isNotNull() & F.col("cvegeo_ageb").isNotNull())
-    return located.groupBy("edicion", F.col("cvegeo_ageb").alias("zone")).agg(
-        F.median("lat").alias("lat"), F.median("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
+    """Per (edition, zone): median latitude and longitude of located rows, and how many were used.
+
+    The medians are exact; they are found through a quantile sketch and a narrow value bracket, so a zone
+    holding a large share of the directory needs no more memory than a small one.
+    """
+    from carelens.operators.quantiles import exact_quantiles
+
+    located = curated.filter(F.col("lat").isNotNull() & F.col("cvegeo_ageb").isNotNull()) \
+        .select("edicion", F.col("cvegeo_ageb").alias("zone"), "lat", "lon")
+    keys = ["edicion", "zone"]
+    la = exact_quantiles(located, "lat", keys, [0.5]).select(*keys, F.col("q0").alias("lat"), "n")
+    lo = exact_quantiles(located, "lon", keys, [0.5]).select(*keys, F.col("q0").alias("lon"))
+    return la.join(lo, keys).select(*keys, "lat", "lon", "n")
 
 
 def zone_centroids(spark: SparkSession, source: str, edition: str | None = None) -> DataFrame:
@@ -127,16 +136,17 @@ def orphan_zone_keys(spark: SparkSession, source: str) -> DataFrame:
 
 def district_map_extent(spark: SparkSession, source: str) -> DataFrame:
     """Per edition and district: 2nd-98th percentile box of positions and its centre."""
-    d = edition_sites(spark, source, None).filter(F.col("lat").isNotNull())
-    g = d.groupBy("edicion", "cve_mun").agg(
-        F.percentile("lat", F.array(F.lit(0.02), F.lit(0.98))).alias("la"),
-        F.percentile("lon", F.array(F.lit(0.02), F.lit(0.98))).alias("lo"),
-        F.count(F.lit(1)).alias("n"))
-    return g.select(
-        "edicion", "cve_mun", F.col("la")[0].alias("lat_lo"), F.col("la")[1].alias("lat_hi"),
-        F.col("lo")[0].alias("lon_lo"), F.col("lo")[1].alias("lon_hi"),
-        ((F.col("la")[0] + F.col("la")[1]) / 2).alias("lat_c"), ((F.col("lo")[0] + F.col("lo")[1]) / 2).alias("lon_c"),
-        "n")
+    from carelens.operators.quantiles import exact_quantiles
+
+    d = edition_sites(spark, source, None).filter(F.col("lat").isNotNull()).select("edicion", "cve_mun", "lat", "lon")
+    keys = ["edicion", "cve_mun"]
+    # Exact quantiles with bounded memory: the largest district holds about a third of the directory.
+    la = exact_quantiles(d, "lat", keys, [0.02, 0.98]).select(*keys, F.col("q0").alias("lat_lo"), F.col("q1").alias("lat_hi"), "n")
+    lo = exact_quantiles(d, "lon", keys, [0.02, 0.98]).select(*keys, F.col("q0").alias("lon_lo"), F.col("q1").alias("lon_hi"))
+    g = la.join(lo, keys)
+    return g.select("edicion", "cve_mun", "lat_lo", "lat_hi", "lon_lo", "lon_hi",
+                    ((F.col("lat_lo") + F.col("lat_hi")) / 2).alias("lat_c"),
+                    ((F.col("lon_lo") + F.col("lon_hi")) / 2).alias("lon_c"), "n")
 
 
 def late_captures_report(spark: SparkSession, source: str, late_days: int = 60) -> DataFrame:

@@ -39,3 +39,38 @@ def test_grid_equals_brute_force(spark):
             continue
         near = [x for x in sites if x[0] is not None and haversine((la, lo), (x[0], x[1])) <= 1.0]
         assert got[key] == (len(near), sum(1 for x in near if x[2])), key
+
+
+def test_exact_quantiles_match_percentile(spark):
+    import random
+
+    from carelens.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(3)
+    # one large group with many ties, one tiny group, one single-value group
+    rows = [("big", float(rnd.randint(0, 500))) for _ in range(20000)] + [("small", 1.0), ("small", 4.0), ("one", 7.0)]
+    rows += [("big", None)]
+    df = spark.createDataFrame(rows, "g string, x double")
+    qs = [0.0, 0.02, 0.25, 0.5, 0.98, 1.0]
+    got = {r.g: r for r in exact_quantiles(df, "x", ["g"], qs, accuracy=1000).collect()}
+    exp = {r.g: r for r in df.groupBy("g").agg(F.percentile("x", F.array(*[F.lit(q) for q in qs])).alias("p"),
+                                                F.count("x").alias("n")).collect()}
+    for g, e in exp.items():
+        assert got[g].n == e.n
+        for i in range(len(qs)):
+            assert abs(got[g][f"q{i}"] - e.p[i]) < 1e-9, (g, qs[i])
+
+
+def test_exact_quantiles_large_group_bracket(spark):
+    import random
+
+    from carelens.operators.quantiles import exact_quantiles
+
+    rnd = random.Random(5)
+    # 60,000 rows in one group exceed 4 * accuracy (accuracy 1,000), so the narrow bracket is used.
+    rows = [("big", rnd.random() * 100) for _ in range(60000)] + [("big", 50.0)] * 300
+    df = spark.createDataFrame(rows, "g string, x double")
+    qs = [0.02, 0.5, 0.98]
+    got = exact_quantiles(df, "x", ["g"], qs, accuracy=1000).first()
+    exp = df.agg(F.percentile("x", F.array(*[F.lit(q) for q in qs]))).first()[0]
+    assert [round(got[f"q{i}"], 9) for i in range(3)] == [round(e, 9) for e in exp]
