@@ -80,3 +80,21 @@ def reliable_extremes(df: DataFrame, by: str, group: str, value: str, n: str, mi
     return out.select(by, "high_group", "high_mean", "low_group", "low_mean",
                       F.try_divide(F.col("high_mean"), F.when(F.col("low_mean") != 0, F.col("low_mean"))).alias("ratio"),
                       F.coalesce("noted", F.array().cast("array<string>")).alias("noted"))
+
+
+def canonical_sort(df: DataFrame, leading: list[str] | None = None, category: str | None = None,
+                   category_order: list[str] | None = None, value: str | None = None, key: str | None = None,
+                   name: str | None = None) -> DataFrame:
+    """Publication order: leading keys, then a category in its declared order (unknown values last), then
+    an optional value descending, then the key; names compare without case or accents; NULLs last."""
+    order = [F.asc_nulls_last(c) for c in (leading or [])]
+    if category:
+        pos = F.array_position(F.array(*[F.lit(c) for c in (category_order or [])]), F.col(category))
+        order.append(F.when(pos > 0, pos).otherwise(F.lit(1 << 30)).asc())
+    if value:
+        order.append(F.desc_nulls_last(value))
+    if name:
+        order.append(F.collate(F.col(name), "UNICODE_CI_AI").asc_nulls_last())
+    if key:
+        order.append(F.asc_nulls_last(key))
+    return df.orderBy(*order)

@@ -142,3 +142,26 @@ def build_city_kpis(spark: SparkSession, source: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return parse_kpis(out)
+
+
+def build_layers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The whole load: raw layer, curated directory and census, indicator tables, then the control report.
+
+    Each layer is written under ``target`` (by default a folder of the shared root for this input); the
+    returned DataFrame is the control report over the source.
+    """
+    from carelens.plans.census import curate_census_zones
+    from carelens.plans.directory import curate_establishments
+    from carelens.plans.districts import build_district_summary
+    from carelens.plans.quality import control_report
+    from carelens.plans.time_use import build_time_use_indicators
+    from carelens.plans.zones import build_zone_burden
+
+    target = target or state_path(spark, "layers", source)
+    land_raw_sources(spark, source, target=f"{target}/raw")
+    curate_establishments(spark, source, target=f"{target}/curated")
+    curate_census_zones(spark, source, target=f"{target}/curated/census")
+    build_zone_burden(spark, source, target=f"{target}/indicators/zone_burden")
+    build_district_summary(spark, source, target=f"{target}/indicators/district_summary")
+    build_time_use_indicators(spark, source, target=f"{target}/indicators/time_use")
+    return control_report(spark, source)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(source: str, name: str) -> str:
@@ -50,3 +51,51 @@ def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
     if first and first.startswith("﻿"):
         df = df.withColumnRenamed(first, first.lstrip("﻿"))
     return df
+
+
+def read_editions(spark: SparkSession, paths: dict[str, str], column_like: str, value_name: str = "value") -> DataFrame:
+    """Read many CSV snapshots whose headers differ, keeping one column per snapshot.
+
+    ``paths`` maps an edition label to its file. In each file the column is the first whose name contains
+    ``column_like`` (case-insensitive); it is trimmed and tagged with the edition. Files are read as text
+    and unioned, so the union's plan has one scan per file layout.
+    """
+    want = column_like.lower()
+    out = None
+    for edition, path in sorted(paths.items()):
+        df = read_text_csv(spark, path)
+        match = [c for c in df.columns if want in c.lower()]
+        if not match:
+            raise ValueError(f"no column like {column_like!r} in {path}")
+        part = df.select(F.lit(edition).alias("edicion"), F.trim(F.col(f"`{match[0]}`")).alias(value_name))
+        out = part if out is None else out.unionByName(part)
+    if out is None:
+        raise ValueError("no editions given")
+    return out
+
+
+def read_layer(spark: SparkSession, path: str, columns: list[str], fallback=None) -> DataFrame:
+    """Read a written layer's declared columns; an absent or empty layer is an error unless ``fallback``
+    (a callable returning the DataFrame to rebuild it from) is given."""
+    if path_exists(spark, path):
+        df = spark.read.parquet(path)
+        missing = [c for c in columns if c not in df.columns]
+        if missing:
+            raise ValueError(f"layer {path} lacks columns {missing}")
+        if not df.isEmpty():
+            return df.select(*columns)
+    if fallback is not None:
+        return fallback().select(*columns)
+    raise ValueError(f"layer {path} is missing or empty")
+
+
+def write_layer(spark: SparkSession, df: DataFrame, path: str, mode: str = "replace") -> DataFrame:
+    """Write a layer. 'replace' writes the new table as it is; 'refill' keeps the existing table's columns
+    and types (its declared schema) and replaces only the rows."""
+    if mode == "refill" and path_exists(spark, path):
+        schema = spark.read.parquet(path).schema
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    elif mode not in ("replace", "refill"):
+        raise ValueError(f"unknown mode {mode!r}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
