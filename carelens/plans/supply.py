@@ -135,7 +135,7 @@ def _fitted(spark: SparkSession, source: str, method: str, h: int = 3) -> DataFr
 
 def forecast_smoothing(spark: SparkSession, source: str, h: int = 3) -> DataFrame:
     """Simple exponential smoothing forecasts of each supply series (alpha and level by least squares)."""
-    return _fitted(spark, source, "ses", h)
+    return _fitted(spark, source, "ses", h).select("type", "sector", "horizon", "forecast")
 
 
 def forecast_damped_holt(spark: SparkSession, source: str, h: int = 3) -> DataFrame:
