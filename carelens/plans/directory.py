@@ -111,9 +111,16 @@ def centroids(curated: DataFrame) -> DataFrame:
     located = curated.filter(F.col("lat").isNotNull() & F.col("cvegeo_ageb").isNotNull()) \
         .select("edicion", F.col("cvegeo_ageb").alias("zone"), "lat", "lon")
     keys = ["edicion", "zone"]
-    la = exact_quantiles(located, "lat", keys, [0.5]).select(*keys, F.col("q0").alias("lat"), "n")
-    lo = exact_quantiles(located, "lon", keys, [0.5]).select(*keys, F.col("q0").alias("lon"))
-    return la.join(lo, keys).select(*keys, "lat", "lon", "n")
+    q = exact_quantiles(_axes(located, keys), "v", keys + ["axis"], [0.5])
+    return q.groupBy(*keys).agg(F.max(F.when(F.col("axis") == "lat", F.col("q0"))).alias("lat"),
+                                F.max(F.when(F.col("axis") == "lon", F.col("q0"))).alias("lon"),
+                                F.max("n").alias("n"))
+
+
+def _axes(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Latitude and longitude as (axis, v) rows, so one quantile pass serves both."""
+    return df.select(*keys, F.inline(F.array(F.struct(F.lit("lat").alias("axis"), F.col("lat").alias("v")),
+                                             F.struct(F.lit("lon").alias("axis"), F.col("lon").alias("v")))))
 
 
 def zone_centroids(spark: SparkSession, source: str, edition: str | None = None) -> DataFrame:
@@ -141,12 +148,12 @@ def district_map_extent(spark: SparkSession, source: str) -> DataFrame:
     d = edition_sites(spark, source, None).filter(F.col("lat").isNotNull()).select("edicion", "cve_mun", "lat", "lon")
     keys = ["edicion", "cve_mun"]
     # Exact quantiles with bounded memory: the largest district holds about a third of the directory.
-    la = exact_quantiles(d, "lat", keys, [0.02, 0.98]).select(*keys, F.col("q0").alias("lat_lo"), F.col("q1").alias("lat_hi"), "n")
-    lo = exact_quantiles(d, "lon", keys, [0.02, 0.98]).select(*keys, F.col("q0").alias("lon_lo"), F.col("q1").alias("lon_hi"))
-    g = la.join(lo, keys)
+    q = exact_quantiles(_axes(d, keys), "v", keys + ["axis"], [0.02, 0.98])
+    g = q.groupBy(*keys).agg(*[F.max(F.when(F.col("axis") == a, F.col(f"q{i}"))).alias(f"{a}_{b}")
+                               for a in ("lat", "lon") for i, b in enumerate(("lo", "hi"))], F.max("n").alias("n"))
     return g.select("edicion", "cve_mun", "lat_lo", "lat_hi", "lon_lo", "lon_hi",
                     ((F.col("lat_lo") + F.col("lat_hi")) / 2).alias("lat_c"),
-                    ((F.col("lon_lo") + F.col("lon_hi")) / 2).alias("lon_c"), "n")
+                    ((F.col("lon_lo") + F.col("lon_hi")) / 2).alias("lon_c"), F.col("n").cast("bigint"))
 
 
 def late_captures_report(spark: SparkSession, source: str, late_days: int = 60) -> DataFrame:
