@@ -182,3 +182,56 @@ SELECT replace(edicion, '_', '-') AS edicion,
   type, sector, n AS establishments
 FROM a
 """
+
+# Reference SQL for DuckDB: half-year series per type and sector, gaps carried forward, change first to last.
+_SERIES_SQL = f"""
+WITH h AS ({SUPPLY_HISTORY_SQL}),
+p AS (SELECT type, sector, periodo, arg_max(establishments, edicion) AS y,
+             CAST(substr(periodo, 1, 4) AS INTEGER) * 2 + CAST(substr(periodo, 7, 1) AS INTEGER) - 1 AS t
+      FROM h GROUP BY ALL),
+span AS (SELECT type, sector, min(t) AS lo, max(t) AS hi FROM p GROUP BY ALL),
+grid AS (SELECT type, sector, unnest(generate_series(lo, hi)) AS t FROM span),
+f AS (SELECT g.type, g.sector, g.t, p.y IS NULL AS filled,
+             last_value(p.y IGNORE NULLS) OVER (PARTITION BY g.type, g.sector ORDER BY g.t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS y
+      FROM grid g LEFT JOIN p USING (type, sector, t))
+"""
+
+SUPPLY_SERIES_SQL = _SERIES_SQL + """
+SELECT type, sector, CAST(floor(t / 2) AS INTEGER) || '-S' || CAST(t % 2 + 1 AS INTEGER) AS periodo, y AS establishments, filled,
+  CASE WHEN first_value(y) OVER w <> 0 THEN (last_value(y) OVER w / first_value(y) OVER w - 1) * 100.0 END AS change_pct
+FROM f
+WINDOW w AS (PARTITION BY type, sector ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)
+"""
+
+# Reference SQL for DuckDB: naive and drift forecasts of the total with empirical naive intervals.
+FORECAST_SUPPLY_SQL = _SERIES_SQL + """,
+s AS (SELECT t, y, row_number() OVER (ORDER BY t) AS i, count(*) OVER () AS n FROM f WHERE type = 'Total'),
+last AS (SELECT max_by(y, t) AS yn, min_by(y, t) AS y1, max(t) AS tn, count(*) AS n FROM s),
+hz AS (SELECT unnest([1, 2, 3]) AS h),
+d AS (SELECT hz.h, s.y - lag(s.y, hz.h) OVER (PARTITION BY hz.h ORDER BY s.t) AS diff FROM s, hz),
+q AS (SELECT h, count(diff) AS nd, quantile_cont(diff, 0.1) AS q10, quantile_cont(diff, 0.9) AS q90,
+             quantile_cont(diff, 0.025) AS q025, quantile_cont(diff, 0.975) AS q975 FROM d GROUP BY h)
+SELECT 'naive' AS method, hz.h AS horizon,
+  CAST(floor((tn + hz.h) / 2) AS INTEGER) || '-S' || CAST((tn + hz.h) % 2 + 1 AS INTEGER) AS periodo,
+  round(CAST(yn AS DOUBLE), 3) AS forecast,
+  CASE WHEN nd >= 2 THEN round(yn + q10, 3) END AS lo80, CASE WHEN nd >= 2 THEN round(yn + q90, 3) END AS hi80,
+  CASE WHEN nd >= 2 THEN round(yn + q025, 3) END AS lo95, CASE WHEN nd >= 2 THEN round(yn + q975, 3) END AS hi95
+FROM last, hz LEFT JOIN q ON q.h = hz.h
+UNION ALL
+SELECT 'drift', hz.h, CAST(floor((tn + hz.h) / 2) AS INTEGER) || '-S' || CAST((tn + hz.h) % 2 + 1 AS INTEGER),
+  round(yn + hz.h * (yn - y1) / NULLIF(n - 1, 0), 3), NULL, NULL, NULL, NULL
+FROM last, hz
+"""
+
+# Reference SQL for DuckDB: rolling-origin errors of naive and drift forecasts of the total.
+BACKTEST_SQL = _SERIES_SQL + """,
+s AS (SELECT t, CAST(y AS DOUBLE) AS y, row_number() OVER (ORDER BY t) AS i, first_value(y) OVER (ORDER BY t) AS y1
+      FROM f WHERE type = 'Total'),
+hz AS (SELECT unnest([1, 3]) AS h),
+o AS (SELECT hz.h, s.i, s.y, s.y1, lead(s.y, hz.h) OVER (PARTITION BY hz.h ORDER BY s.i) AS act FROM s, hz),
+e AS (SELECT 'naive' AS method, h, act, act - y AS err FROM o WHERE i >= 12 AND act IS NOT NULL
+      UNION ALL SELECT 'drift', h, act, act - (y + h * (y - y1) / (i - 1)) FROM o WHERE i >= 12 AND act IS NOT NULL)
+SELECT method, h AS horizon, CAST(count(*) AS INTEGER) AS n_eval, avg(abs(err) * 100.0 / abs(act)) FILTER (WHERE act <> 0) AS mape,
+  sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae
+FROM e GROUP BY ALL
+"""
