@@ -10,7 +10,7 @@ from carelens.functions.expr import code_type, to_decimal
 from carelens.operators.ranking import median_context, rank_indicators, top_k_concentration
 from carelens.plans.census import district_names, typed_census
 from carelens.plans.directory import edition_sites, latest_per_id, read_directory
-from carelens.plans.zones import DEFAULT_EDITION, desert_counts, zone_burden_frame
+from carelens.plans.zones import DEFAULT_EDITION, ZONE_FRAME_SQL, desert_counts, zone_burden_frame
 from carelens.sources.tables import read_table
 
 
@@ -223,3 +223,70 @@ SELECT d.cve_mun, coalesce(s.nurseries, 0) AS nurseries, coalesce(s.elder, 0) AS
   round(100.0 * coalesce(s.pub, 0) / NULLIF(coalesce(s.nurseries, 0), 0), 1) AS public_pct
 FROM d LEFT JOIN pop USING (cve_mun) LEFT JOIN s USING (cve_mun)
 """
+
+
+# Reference SQL for DuckDB: the district summary over the zone table, the edition's nurseries and names.
+DISTRICT_SUMMARY_SQL = """
+WITH z AS (__ZONES__),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST,
+        codigo_act DESC NULLS LAST, cve_mun DESC NULLS LAST) AS rn FROM establishments WHERE edicion = '2026_05') WHERE rn = 1),
+s AS (SELECT lpad(trim(cve_mun), 3, '0') AS cve_mun, count(*) FILTER (WHERE trim(codigo_act) IN ('624411', '624412')) AS nurseries,
+             count(*) FILTER (WHERE trim(codigo_act) = '624412') AS pub FROM e GROUP BY 1),
+names AS (SELECT lpad(trim(MUN), 3, '0') AS cve_mun, min(NOM_MUN) AS district_name FROM census_zones
+          WHERE trim(NOM_LOC) = 'Total del municipio' GROUP BY 1),
+g AS (SELECT cve_mun, count(*) AS zones, count(*) FILTER (WHERE high_need) AS hn, count(*) FILTER (WHERE desert) AS dz,
+             coalesce(sum(women_15_59) FILTER (WHERE desert), 0) AS wd, sum(need) AS need, sum(women_15_59) AS women,
+             sum(children) AS children FROM z GROUP BY 1)
+SELECT g.cve_mun, names.district_name, CAST(g.zones AS INTEGER) AS zones, CAST(hn AS INTEGER) AS high_need_zones,
+  CAST(dz AS INTEGER) AS desert_zones, wd AS women_in_deserts, round(100.0 * dz / NULLIF(hn, 0), 1) AS pct_deserts,
+  round(100.0 * need / women, 1) AS burden, CAST(coalesce(s.nurseries, 0) AS INTEGER) AS nurseries,
+  round(100.0 * s.pub / NULLIF(coalesce(s.nurseries, 0), 0), 1) AS public_nursery_pct,
+  round(children / NULLIF(coalesce(s.nurseries, 0), 0), 1) AS children_per_nursery
+FROM g LEFT JOIN s USING (cve_mun) LEFT JOIN names USING (cve_mun)
+"""
+
+# Reference SQL for DuckDB: competition ranks of districts on four indicators, with tied peers.
+RANK_DISTRICTS_SQL = """
+WITH d AS (__SUMMARY__),
+l AS (SELECT cve_mun, i.indicator, CASE i.indicator WHEN 'burden' THEN CAST(burden AS DOUBLE)
+        WHEN 'pct_deserts' THEN CAST(pct_deserts AS DOUBLE) WHEN 'children_per_nursery' THEN CAST(children_per_nursery AS DOUBLE)
+        ELSE CAST(women_in_deserts AS DOUBLE) END AS value
+      FROM d, (VALUES ('burden'), ('pct_deserts'), ('children_per_nursery'), ('women_in_deserts')) AS i(indicator)),
+r AS (SELECT *, CAST(count(value) OVER (PARTITION BY indicator) AS INTEGER) AS n,
+             CASE WHEN value IS NOT NULL THEN CAST(1 + (SELECT count(*) FROM l l2 WHERE l2.indicator = l.indicator AND l2.value > l.value) AS INTEGER) END AS rank
+      FROM l)
+SELECT cve_mun, indicator, value, rank, n,
+  CASE WHEN value IS NULL THEN [] ELSE coalesce((SELECT list_sort(list(l3.cve_mun)) FROM l l3
+       WHERE l3.indicator = r.indicator AND l3.value = r.value AND l3.cve_mun <> r.cve_mun), []) END AS tied,
+  coalesce(value IS NOT NULL AND (rank <= 2 OR rank > n - 2), false) AS extreme
+FROM r
+"""
+
+# Reference SQL for DuckDB: how much of each published state and district total the zone rows hold.
+CENSUS_COVERAGE_SQL = """
+WITH t AS (SELECT DISTINCT ON (ENTIDAD, MUN, LOC, AGEB) trim(NOM_LOC) AS lv, trim(ENTIDAD) AS e, lpad(trim(MUN), 3, '0') AS m,
+             trim(LOC) AS l, trim(AGEB) AS a,
+             TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(POBTOT), ''), '*'), 'N/D') AS DOUBLE)) AS INTEGER) AS pob
+           FROM census_zones),
+e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST,
+        codigo_act DESC NULLS LAST, per_ocu DESC NULLS LAST, cve_ent DESC NULLS LAST, cve_mun DESC NULLS LAST,
+        cve_loc DESC NULLS LAST, ageb DESC NULLS LAST, latitud DESC NULLS LAST, longitud DESC NULLS LAST,
+        fecha_alta DESC NULLS LAST) AS rn FROM establishments WHERE edicion = '2026_05') WHERE rn = 1),
+loc AS (SELECT DISTINCT trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS clave FROM e
+        WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0) AND ageb IS NOT NULL),
+z AS (SELECT e || m || l || a AS clave, e, e || m AS em, pob, (e || m || l || a) IN (SELECT clave FROM loc) AS located
+      FROM t WHERE lv = 'Total AGEB urbana'),
+p AS (SELECT 'entidad' AS level, e AS clave, pob AS parent_total FROM t WHERE lv = 'Total de la entidad'
+      UNION ALL SELECT 'municipio', e || m, pob FROM t WHERE lv = 'Total del municipio'),
+c AS (SELECT 'entidad' AS level, e AS clave, sum(pob) AS child_sum, count(*) AS zones, count(*) FILTER (WHERE located) AS nl,
+             sum(pob) FILTER (WHERE located) AS pl FROM z GROUP BY 2
+      UNION ALL SELECT 'municipio', em, sum(pob), count(*), count(*) FILTER (WHERE located), sum(pob) FILTER (WHERE located) FROM z GROUP BY 2)
+SELECT p.level, p.clave, coalesce(c.child_sum, 0) AS child_sum, p.parent_total,
+  round(100.0 * coalesce(c.child_sum, 0) / NULLIF(p.parent_total, 0), 1) AS pct, coalesce(c.zones, 0) AS zones,
+  round(100.0 * coalesce(c.nl, 0) / NULLIF(coalesce(c.zones, 0), 0), 1) AS located_pct,
+  round(100.0 * coalesce(c.pl, 0) / NULLIF(coalesce(c.child_sum, 0), 0), 1) AS located_people_pct
+FROM p LEFT JOIN c USING (level, clave)
+"""
+
+DISTRICT_SUMMARY_SQL = DISTRICT_SUMMARY_SQL.replace("__ZONES__", ZONE_FRAME_SQL)
+RANK_DISTRICTS_SQL = RANK_DISTRICTS_SQL.replace("__SUMMARY__", DISTRICT_SUMMARY_SQL)

@@ -146,7 +146,7 @@ def burden_histogram(spark: SparkSession, source: str, edition: str = DEFAULT_ED
 ZONE_BURDEN_SQL = """
 WITH zr AS (
   SELECT trim(ENTIDAD) || lpad(trim(MUN), 3, '0') || trim(LOC) || trim(AGEB) AS cvegeo_ageb,
-         lpad(trim(MUN), 3, '0') AS cve_mun, f15 - f60 AS women, (c02 + c35 + dis) AS need,
+         lpad(trim(MUN), 3, '0') AS cve_mun, f15 - f60 AS women, (c02 + c35 + dis) AS need, c02 + c35 AS children,
          100.0 * (c02 + c35 + dis) / NULLIF(f15 - f60, 0) AS burden
   FROM (SELECT DISTINCT ENTIDAD, MUN, LOC, AGEB,
     TRY_CAST(trunc(TRY_CAST(NULLIF(NULLIF(NULLIF(trim(P_15YMAS_F),''),'*'),'N/D') AS DOUBLE)) AS INTEGER) AS f15,
@@ -243,3 +243,24 @@ SELECT p.zone, k.class,
                                         '623212','623991','623992','624211','624212'))) AS sites
 FROM p CROSS JOIN k LEFT JOIN n ON n.zone = p.zone GROUP BY ALL
 """
+
+# Reference SQL for DuckDB: the zone table with unrounded burden, need, children and the threshold used.
+ZONE_FRAME_SQL = ZONE_BURDEN_SQL.replace(
+    "round(z.burden, 1) AS burden,", "z.burden AS burden, z.need, z.children, thr.t AS threshold,")
+
+# Reference SQL for DuckDB: high-need and desert flags with the threshold on every row.
+FLAG_DESERTS_SQL = f"""
+SELECT cvegeo_ageb, burden, threshold, high_need, desert FROM ({ZONE_FRAME_SQL})
+"""
+
+# Reference SQL for DuckDB: unit-width burden bins by desert flag, empty bins kept.
+BURDEN_HISTOGRAM_SQL = f"""
+WITH z AS ({ZONE_FRAME_SQL}),
+span AS (SELECT CAST(floor(min(burden)) AS INTEGER) AS lo, CAST(floor(max(burden)) AS INTEGER) AS hi,
+                min(burden) FILTER (WHERE high_need) AS threshold FROM z),
+grid AS (SELECT unnest(generate_series(lo, hi)) AS bin, threshold FROM span),
+g2 AS (SELECT bin, threshold, d.desert FROM grid, (VALUES (true), (false)) AS d(desert))
+SELECT g2.bin, g2.desert, count(z.burden) AS n, g2.threshold
+FROM g2 LEFT JOIN z ON CAST(floor(z.burden) AS INTEGER) = g2.bin AND z.desert = g2.desert
+GROUP BY ALL
+"""
