@@ -237,3 +237,32 @@ SELECT (SELECT count(*) FROM z) AS zones, (SELECT count(*) FROM g) AS districts,
   CASE WHEN total_ss <> 0 THEN between_ss / total_ss END AS eta2, CASE WHEN total_ss <> 0 THEN 1 - between_ss / total_ss END AS within
 FROM s
 """
+
+_ZONE_RATIOS_ALL_SQL = f"""
+  SELECT e || m || l || a AS clave, m AS cve_mun,
+    100.0 * (p_0a2 + p_3a5 + pcdisc_mot2) / NULLIF(p_15ymas_f - p_60ymas_f, 0) AS burden,
+    100.0 * hogjef_f / NULLIF(tothog, 0) AS pct_female_head, 100.0 * pe_inac_f / NULLIF(p_12ymas_f, 0) AS pct_inactive,
+    CAST(graproes_f AS DOUBLE) AS graproes_f
+  FROM ({_TYPED_SQL}) WHERE nivel = 'ageb'
+"""
+
+# Reference SQL for DuckDB: zone ratios with gaps filled by the district median.
+IMPUTE_ZONE_FEATURES_SQL = f"""
+WITH z AS ({_ZONE_RATIOS_ALL_SQL}),
+m AS (SELECT cve_mun, quantile_cont(pct_female_head, 0.5) AS mh, quantile_cont(pct_inactive, 0.5) AS mi,
+             quantile_cont(graproes_f, 0.5) AS mg FROM z GROUP BY 1)
+SELECT clave, coalesce(pct_female_head, mh) AS pct_female_head, coalesce(pct_inactive, mi) AS pct_inactive,
+  coalesce(graproes_f, mg) AS graproes_f, pct_female_head IS NULL OR pct_inactive IS NULL OR graproes_f IS NULL AS imputed
+FROM z LEFT JOIN m USING (cve_mun)
+"""
+
+# Reference SQL for DuckDB: profile of the zone ratios with correlation to burden.
+PROFILE_ZONE_SQL = f"""
+WITH z AS ({_ZONE_RATIOS_ALL_SQL}),
+l AS (SELECT c.column_name, CASE c.column_name WHEN 'burden' THEN burden WHEN 'pct_female_head' THEN pct_female_head
+        ELSE pct_inactive END AS v, burden FROM z, (VALUES ('burden'), ('pct_female_head'), ('pct_inactive')) AS c(column_name))
+SELECT column_name, count(*) AS rows, count(*) FILTER (WHERE v IS NULL) AS nulls, avg(v) AS mean, stddev_samp(v) AS stddev,
+  min(v) AS min, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median, quantile_cont(v, 0.75) AS q3, max(v) AS max,
+  corr(v, burden) AS corr_burden
+FROM l GROUP BY 1
+"""

@@ -290,3 +290,39 @@ FROM p LEFT JOIN c USING (level, clave)
 
 DISTRICT_SUMMARY_SQL = DISTRICT_SUMMARY_SQL.replace("__ZONES__", ZONE_FRAME_SQL)
 RANK_DISTRICTS_SQL = RANK_DISTRICTS_SQL.replace("__SUMMARY__", DISTRICT_SUMMARY_SQL)
+
+# Reference SQL for DuckDB: the three districts with most women in deserts and the district counts.
+TOP_DISTRICTS_SQL = f"""
+WITH d AS ({DISTRICT_SUMMARY_SQL}),
+tot AS (SELECT sum(women_in_deserts) AS total, CAST(count(*) FILTER (WHERE women_in_deserts > 0) AS INTEGER) AS affected,
+               CAST(count(*) FILTER (WHERE coalesce(women_in_deserts, 0) = 0 AND high_need_zones > 0) AS INTEGER) AS served,
+               CAST(count(*) FILTER (WHERE NOT high_need_zones > 0) AS INTEGER) AS not_applicable FROM d),
+k AS (SELECT cve_mun, women_in_deserts, row_number() OVER (ORDER BY women_in_deserts DESC, cve_mun) AS position FROM d
+      WHERE women_in_deserts > 0)
+SELECT CAST(position AS INTEGER) AS position, cve_mun, women_in_deserts,
+  100.0 * sum(women_in_deserts) OVER (ORDER BY position) / tot.total AS cum_share, affected, served, not_applicable
+FROM k, tot WHERE position <= 3
+"""
+
+# Reference SQL for DuckDB: districts strictly above both medians.
+HIGH_BURDEN_LOW_SUPPLY_SQL = f"""
+WITH d AS ({DISTRICT_SUMMARY_SQL}),
+m AS (SELECT median(CAST(burden AS DOUBLE)) AS mb, median(CAST(children_per_nursery AS DOUBLE)) AS mc FROM d)
+SELECT cve_mun, CAST(burden AS DOUBLE) AS burden, CAST(children_per_nursery AS DOUBLE) AS children_per_nursery
+FROM d, m WHERE burden > mb AND children_per_nursery > mc
+"""
+
+# Reference SQL for DuckDB: each district's indicators against the city median and totals.
+DISTRICT_VS_CITY_SQL = f"""
+WITH d AS ({DISTRICT_SUMMARY_SQL}),
+l AS (SELECT cve_mun, i.indicator, i.is_count, CASE i.indicator WHEN 'burden' THEN CAST(burden AS DOUBLE)
+        WHEN 'pct_deserts' THEN CAST(pct_deserts AS DOUBLE) WHEN 'children_per_nursery' THEN CAST(children_per_nursery AS DOUBLE)
+        WHEN 'women_in_deserts' THEN CAST(women_in_deserts AS DOUBLE) WHEN 'desert_zones' THEN CAST(desert_zones AS DOUBLE)
+        ELSE CAST(nurseries AS DOUBLE) END AS value
+      FROM d, (VALUES ('burden', false), ('pct_deserts', false), ('children_per_nursery', false), ('women_in_deserts', true),
+                      ('desert_zones', true), ('nurseries', true)) AS i(indicator, is_count)),
+s AS (SELECT indicator, median(value) AS city_median, sum(value) AS total FROM l GROUP BY 1)
+SELECT l.cve_mun, l.indicator, l.value, s.city_median, l.value - s.city_median AS diff,
+  CASE WHEN l.is_count AND s.total <> 0 THEN 100.0 * l.value / s.total END AS share_pct
+FROM l JOIN s USING (indicator)
+"""
