@@ -407,3 +407,11 @@ SELECT id, edicion, nom_estab, code AS codigo_act, per_ocu, lpad(trim(cve_mun),
   code IN ('624411','624412','623311','623312','624121','624122') AS es_respaldo
 FROM c
 """
+
+# Reference SQL for DuckDB: the merged captures, the newest row per (id, edition).
+MERGE_CAPTURES_SQL = """
+SELECT id, edicion, capturado_en, codigo_act, latitud, longitud FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, edicion ORDER BY capturado_en DESC, nom_estab DESC NULLS LAST,
+         codigo_act DESC NULLS LAST, latitud DESC NULLS LAST, longitud DESC NULLS LAST) AS rn FROM establishments)
+WHERE rn = 1
+"""

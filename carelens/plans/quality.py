@@ -107,3 +107,23 @@ def main(argv: list[str] | None = None) -> int:
 
 if __name__ == "__main__":
     sys.exit(main())
+
+
+# Reference SQL for DuckDB: the control report without expected row counts.
+CONTROL_REPORT_SQL = """
+WITH c AS (
+  SELECT 'rows_establishments' AS control, CAST(NULL AS BIGINT) AS expected, (SELECT count(*) FROM establishments) AS obtained
+  UNION ALL SELECT 'rows_census_zones', NULL, (SELECT count(*) FROM census_zones)
+  UNION ALL SELECT 'rows_survey_persons', NULL, (SELECT count(*) FROM survey_persons)
+  UNION ALL SELECT 'rows_care_links', NULL, (SELECT count(*) FROM care_links)
+  UNION ALL SELECT 'rows_hour_logs', NULL, (SELECT count(*) FROM hour_logs)
+  UNION ALL SELECT 'establishments_null_id', 0, (SELECT count(*) FROM establishments WHERE id IS NULL)
+  UNION ALL SELECT 'census_zone_keys_13_chars', 0, (SELECT count(*) FROM (SELECT DISTINCT ON (ENTIDAD, MUN, LOC, AGEB) * FROM census_zones)
+      WHERE trim(NOM_LOC) = 'Total AGEB urbana'
+        AND coalesce(length(trim(ENTIDAD) || lpad(trim(MUN), 3, '0') || trim(LOC) || trim(AGEB)), 0) <> 13)
+  UNION ALL SELECT 'survey_weights_positive', 0, (SELECT count(*) FROM survey_persons WHERE fac_per <= 0)
+  UNION ALL SELECT 'hours_in_range', 0, (SELECT count(*) FROM hour_logs WHERE NOT horas BETWEEN 1 AND 24)
+  UNION ALL SELECT 'links_orphan_hours', 0, (SELECT count(*) FROM hour_logs h WHERE NOT EXISTS (SELECT 1 FROM care_links l WHERE l.id = h.vinculacion_id))
+)
+SELECT control, expected, obtained, CASE WHEN expected IS NULL THEN obtained > 0 ELSE obtained = expected END AS ok FROM c
+"""

@@ -235,3 +235,9 @@ SELECT method, h AS horizon, CAST(count(*) AS INTEGER) AS n_eval, avg(abs(err) *
   sqrt(avg(err * err)) AS rmse, avg(abs(err)) AS mae
 FROM e GROUP BY ALL
 """
+
+# Reference SQL for DuckDB: distinct establishments per edition and support code.
+SUPPORT_COUNTS_SQL = """
+SELECT edicion, trim(codigo_act) AS codigo_act, count(DISTINCT id) AS n FROM establishments
+WHERE trim(codigo_act) IN ('624411','624412','623311','623312','624121','624122') GROUP BY ALL
+"""

@@ -82,3 +82,16 @@ def stream_hour_settlement(spark: SparkSession, source: str, folder: str | None
     out = run_to_table(agg, f"{root}/result", f"{root}/checkpoint", spark)
     return out.select("vinculacion_id", "fecha", F.col("entries").cast("bigint"), F.col("hours").cast("bigint"),
                       F.col("confirmed_hours").cast("bigint"))
+
+
+# Reference SQL for DuckDB: the final state of the edition counts, computed in one batch.
+EDITION_COUNTS_SQL = """
+SELECT edicion, trim(codigo_act) AS codigo_act, count(DISTINCT id) AS establishments FROM establishments GROUP BY ALL
+"""
+
+# Reference SQL for DuckDB: the final state of the hour settlement, computed in one batch.
+HOUR_SETTLEMENT_SQL = """
+SELECT vinculacion_id, fecha, count(*) AS entries, sum(horas) AS hours,
+       coalesce(sum(horas) FILTER (WHERE confirmada_contratante), 0) AS confirmed_hours
+FROM (SELECT DISTINCT * FROM hour_logs) GROUP BY ALL
+"""
