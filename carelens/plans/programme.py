@@ -216,3 +216,42 @@ v AS (SELECT programa, escenario, max(probabilidad) AS p, sum(flujo / pow(pow(1.
 SELECT v.programa, sum(v.p * v.npv) AS expected, sum(v.p * g.npv_gated) AS expected_gated, sum(v.p) AS prob_sum
 FROM v JOIN g USING (programa, escenario) GROUP BY v.programa
 """
+
+# Reference SQL for DuckDB: monthly IRR by bisection on [-0.99, 1] (recursive), and its annual equivalent.
+LEDGER_IRR_SQL = """
+WITH RECURSIVE l AS (
+  SELECT programa, escenario, list({'t': mes, 'f': CAST(flujo AS DOUBLE)}) AS fl FROM project_ledger GROUP BY ALL),
+e AS (SELECT *, list_sum(list_transform(fl, lambda x: x.f / pow(CAST(0.01 AS DOUBLE), x.t))) AS flo,
+             list_sum(list_transform(fl, lambda x: x.f / pow(CAST(2.0 AS DOUBLE), x.t))) AS fhi FROM l),
+b AS (
+  SELECT programa, escenario, fl, 0 AS it, CAST(-0.99 AS DOUBLE) AS lo, CAST(1.0 AS DOUBLE) AS hi, flo,
+         CAST(NULL AS DOUBLE) AS mid, false AS done
+  FROM e WHERE NOT (flo * fhi > 0)
+  UNION ALL
+  SELECT programa, escenario, fl, it + 1,
+    CASE WHEN abs(fm) < 1e-7 OR flo * fm < 0 THEN lo ELSE m END,
+    CASE WHEN abs(fm) < 1e-7 THEN hi WHEN flo * fm < 0 THEN m ELSE hi END,
+    CASE WHEN abs(fm) < 1e-7 OR flo * fm < 0 THEN flo ELSE fm END,
+    m, abs(fm) < 1e-7
+  FROM (SELECT *, (lo + hi) / 2 AS m,
+               list_sum(list_transform(fl, lambda x: x.f / pow(1 + (lo + hi) / 2, x.t))) AS fm
+        FROM b WHERE NOT done AND it < 200)
+),
+r AS (SELECT programa, escenario, max_by(mid, it) AS irr FROM b WHERE it > 0 GROUP BY ALL)
+SELECT k.programa, k.escenario, r.irr AS irr_monthly, pow(1 + r.irr, 12) - 1 AS irr_annual
+FROM (SELECT DISTINCT programa, escenario FROM project_ledger) k LEFT JOIN r USING (programa, escenario)
+"""
+
+# Reference SQL for DuckDB: the scenario appraisal table.
+APPRAISE_PROGRAMME_SQL = f"""
+WITH irr AS ({LEDGER_IRR_SQL}),
+c AS (SELECT programa, escenario, mes, sum(flujo) OVER (PARTITION BY programa, escenario ORDER BY mes
+             ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum FROM project_ledger),
+pb AS (SELECT programa, escenario, min(mes) FILTER (WHERE mes > 0 AND cum >= 0) AS payback_month FROM c GROUP BY ALL),
+v AS (SELECT programa, escenario, max(probabilidad) AS p, sum(flujo / pow(pow(1.12, 1.0 / 12), mes)) AS npv,
+             round((max(inversion) FILTER (WHERE mes = 0) + 3 * max(costos_fijos + costo_variable) FILTER (WHERE mes = 1)) * 1.10, 2) AS capital
+      FROM project_ledger GROUP BY ALL)
+SELECT v.programa, v.escenario, round(v.npv, 2) AS npv_12, CAST(pb.payback_month AS INTEGER) AS payback_month, irr.irr_annual,
+  v.capital, round(sum(v.p * v.npv) OVER (PARTITION BY v.programa), 2) AS expected_npv
+FROM v JOIN pb USING (programa, escenario) JOIN irr USING (programa, escenario)
+"""
