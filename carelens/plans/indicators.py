@@ -165,3 +165,29 @@ def build_layers(spark: SparkSession, source: str, target: str | None = None) ->
     build_district_summary(spark, source, target=f"{target}/indicators/district_summary")
     build_time_use_indicators(spark, source, target=f"{target}/indicators/time_use")
     return control_report(spark, source)
+
+
+def _stack_sql() -> str:
+    from carelens.plans.districts import DISTRICT_SUMMARY_SQL
+    from carelens.plans.time_use import TIME_USE_INDICATORS_SQL
+    from carelens.plans.zones import DESERT_ROLLUP_SQL
+
+    def block(sql: str, theme: str, area: str, base: str, cols: list[str]) -> str:
+        casts = ", ".join(f"CAST({c} AS DOUBLE) AS {c}" for c in cols)
+        return (f"SELECT '{theme}' AS theme, area, indicator, value, '{base}' AS base FROM "
+                f"(SELECT {area} AS area, {casts} FROM ({sql})) AS b "
+                f"UNPIVOT INCLUDE NULLS (value FOR indicator IN ({', '.join(cols)}))")
+
+    return " UNION ALL ".join([
+        block(DISTRICT_SUMMARY_SQL, "oferta", "cve_mun", "distritos",
+              ["zones", "high_need_zones", "desert_zones", "women_in_deserts", "pct_deserts", "burden", "nurseries",
+               "public_nursery_pct", "children_per_nursery"]),
+        block(DESERT_ROLLUP_SQL, "desiertos", "cve_mun", "agebs",
+              ["zones", "high_need_zones", "desert_zones", "women_in_deserts", "pct_of_high_need", "pct_of_zones"]),
+        block(TIME_USE_INDICATORS_SQL, "tiempo", "scope || '|' || sex || '|' || activity", "personas",
+              ["pct_participa", "mean_hours", "n"]),
+    ])
+
+
+# Reference SQL for DuckDB: the long indicator table.
+STACK_INDICATORS_SQL = _stack_sql()

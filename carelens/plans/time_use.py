@@ -370,3 +370,24 @@ SELECT dimension, grupo, round(sum(fac_per * y) FILTER (WHERE y > 0) / sum(fac_p
   round(100.0 * coalesce(sum(fac_per) FILTER (WHERE y > 0), 0) / sum(fac_per), 1) AS pct, count(*) AS n, count(*) >= 60 AS reliable
 FROM d WHERE grupo IS NOT NULL GROUP BY ALL
 """
+
+# Reference SQL for DuckDB: highest and lowest care-hours groups with enough sample per dimension.
+RELIABLE_EXTREMES_SQL = """
+WITH p AS (SELECT * FROM survey_persons WHERE sexo = '2' AND fac_per IS NOT NULL),
+d AS (
+  SELECT 'edad' AS dimension, CASE WHEN edad > 11 AND edad <= 17 THEN '12-17' WHEN edad > 17 AND edad <= 29 THEN '18-29'
+    WHEN edad > 29 AND edad <= 44 THEN '30-44' WHEN edad > 44 AND edad <= 59 THEN '45-59' WHEN edad > 59 AND edad <= 120 THEN '60+' END AS grupo,
+    fac_per, trab_no_rem_cuid_hog AS y FROM p
+  UNION ALL SELECT 'tloc', tloc, fac_per, trab_no_rem_cuid_hog FROM p
+  UNION ALL SELECT 'cond_aee', cond_aee, fac_per, trab_no_rem_cuid_hog FROM p
+  UNION ALL SELECT 'niv', niv, fac_per, trab_no_rem_cuid_hog FROM p),
+g AS (SELECT dimension, grupo, sum(fac_per * y) FILTER (WHERE y > 0) / sum(fac_per) FILTER (WHERE y > 0) AS m, count(*) AS n
+      FROM d WHERE grupo IS NOT NULL GROUP BY ALL),
+c AS (SELECT * FROM g WHERE n >= 100 AND m IS NOT NULL),
+b AS (SELECT dimension, arg_min(grupo, (-m, grupo)) AS high_group, max(m) AS high_mean,
+             arg_min(grupo, (m, grupo)) AS low_group, min(m) AS low_mean FROM c GROUP BY 1)
+SELECT b.dimension, high_group, high_mean, low_group, low_mean, high_mean / NULLIF(low_mean, 0) AS ratio,
+  coalesce((SELECT list_sort(list(g.grupo)) FROM g WHERE g.dimension = b.dimension AND NOT (g.n >= 100 AND g.m IS NOT NULL)
+            AND g.m >= b.high_mean), []) AS noted
+FROM b
+"""
