@@ -68,12 +68,17 @@ def slice_indicators(spark: SparkSession, source: str, theme: str = "oferta", ar
 def export_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Export the zone and district indicator tables as CSV and JSON with provenance, in key order;
     returns what was written (table, rows, path)."""
-    from carelens.plans.districts import build_district_summary
-    from carelens.plans.zones import build_zone_burden
+    from carelens.plans.districts import district_summary_frame, rounded_summary
+    from carelens.plans.zones import zone_burden_frame, zone_table
+    from carelens.session import shared_root
 
     target = target or state_path(spark, "exports", source)
-    tables = [("zona_carga", build_zone_burden(spark, source), ["cvegeo_ageb"], "AGEB", "Censo + directorio"),
-              ("resumen_distrito", build_district_summary(spark, source), ["cve_mun"], "Alcaldía", "Censo + directorio")]
+    # Both tables come from one zone table, checkpointed to the shared folder.
+    shared_root(spark)
+    z = zone_burden_frame(spark, source).checkpoint()
+    tables = [("zona_carga", zone_table(z), ["cvegeo_ageb"], "AGEB", "Censo + directorio"),
+              ("resumen_distrito", rounded_summary(district_summary_frame(spark, source, zones=z)), ["cve_mun"], "Alcaldía",
+               "Censo + directorio")]
     summary = None
     for name, df, key, level, src in tables:
         export_table(df, f"{target}/{name}", key, level, src)
@@ -152,17 +157,21 @@ def build_layers(spark: SparkSession, source: str, target: str | None = None) ->
     """
     from carelens.plans.census import curate_census_zones
     from carelens.plans.directory import curate_establishments
-    from carelens.plans.districts import build_district_summary
+    from carelens.plans.districts import district_summary_frame, rounded_summary
     from carelens.plans.quality import control_report
     from carelens.plans.time_use import build_time_use_indicators
-    from carelens.plans.zones import build_zone_burden
+    from carelens.plans.zones import zone_burden_frame, zone_table
 
     target = target or state_path(spark, "layers", source)
     land_raw_sources(spark, source, target=f"{target}/raw")
     curate_establishments(spark, source, target=f"{target}/curated")
     curate_census_zones(spark, source, target=f"{target}/curated/census")
-    build_zone_burden(spark, source, target=f"{target}/indicators/zone_burden")
-    build_district_summary(spark, source, target=f"{target}/indicators/district_summary")
+    # The district table is built from the written zone table, so the radius join runs once.
+    zone_burden_frame(spark, source).write.mode("overwrite").parquet(f"{target}/indicators/zone_frame")
+    z = spark.read.parquet(f"{target}/indicators/zone_frame")
+    zone_table(z).write.mode("overwrite").parquet(f"{target}/indicators/zone_burden")
+    rounded_summary(district_summary_frame(spark, source, zones=z)) \
+        .write.mode("overwrite").parquet(f"{target}/indicators/district_summary")
     build_time_use_indicators(spark, source, target=f"{target}/indicators/time_use")
     return control_report(spark, source)
 

@@ -52,17 +52,21 @@ def zone_burden_frame(spark: SparkSession, source: str, edition: str = DEFAULT_E
 def build_zone_burden(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION,
                       target: str | None = None) -> DataFrame:
     """Per census zone: burden, nurseries and support sites within 1 km, high-need and desert flags."""
-    z = zone_burden_frame(spark, source, edition)
-    out = z.select("cvegeo_ageb", "cve_mun", F.col("women_15_59").cast("int").alias("women_15_59"),
-                   to_decimal("burden", 6, 1).alias("burden"), "lat", "lon",
-                   F.col("nurseries_1km").cast("int").alias("nurseries_1km"),
-                   F.col("support_1km").cast("int").alias("support_1km"), "high_need", "desert")
+    out = zone_table(zone_burden_frame(spark, source, edition))
     if target:
         out.write.mode("overwrite").parquet(target)
         return spark.read.parquet(target)
     return out
 
 
+def zone_table(z: DataFrame) -> DataFrame:
+    """The published zone table: counts as integers, burden rounded half up to 1 place."""
+    return z.select("cvegeo_ageb", "cve_mun", F.col("women_15_59").cast("int").alias("women_15_59"),
+                    to_decimal("burden", 6, 1).alias("burden"), "lat", "lon",
+                    F.col("nurseries_1km").cast("int").alias("nurseries_1km"),
+                    F.col("support_1km").cast("int").alias("support_1km"), "high_need", "desert")
+
+
 def flag_care_deserts(spark: SparkSession, source: str, q: float = 0.75, edition: str = DEFAULT_EDITION) -> DataFrame:
     """High-need and desert flags per zone, with the quantile threshold used."""
     z = zone_burden_frame(spark, source, edition, q=q)
