@@ -39,3 +39,41 @@ def upsert(spark: SparkSession, target: str, batch: DataFrame, reduce: Callable[
     path = f"{target}/{PREFIX}{nxt:06d}"
     merged.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def upsert_partitions(spark: SparkSession, target: str, batch: DataFrame, keys: list[str], part_col: str) -> None:
+    """Replace ``keys`` rows of ``batch`` in the partitions of ``target`` that the batch touches.
+
+    Each partition folder (``<target>/<part_col>=<value>``) keeps committed versions; only touched
+    partitions get a new version, so the cost of a merge follows the batch, not the whole table.
+    Applying the same batch twice gives the same rows.
+    """
+    from pyspark import StorageLevel
+    from pyspark.sql import functions as F
+
+    rows = batch.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        # The touched partitions are a handful of values (months of the batch), not data.
+        touched = [r[0] for r in rows.select(part_col).distinct().collect()]
+        for value in touched:
+            pdir = f"{target}/{part_col}={value}"
+            new = rows.filter(F.col(part_col) == value).drop(part_col)
+            old = current(spark, pdir)
+            merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
+            v = versions(spark, pdir)
+            merged.write.mode("overwrite").parquet(f"{pdir}/{PREFIX}{(v[-1] + 1) if v else 1:06d}")
+    finally:
+        rows.unpersist()
+
+
+def read_partitions(spark: SparkSession, target: str, part_col: str, schema) -> DataFrame:
+    """The latest committed version of every partition of ``target``, read as one scan."""
+    paths = []
+    for d in list_dirs(spark, target):
+        if d.startswith(f"{part_col}="):
+            v = versions(spark, f"{target}/{d}")
+            if v:
+                paths.append(f"{target}/{d}/{PREFIX}{v[-1]:06d}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)

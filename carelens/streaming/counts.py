@@ -1,11 +1,12 @@
 """Structured Streaming jobs: distinct establishments per edition and code, and hour settlement per link
 and day, as captures arrive.
 
-Both read the source folder's Parquet files as a file stream, deduplicate exact repeats in the state
-store, and keep a complete-mode aggregate. Each micro-batch replaces the result table through
-``foreachBatch``; the checkpoint records which files were read and the aggregate state, so a stopped
-query resumes where it left off and counts nothing twice. Late rows are always counted: there is no
-watermark that would drop them.
+Both read the source folder's Parquet files as a file stream and deduplicate exact repeats in the
+state store. The edition counts (few groups) keep a complete-mode aggregate that replaces a small
+result table each micro-batch; the hour settlement (a group per link and day, growing with the log)
+runs in update mode and upserts the changed totals into month partitions. The checkpoint records
+which files were read and the aggregate state, so a stopped query resumes where it left off and counts
+nothing twice. Late rows are always counted: there is no watermark that would drop them.
 """
 
 from __future__ import annotations
@@ -74,12 +75,30 @@ def hour_settlement_stream(stream: DataFrame) -> DataFrame:
         F.sum(F.when(F.col("confirmada_contratante"), F.col("horas")).otherwise(0)).alias("confirmed_hours"))
 
 
+SETTLEMENT_SCHEMA = "vinculacion_id bigint, fecha date, entries bigint, hours bigint, confirmed_hours bigint"
+
+
 def stream_hour_settlement(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int = 1) -> DataFrame:
-    """Running totals of logged hours per link and day, maintained by a streaming query."""
+    """Running totals of logged hours per link and day, maintained by a streaming query.
+
+    The aggregate runs in update mode: each micro-batch emits only the (link, day) totals it changed, and
+    they replace the stored ones in the month partitions they fall in. A trigger therefore rewrites the
+    touched months only, however long the log grows; the checkpoint makes a replayed batch a no-op.
+    """
+    from carelens.sources.merge import read_partitions, upsert_partitions
+
     root = folder or state_path(spark, "stream_hour_settlement", source)
     _use_rocksdb(spark)
-    agg = hour_settlement_stream(_stream(spark, source, "hour_logs", files_per_batch))
-    out = run_to_table(agg, f"{root}/result", f"{root}/checkpoint", spark)
+    agg = hour_settlement_stream(_stream(spark, source, "hour_logs", files_per_batch)) \
+        .withColumn("month", F.date_format("fecha", "yyyy-MM"))
+
+    def write(batch: DataFrame, _batch_id: int) -> None:
+        upsert_partitions(spark, f"{root}/result", batch, ["vinculacion_id", "fecha"], "month")
+
+    q = (agg.writeStream.outputMode("update").foreachBatch(write)
+         .option("checkpointLocation", f"{root}/checkpoint").trigger(availableNow=True).start())
+    q.awaitTermination()
+    out = read_partitions(spark, f"{root}/result", "month", SETTLEMENT_SCHEMA)
     return out.select("vinculacion_id", "fecha", F.col("entries").cast("bigint"), F.col("hours").cast("bigint"),
                       F.col("confirmed_hours").cast("bigint"))
 
