@@ -35,19 +35,23 @@ def build_session(master: str = "local[*]", app: str = "carelens", shuffle_parti
 def shared_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints, incremental state and written layers.
 
-    It is the cluster's ``spark.checkpoint.dir``. Only when the session has none (a local run
-    or a test) a fresh folder is made and registered as the checkpoint directory.
+    It is the cluster's ``spark.checkpoint.dir`` itself, so state written by one session is found by the
+    next (Spark adds a per-context subfolder only for ``checkpoint()`` files). Only when the session has
+    none (a local run or a test) a fresh folder is made and registered as the checkpoint directory.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        return current.rstrip("/")
-    folder = tempfile.mkdtemp(prefix="carelens-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir().rstrip("/")
+    base = spark.conf.get("spark.checkpoint.dir", None)
+    if not sc.getCheckpointDir():
+        if not base:
+            base = tempfile.mkdtemp(prefix="carelens-")
+        sc.setCheckpointDir(base)
+    if not base:
+        base = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    return base.rstrip("/")
 
 
 def state_path(spark: SparkSession, job: str, source: str) -> str:
     """A per-job, per-input folder under the shared root, so different inputs never share state."""
-    tag = hashlib.sha1(os.path.abspath(source).encode("utf-8")).hexdigest()[:12]
+    name = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(name.rstrip("/").encode("utf-8")).hexdigest()[:12]
     return f"{shared_root(spark)}/{job}/{tag}"
