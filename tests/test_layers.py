@@ -57,3 +57,14 @@ def test_canonical_sort(spark):
     assert got == ["a", "b", "c", "d"]
     got = [r.k for r in canonical_sort(df, value="v", key="k").collect()]
     assert got == ["c", "d", "b", "a"]
+
+
+def test_command_line_lists_and_runs(spark, data_root, tmp_path, capsys):
+    from carelens.__main__ import jobs, main
+
+    assert "build_zone_burden" in jobs() and "stream_hour_settlement" in jobs()
+    assert main(["--list"]) == 0
+    assert main(["no_such_job", "x"]) == 2
+    out = str(tmp_path / "rollup")
+    assert main(["desert_rollup", f"{data_root}/sf0.001", out]) == 0
+    assert spark.read.parquet(out).count() >= 1
