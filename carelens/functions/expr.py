@@ -40,11 +40,6 @@ def to_decimal(c: str | Column, precision: int, scale: int) -> Column:
     return col_(c).try_cast(DecimalType(precision, scale))
 
 
-def round_half_up(c: str | Column, places: int) -> Column:
-    """Half-up rounding of a double (Spark's ``round``)."""
-    return F.round(col_(c), places)
-
-
 def ratio(num: str | Column, den: str | Column, scale: float = 1.0) -> Column:
     """``scale * num / den``; NULL on a NULL input or a zero base."""
     return F.try_divide(col_(num) * F.lit(scale), col_(den))
@@ -136,9 +131,3 @@ def code_type(code: str | Column) -> Column:
 def sector_of(code: str | Column) -> Column:
     """'Público' for care codes ending in 2, else 'Privado'."""
     return F.when(F.substring(col_(code), 6, 1) == "2", F.lit("Público")).otherwise(F.lit("Privado"))
-
-
-def nan_to_null(c: str | Column) -> Column:
-    """NaN compares above every number in Spark; treat it as missing."""
-    x = col_(c)
-    return F.when(F.isnan(x), F.lit(None)).otherwise(x)

@@ -4,10 +4,11 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one buffer
 holding a large share of the data. Here:
 
 1. a Greenwald-Khanna sketch (``percentile_approx``, rank error 1/accuracy) per group gives, for each
-   wanted rank, a bracket of values certain to contain it (the sketch's ranks plus and minus two errors;
-   groups of at most 4 * accuracy rows use an open bracket);
-2. values are pre-aggregated to (value, count) pairs and only the pairs inside a bracket are gathered,
-   with the count of values below it. A bracket holds about 4/accuracy of the group's rows at most;
+   wanted rank, a bracket of values (the sketch's ranks plus and minus two errors);
+2. values are pre-aggregated to (value, count) pairs and only the pairs inside a bracket and the nearest
+   one on either side are gathered, with the count of values below. Rounding to whole ranks moves an edge
+   by one at most, so the wanted values are always among them, in groups of any size. A bracket holds
+   about 4/accuracy of the group's rows;
 3. the order statistics at floor and ceiling of (n - 1) q are read off the gathered pairs and
    interpolated, which is exactly what ``percentile`` returns.
 """
@@ -37,17 +38,17 @@ def exact_quantiles(df: DataFrame, x: str, by: list[str], qs: list[float], accur
     pairs = v.groupBy(*by, "_x").agg(F.count(F.lit(1)).alias("_c"))
     j = pairs.join(sketch, by)
     aggs = [F.first("n").alias("n")]
-    # The sketch's rank slack is about n / accuracy; the interpolation needs the ranks either side of
-    # (n - 1) q. Groups of up to 4 * accuracy rows (at most that many value pairs) take an open bracket;
-    # larger ones have at least 4 ranks of slack. At the ends of the distribution the bracket is open too.
-    small = F.col("n") <= 4 * accuracy
-    for i, q in enumerate(qs):
-        lo = F.lit(float("-inf")) if q - eps <= 0 else F.when(small, F.lit(float("-inf"))).otherwise(F.col("_edges")[2 * i])
-        hi = F.lit(float("inf")) if q + eps >= 1 else F.when(small, F.lit(float("inf"))).otherwise(F.col("_edges")[2 * i + 1])
-        aggs.append(F.sum(F.when(F.col("_x") < lo, F.col("_c")).otherwise(0)).alias(f"_below{i}"))
-        aggs.append(F.array_sort(F.collect_list(F.when((F.col("_x") >= lo) & (F.col("_x") <= hi),
-                                                       F.struct(F.col("_x").alias("x"), F.col("_c").alias("c"))))).alias(f"_in{i}"))
+    pair = F.struct(F.col("_x").alias("x"), F.col("_c").alias("c"))
+    for i in range(len(qs)):
+        lo, hi = F.col("_edges")[2 * i], F.col("_edges")[2 * i + 1]
+        aggs.append(F.sum(F.when(F.col("_x") < lo, F.col("_c")).otherwise(0)).alias(f"_under{i}"))
+        aggs.append(F.max(F.when(F.col("_x") < lo, pair)).alias(f"_before{i}"))
+        aggs.append(F.min(F.when(F.col("_x") > hi, pair)).alias(f"_after{i}"))
+        aggs.append(F.array_sort(F.collect_list(F.when(F.col("_x").between(lo, hi), pair))).alias(f"_mid{i}"))
     g = j.groupBy(*by).agg(*aggs)
+    for i in range(len(qs)):
+        g = g.withColumn(f"_in{i}", F.array_compact(F.concat(F.array(f"_before{i}"), f"_mid{i}", F.array(f"_after{i}"))))
+        g = g.withColumn(f"_below{i}", F.col(f"_under{i}") - F.coalesce(F.col(f"_before{i}.c"), F.lit(0)))
     out = []
     for i, q in enumerate(qs):
         pos = f"(n - 1) * {float(q)!r}"

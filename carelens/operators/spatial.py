@@ -55,6 +55,8 @@ def radius_count(origins: DataFrame, sites: DataFrame, key: str, classes: dict[s
         F.col(lat).alias("_slat"), F.col(lon).alias("_slon"),
         *[F.when(expr, 1).otherwise(0).alias(f"_c_{name}") for name, expr in classes.items()])
     names = list(classes)
+    # Sites of no class would only add zeros.
+    s = s.filter(F.greatest(*[F.col(f"_c_{n}") for n in names], F.lit(0)) > 0)
 
     # Sites at the same position collapse to one weighted row before the shuffle.
     sband = F.floor(F.radians(F.col("_slat")) / F.lit(dlat)).cast("long")
@@ -78,14 +80,3 @@ def radius_count(origins: DataFrame, sites: DataFrame, key: str, classes: dict[s
     out = hits.unionByName(zeros).groupBy("_key").agg(*[F.sum(f"_c_{n}").alias(n) for n in names])
     return out.withColumnRenamed("_key", key)
 
-
-def robust_extent(df: DataFrame, by: list[str], lat: str = "lat", lon: str = "lon", lo: float = 0.02,
-                  hi: float = 0.98) -> DataFrame:
-    """Per group: the ``lo``-``hi`` percentile box of positions (linear interpolation) and its centre."""
-    g = df.filter(F.col(lat).isNotNull() & F.col(lon).isNotNull()).groupBy(*by).agg(
-        F.percentile(lat, F.array(F.lit(lo), F.lit(hi))).alias("_la"),
-        F.percentile(lon, F.array(F.lit(lo), F.lit(hi))).alias("_lo"), F.count(F.lit(1)).alias("n"))
-    return g.select(*by, F.col("_la")[0].alias("lat_lo"), F.col("_la")[1].alias("lat_hi"),
-                    F.col("_lo")[0].alias("lon_lo"), F.col("_lo")[1].alias("lon_hi"),
-                    ((F.col("_la")[0] + F.col("_la")[1]) / 2).alias("lat_c"),
-                    ((F.col("_lo")[0] + F.col("_lo")[1]) / 2).alias("lon_c"), "n")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from carelens.functions.codes import CARE_CODES, SUPPORT_CODES
 from carelens.functions.expr import (edition_start_date, epoch_seconds, month_start, pad_district, sector_of,
                                      to_decimal, zone_key)
-from carelens.sources.tables import read_table
+from carelens.sources.tables import read_table, write_layer
 
 RAW_COLUMNS = ("id", "edicion", "nom_estab", "raz_social", "codigo_act", "nombre_act", "per_ocu", "cve_ent",
                "cve_mun", "municipio", "cve_loc", "ageb", "latitud", "longitud", "fecha_alta", "capturado_en")
@@ -86,7 +86,7 @@ def curate_establishments(spark: SparkSession, source: str, target: str | None =
     cur = curate(read_directory(spark, source))
     if target:
         cur = cur.persist()
-        cur.select(*CURATED_COLUMNS).write.mode("overwrite").parquet(f"{target}/establishments")
+        write_layer(spark, cur.select(*CURATED_COLUMNS), f"{target}/establishments", "refill")
         quarantine(cur).write.mode("overwrite").parquet(f"{target}/quarantine")
         cur.unpersist()
         return spark.read.parquet(f"{target}/establishments")
@@ -100,6 +100,14 @@ def edition_sites(spark: SparkSession, source: str, edition: str | None) -> Data
     return curate(read_directory(spark, source, edition, cols))
 
 
+def located_sites(spark: SparkSession, source: str, edition: str | None = None) -> DataFrame:
+    """Curated rows among those with a valid position: an id whose latest capture lacks one keeps its last known."""
+    cols = ("id", "edicion", "nom_estab", "codigo_act", "per_ocu", "cve_ent", "cve_mun", "cve_loc", "ageb",
+            "latitud", "longitud", "fecha_alta", "capturado_en")
+    rows = read_directory(spark, source, edition, cols)
+    return curate(rows.filter(valid_position(F.col("latitud"), F.col("longitud"))))
+
+
 def centroids(curated: DataFrame) -> DataFrame:
     """Per (edition, zone): median latitude and longitude of located rows, and how many were used.
 
@@ -125,7 +133,7 @@ def _axes(df: DataFrame, keys: list[str]) -> DataFrame:
 
 def zone_centroids(spark: SparkSession, source: str, edition: str | None = None) -> DataFrame:
     """Per zone and edition, the per-axis median position of all geocoded establishments in the zone."""
-    return centroids(edition_sites(spark, source, edition))
+    return centroids(located_sites(spark, source, edition))
 
 
 def orphan_zone_keys(spark: SparkSession, source: str) -> DataFrame:
@@ -145,7 +153,7 @@ def district_map_extent(spark: SparkSession, source: str) -> DataFrame:
     """Per edition and district: 2nd-98th percentile box of positions and its centre."""
     from carelens.operators.quantiles import exact_quantiles
 
-    d = edition_sites(spark, source, None).filter(F.col("lat").isNotNull()).select("edicion", "cve_mun", "lat", "lon")
+    d = located_sites(spark, source).select("edicion", "cve_mun", "lat", "lon")
     keys = ["edicion", "cve_mun"]
     # Exact quantiles with bounded memory: the largest district holds about a third of the directory.
     q = exact_quantiles(_axes(d, keys), "v", keys + ["axis"], [0.02, 0.98])
@@ -196,7 +204,7 @@ def establishment_lifecycle(spark: SparkSession, source: str) -> DataFrame:
                       F.coalesce("gone", F.lit(0)).cast("bigint").alias("gone"))
 
 
-def approx_distinct_by_district(spark: SparkSession, source: str, rsd: float = 0.02) -> DataFrame:
+def approx_distinct_by_district(spark: SparkSession, source: str, rsd: float = 0.01) -> DataFrame:
     """Per edition and district, a HyperLogLog++ estimate of distinct establishments (relative error ``rsd``)."""
     d = read_directory(spark, source, columns=("id", "edicion", "cve_mun"))
     return d.groupBy("edicion", pad_district("cve_mun").alias("cve_mun")).agg(
@@ -275,6 +283,9 @@ def merge_late_captures(spark: SparkSession, source: str, batches: int = 4, targ
             cond = cond & (us >= lo)
         if hi is not None:
             cond = cond & (us < hi)
+        if lo is None:
+            # Rows without a capture time are the oldest: any dated version replaces them.
+            cond = cond | us.isNull()
         out = upsert(spark, target, d.filter(cond), latest_per_id)
     return out.select("id", "edicion", "capturado_en", "codigo_act", "latitud", "longitud")
 
@@ -288,10 +299,13 @@ _LATEST_SQL = """
            fecha_alta DESC NULLS LAST) AS rn
     FROM establishments) WHERE rn = 1
 """
+# The same among rows with a valid position.
+_LATEST_LOCATED_SQL = _LATEST_SQL.replace(
+    "FROM establishments)", "FROM establishments WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0))")
 
 # Reference SQL for DuckDB: per-axis median position of located establishments per zone and edition.
 ZONE_CENTROIDS_SQL = f"""
-WITH e AS ({_LATEST_SQL})
+WITH e AS ({_LATEST_LOCATED_SQL})
 SELECT edicion, trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS zone,
        median(latitud) AS lat, median(longitud) AS lon, count(*) AS n
 FROM e
@@ -302,7 +316,7 @@ GROUP BY ALL
 
 # Reference SQL for DuckDB: robust bounding box of positions per edition and district.
 DISTRICT_MAP_EXTENT_SQL = f"""
-WITH e AS ({_LATEST_SQL})
+WITH e AS ({_LATEST_LOCATED_SQL})
 SELECT edicion, lpad(trim(cve_mun), 3, '0') AS cve_mun,
   quantile_cont(latitud, 0.02) AS lat_lo, quantile_cont(latitud, 0.98) AS lat_hi,
   quantile_cont(longitud, 0.02) AS lon_lo, quantile_cont(longitud, 0.98) AS lon_hi,

@@ -132,12 +132,12 @@ def top_frame(summary: DataFrame, k: int = 3) -> DataFrame:
 def census_coverage(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Share of each published state and district population that its zone rows account for, and the
     share of those zones and people with a located centroid in the edition."""
-    from carelens.plans.directory import centroids
+    from carelens.plans.directory import centroids, located_sites
 
     census = read_table(spark, source, "census_zones")
     parents = typed_census(census, "entidad").unionByName(typed_census(census, "municipio")).select(
         F.col("nivel").alias("level"), "clave", F.col("pobtot").alias("parent_total"))
-    located = centroids(edition_sites(spark, source, edition)).select(F.col("zone").alias("clave"),
+    located = centroids(located_sites(spark, source, edition)).select(F.col("zone").alias("clave"),
                                                                       F.lit(True).alias("_loc"))
     zones = typed_census(census, "ageb").select("clave", "pobtot").join(located, "clave", "left") \
         .withColumn("_loc", F.coalesce("_loc", F.lit(False)))

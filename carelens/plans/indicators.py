@@ -89,64 +89,47 @@ def export_indicators(spark: SparkSession, source: str, target: str | None = Non
     return summary
 
 
-def parse_kpis(df: DataFrame) -> DataFrame:
-    """Key/value rows to (clave, etiqueta, valor_num, valor_texto, unidad).
+def split_key(figures: DataFrame) -> DataFrame:
+    """Key figures with the parts of their key, written ``topic/label [unit]``, as columns of their own.
 
-    A value that reads as a number goes to ``valor_num`` (1 place), otherwise to ``valor_texto``; the label
-    is the part after '·'; the unit is the first rule the key matches, in this order.
+    A value that reads as a number goes to ``number``, any other to ``text``. A key without a unit has none.
     """
-    num = F.col("valor").try_cast("double")
-    key = F.col("clave")
-    unit = (F.when(num.isNull(), F.lit("texto"))
-            .when(key.contains("%"), F.lit("%"))
-            .when(key.contains("h/semana") | key.contains("jornada"), F.lit("horas por semana"))
-            .when(key.contains("mujeres 15"), F.lit("mujeres"))
-            .when(key.contains("AGEB"), F.lit("AGEB"))
-            .when(key.contains("carga directa"), F.lit("personas por cada 100 mujeres"))
-            .otherwise(F.lit("valor")))
-    return df.select("clave", F.trim(F.get(F.split(key, "·"), 1)).alias("etiqueta"),
-                     num.try_cast("decimal(12,1)").alias("valor_num"), F.when(num.isNull(), F.col("valor")).alias("valor_texto"),
-                     unit.alias("unidad"), "nivel_geografico", "fuente")
+    part = lambda i: F.nullif(F.regexp_extract("key", r"^([^/]*)/(.*?)(?: \[(.*)\])?$", i), F.lit(""))
+    number = F.col("value").try_cast("double")
+    return figures.select("key", part(1).alias("topic"), part(2).alias("label"), part(3).alias("unit"),
+                          number.alias("number"), F.when(number.isNull(), F.col("value")).alias("text"))
 
 
 def build_city_kpis(spark: SparkSession, source: str) -> DataFrame:
-    """Key figures of the city: time use, burden, the highest-burden district, deserts and women in them."""
-    from carelens.plans.census import area_ratios
-    from carelens.plans.time_use import build_time_use_indicators, double_workday
-    from carelens.plans.zones import zone_burden_frame
-
-    def kv(df: DataFrame, key: str, value, level: str, src: str) -> DataFrame:
-        return df.select(F.lit(key).alias("clave"), value.cast("string").alias("valor"),
-                         F.lit(level).alias("nivel_geografico"), F.lit(src).alias("fuente"))
-
-    tu = build_time_use_indicators(spark, source).filter(
-        (F.col("scope") == "ciudad") & (F.col("activity") == "trab_no_rem_cuid_hog"))
-    women = tu.filter(F.col("sex") == "mujeres")
-    men = tu.filter(F.col("sex") == "hombres")
-    dw = double_workday(spark, source)
-    census = read_table(spark, source, "census_zones")
-    state = area_ratios(census, "entidad", None)
-    dist = area_ratios(census, "municipio", None).filter(F.col("burden").isNotNull())
-    top = dist.agg(F.max_by("nom_mun", F.struct("burden", "clave")).alias("v"))
-    z = zone_burden_frame(spark, source)
-    deserts = z.agg(F.count_if("desert").alias("n"),
-                    F.coalesce(F.sum(F.when(F.col("desert"), F.col("women_15_59"))), F.lit(0)).alias("w"))
-    survey, cen, cross = "Encuesta de uso del tiempo", "Censo", "Censo + directorio"
-    parts = [
-        kv(women, "Encuesta · % mujeres de la ciudad que cuidan", F.col("pct_participa"), "Ciudad", survey),
-        kv(women, "Encuesta · h/semana mujeres que cuidan", F.col("mean_hours"), "Ciudad", survey),
-        kv(men, "Encuesta · ref. h/semana hombres que cuidan", F.col("mean_hours"), "Ciudad", survey),
-        kv(dw.filter(F.col("grupo") == "mujeres"), "Encuesta · jornada total mujeres (h)", F.col("total"), "Ciudad", survey),
-        kv(dw.filter(F.col("grupo") == "hombres"), "Encuesta · jornada total hombres (h, ref.)", F.col("total"), "Ciudad", survey),
-        kv(state, "Censo · carga directa x100 mujeres, ciudad", F.round("burden", 1), "Ciudad", cen),
-        kv(top, "Censo · alcaldía con mayor carga", F.col("v"), "Ciudad", cen),
-        kv(deserts, "Cruce · AGEB alta carga sin respaldo", F.col("n"), "Ciudad", cross),
-        kv(deserts, "Cruce · mujeres 15–59 en esas AGEB", F.col("w"), "Ciudad", cross),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return parse_kpis(out)
+    """Key figures of the city: who cares and how long, where the burden falls, and where support is missing."""
+    from carelens.plans.time_use import double_workday
+    from carelens.plans.zones import desert_rollup, zone_burden_frame
+
+    def figures(rows: DataFrame, values: dict) -> DataFrame:
+        return rows.select(F.inline(F.array(*[F.struct(F.lit(k).alias("key"), v.cast("string").alias("value"))
+                                              for k, v in values.items()])))
+
+    week = double_workday(spark, source).groupBy().pivot("grupo", ["mujeres", "hombres"]).agg(F.first("total"))
+    zones = zone_burden_frame(spark, source)
+    burden = zones.agg(F.count("*").alias("zones"), F.sum(F.col("burden") * F.col("women_15_59")).alias("people"),
+                       F.sum("women_15_59").alias("women"), F.max_by("cvegeo_ageb", F.struct("burden", "cvegeo_ageb")).alias("worst"))
+    rollup = desert_rollup(spark, source)
+    city = rollup.filter(F.col("cve_mun") == "total")
+    hardest = rollup.filter(F.col("cve_mun") != "total").agg(
+        F.max_by("cve_mun", F.struct("women_in_deserts", "cve_mun")).alias("district"))
+    return split_key(
+        figures(week, {"time/Weekly working time of women, paid and unpaid [hours]": F.col("mujeres"),
+                       "time/Weekly working time of men, paid and unpaid [hours]": F.col("hombres"),
+                       "time/Longer week of women than of men [hours]": F.col("mujeres") - F.col("hombres")})
+        .unionByName(figures(burden, {
+            "need/Census zones with a care burden [zones]": F.col("zones"),
+            "need/People to care for per hundred women aged 15 to 59 [people]": F.round(F.col("people") / F.col("women"), 1),
+            "need/Zone with the highest burden": F.concat(F.lit("AGEB "), F.col("worst"))}))
+        .unionByName(figures(city, {
+            "support/High-need zones without support in reach [zones]": F.col("desert_zones"),
+            "support/Women living in them [women]": F.col("women_in_deserts"),
+            "support/Share of high-need zones [%]": F.col("pct_of_high_need")}))
+        .unionByName(figures(hardest, {"support/District with most women without support": F.concat(F.lit("district "), F.col("district"))})))
 
 
 def build_layers(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:

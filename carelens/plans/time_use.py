@@ -171,7 +171,7 @@ def household_composition(spark: SparkSession, source: str) -> DataFrame:
 def schooling_years(niv, gra) -> "F.Column":
     base = literal_map(SCHOOLING_BASE_YEARS)[niv]
     grade = F.coalesce(gra.try_cast("int"), F.lit(0))
-    return F.when(niv.isin("00", "01"), F.lit(0)).otherwise(F.least(base + grade, F.lit(SCHOOLING_CAP))).cast("int")
+    return F.when(niv.isin("00", "01"), F.lit(0)).otherwise(F.when(base.isNotNull(), F.least(base + grade, F.lit(SCHOOLING_CAP)))).cast("int")
 
 
 def schooling_frame(df: DataFrame) -> DataFrame:
@@ -193,16 +193,49 @@ def schooling_features(spark: SparkSession, source: str) -> DataFrame:
 def households_in_need(spark: SparkSession, source: str) -> DataFrame:
     """Per state: weighted people in need, mean such people per household that has any, and households."""
     p = distinct_persons(persons(spark, source))
-    need = (F.col("edad") <= 5) | (F.col("p3_6_6") == "1")
-    pn = p.filter(F.coalesce(need, F.lit(False)))
-    hh = pn.groupBy("cve_ent", "llavehog").agg(F.count(F.lit(1)).alias("k"), F.max("fac_hog").alias("w"),
-                                               F.sum("fac_hog").alias("people"))
-    g = hh.groupBy("cve_ent").agg(F.sum("people").alias("people_in_need"),
+    need = F.coalesce((F.col("edad") <= 5) | (F.col("p3_6_6") == "1"), F.lit(False))
+    # All households are grouped, so a state where nobody is in need keeps its row.
+    hh = p.groupBy("cve_ent", "llavehog").agg(F.count_if(need).alias("k"), F.max(F.when(need, F.col("fac_hog"))).alias("w"),
+                                              F.sum(F.when(need, F.col("fac_hog"))).alias("people"))
+    g = hh.groupBy("cve_ent").agg(F.coalesce(F.sum("people"), F.lit(0.0)).alias("people_in_need"),
                                   F.try_divide(F.sum(F.col("w") * F.col("k")), F.sum("w")).alias("mean_per_household"))
     return g.select("cve_ent", "people_in_need", "mean_per_household",
                     F.try_divide(F.col("people_in_need"), F.col("mean_per_household")).alias("households"))
 
 
+CARE_SEARCH = {"1": "Sí buscó", "2": "No buscó"}
+CARE_PREFERENCE = {"1": "En su casa", "2": "En un centro público", "3": "En un centro privado",
+                   "4": "En casa de un familiar o conocido", "5": "No contrataría"}
+
+
+def carer_preferences(spark: SparkSession, source: str) -> DataFrame:
+    """What women carers want: whether they looked for a service, which care they prefer, and paid care work.
+
+    Every listed answer has a row, also when nobody gave it; unlisted codes are answers of their own. The
+    first two topics are shares of the women who answered, the last one of all women.
+    """
+    women = read_table(spark, source, "carer_survey").filter(F.col("sexo") == "2")
+    asked = {"Búsqueda de servicios": ("p6_42", CARE_SEARCH), "Preferencia de cuidado": ("p6_46", CARE_PREFERENCE)}
+    willing = {"Trabajaría como cuidadora pagada": "p6_47", "Se capacitaría": "p6_48"}
+    answers = [F.struct(F.lit(t).alias("tema"), F.coalesce(literal_map(names)[F.col(c)], F.col(c)).alias("categoria"),
+                        F.col(c).isNotNull().alias("in_base"), F.col(c).isNotNull().alias("chosen"))
+               for t, (c, names) in asked.items()]
+    answers += [F.struct(F.lit("Disposición a cuidar").alias("tema"), F.lit(name).alias("categoria"), F.lit(True).alias("in_base"),
+                         F.coalesce(F.col(c) == "1", F.lit(False)).alias("chosen")) for name, c in willing.items()]
+    # One row without weight per listed answer keeps answers that nobody gave.
+    listed = [(t, n) for t, (_, names) in asked.items() for n in names.values()] + [("Disposición a cuidar", n) for n in willing]
+    empty = spark.createDataFrame(listed, "tema string, categoria string").select(
+        "tema", "categoria", F.lit(False).alias("chosen"), F.lit(None).cast("double").alias("fac_cui"))
+    given = women.select("fac_cui", F.inline(F.array(*answers))).filter("in_base")
+    counts = given.select("tema", "categoria", "chosen", "fac_cui").unionByName(empty).groupBy("tema", "categoria").agg(
+        F.coalesce(F.sum(F.when(F.col("chosen"), F.col("fac_cui"))), F.lit(0.0)).alias("women"),
+        F.count_if("chosen").alias("n"), F.sum("fac_cui").alias("asked"))
+    # In the last topic every woman is asked about every answer; in the others the answers add up.
+    topic = Window.partitionBy("tema")
+    base = F.when(F.col("tema") == "Disposición a cuidar", F.max("asked").over(topic)).otherwise(F.sum("women").over(topic))
+    return counts.select("tema", "categoria", "women", to_decimal(F.try_divide(F.col("women") * 100.0, base), 5, 1).alias("pct"), "n")
+
+
 def carer_condition_distribution(spark: SparkSession, source: str) -> DataFrame:
     """Weighted distribution of carers' relationship to the person cared for, by sex, absent cells 0."""
     c = read_table(spark, source, "carer_survey").filter(F.col("fac_cui").isNotNull())
@@ -284,7 +317,7 @@ b AS (SELECT *, CASE WHEN niv IN ('00','01','02') THEN 0 WHEN niv = '03' THEN 6
                      WHEN niv IN ('07','08') THEN 12 WHEN niv IN ('09','10') THEN 16 WHEN niv = '11' THEN 18 END AS base
       FROM p)
 SELECT llavehog, n_ren,
-  CASE WHEN niv IN ('00','01') THEN 0 ELSE least(base + coalesce(TRY_CAST(gra AS INTEGER), 0), 22) END AS years,
+  CASE WHEN niv IN ('00','01') THEN 0 WHEN base IS NOT NULL THEN least(base + coalesce(TRY_CAST(gra AS INTEGER), 0), 22) END AS years,
   CASE WHEN cond_aee = '1' THEN 1 ELSE 0 END AS employed, CASE WHEN tloc = '1' THEN 1 ELSE 0 END AS urban,
   CASE WHEN edad IS NULL THEN NULL WHEN edad BETWEEN 15 AND 24 THEN 1 ELSE 0 END AS age_15_24,
   CASE WHEN edad IS NULL THEN NULL WHEN edad BETWEEN 50 AND 59 THEN 1 ELSE 0 END AS age_50_59
@@ -317,8 +350,9 @@ SELECT sexo, category, total, round(100.0 * total / sum(total) OVER (PARTITION B
 HOUSEHOLDS_IN_NEED_SQL = """
 WITH p AS (SELECT DISTINCT ON (llavehog, n_ren) * FROM survey_persons),
 n AS (SELECT * FROM p WHERE edad <= 5 OR p3_6_6 = '1'),
-h AS (SELECT cve_ent, llavehog, count(*) AS k, max(fac_hog) AS w, sum(fac_hog) AS people FROM n GROUP BY ALL)
-SELECT cve_ent, sum(people) AS people_in_need, sum(w * k) / sum(w) AS mean_per_household,
+h AS (SELECT s.cve_ent, llavehog, count(llavehog) AS k, max(fac_hog) AS w, sum(fac_hog) AS people
+      FROM (SELECT DISTINCT cve_ent FROM p) s LEFT JOIN n USING (cve_ent) GROUP BY ALL)
+SELECT cve_ent, coalesce(sum(people), 0) AS people_in_need, sum(w * k) / sum(w) AS mean_per_household,
        sum(people) / (sum(w * k) / sum(w)) AS households
 FROM h GROUP BY cve_ent
 """

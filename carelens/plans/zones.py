@@ -16,7 +16,7 @@ from carelens.functions.expr import to_decimal
 from carelens.operators.scalars import with_global
 from carelens.operators.spatial import radius_count
 from carelens.plans.census import area_ratios
-from carelens.plans.directory import centroids, edition_sites
+from carelens.plans.directory import centroids, edition_sites, located_sites
 from carelens.sources.tables import read_table
 
 DEFAULT_EDITION = "2026_05"
@@ -76,7 +76,7 @@ def flag_care_deserts(spark: SparkSession, source: str, q: float = 0.75, edition
 def support_within_radius(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION,
                           km: float = 1.0) -> DataFrame:
     """For each located zone of the edition: nursery, support and care sites within ``km``."""
-    sites = edition_sites(spark, source, edition)
+    sites = located_sites(spark, source, edition)
     points = centroids(sites).select("zone", "lat", "lon")
     code = F.col("codigo_act")
     counts = radius_count(points, sites, "zone", {
@@ -231,7 +231,8 @@ WITH e AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY
              codigo_act DESC NULLS LAST, per_ocu DESC NULLS LAST, cve_ent DESC NULLS LAST, cve_mun DESC NULLS LAST,
              cve_loc DESC NULLS LAST, ageb DESC NULLS LAST, latitud DESC NULLS LAST, longitud DESC NULLS LAST,
              fecha_alta DESC NULLS LAST) AS rn
-           FROM establishments WHERE edicion = '2026_05') WHERE rn = 1),
+           FROM establishments WHERE edicion = '2026_05' AND latitud IS NOT NULL AND longitud IS NOT NULL
+             AND NOT (latitud = 0 AND longitud = 0)) WHERE rn = 1),
 s AS (SELECT trim(codigo_act) AS code, latitud AS lat, longitud AS lon,
              trim(cve_ent) || lpad(trim(cve_mun), 3, '0') || trim(cve_loc) || trim(ageb) AS zone
       FROM e WHERE latitud IS NOT NULL AND longitud IS NOT NULL AND NOT (latitud = 0 AND longitud = 0)),

@@ -37,12 +37,15 @@ def shared_root(spark: SparkSession) -> str:
 
     It is the cluster's ``spark.checkpoint.dir`` itself, so state written by one session is found by the
     next (Spark adds a per-context subfolder only for ``checkpoint()`` files). Only when the session has
-    none (a local run or a test) a fresh folder is made and registered as the checkpoint directory.
+    none (a local run or a test) a fresh folder is made and registered as the checkpoint directory; on a
+    cluster that is an error, since executors would not see each other's files.
     """
     sc = spark.sparkContext
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not sc.getCheckpointDir():
         if not base:
+            if not sc.master.startswith("local"):
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
             base = tempfile.mkdtemp(prefix="carelens-")
         sc.setCheckpointDir(base)
     if not base:

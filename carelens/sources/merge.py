@@ -57,7 +57,7 @@ def upsert_partitions(spark: SparkSession, target: str, batch: DataFrame, keys:
         touched = [r[0] for r in rows.select(part_col).distinct().collect()]
         for value in touched:
             pdir = f"{target}/{part_col}={value}"
-            new = rows.filter(F.col(part_col) == value).drop(part_col)
+            new = rows.filter(F.col(part_col).eqNullSafe(F.lit(value))).drop(part_col)
             old = current(spark, pdir)
             merged = new if old is None else old.join(new.select(*keys), keys, "left_anti").unionByName(new)
             v = versions(spark, pdir)
