@@ -46,7 +46,9 @@ class WordEncoder:
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.rank = {tuple(m): i for i, m in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = {i: t for t, i in self.vocabulary.items()} | {i: t for t, i in self.special.items()}
+        self.names = np.full(max([*self.vocabulary.values(), *self.special.values()]) + 1, "", dtype=object)
+        for token, i in (self.vocabulary | self.special).items():
+            self.names[i] = token
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.letters = dict(enumerate(_byte_letters()))
@@ -157,8 +159,8 @@ class WordEncoder:
         return [b"".join(map(self.chunks.__getitem__, p)) for p in parts]
 
     def decode(self, ids: bytes) -> str:
-        """The tokens' text joined by spaces, special tokens included; ids outside the vocabulary are skipped."""
-        return " ".join([n for n in map(self.names.get, np.frombuffer(ids, dtype="<u4").tolist()) if n is not None])
+        """The tokens' text joined by spaces, special tokens included; ids outside the vocabulary are an error."""
+        return " ".join(self.names[np.frombuffer(ids, dtype="<u4")].tolist())
 
 
 @lru_cache(maxsize=2)
