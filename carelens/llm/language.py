@@ -69,19 +69,21 @@ class CrossParser:
         self.codes[[i for i in range(0x110000) if chr(i).isalpha()]] = _OTHER
         self.codes[[ord(c) for c in letters]] = np.arange(3, 3 + len(letters))
         width = 3 + len(letters)
-        tables, self.roots, base = [], [], 0
+        tables, self.starts, base = [], [], 0
         for language in self.languages:
             step = suffix_automaton(self._encode([texts[language]])[0].tolist())
-            table = np.full((len(step), width), _NEW | base, dtype=np.int32)
-            # A code without a way on ends the phrase and starts the next from the root.
+            # The last row stands between phrases. A code without a way on starts the next phrase from the
+            # root, or is a phrase of its own when the reference does not hold it.
+            between = base + len(step) * width
+            table = np.full((len(step) + 1, width), _NEW | between, dtype=np.int32)
             for code, target in step[0].items():
                 table[:, code] = _NEW | (base + target * width)
             for state, ways in enumerate(step):
                 for code, target in ways.items():
                     table[state, code] = base + target * width
-            table[:, _PAD] = base + np.arange(len(step)) * width
+            table[:, _PAD] = base + np.arange(len(step) + 1) * width
             tables.append(table.reshape(-1))
-            self.roots.append(base)
+            self.starts.append(between)
             base += table.size
         self.table = np.concatenate(tables) if tables else np.zeros(0, dtype=np.int32)
 
@@ -104,8 +106,8 @@ class CrossParser:
         left = np.repeat(np.cumsum(sizes), lanes) - begin
         order = np.argsort(-left, kind="stable")
         begin, left, owner = begin[order], np.minimum(left[order], LANE), owner[order]
-        state = np.tile(np.array(self.roots, dtype=np.int32)[:, None], len(begin))
-        ended = np.ones(state.shape, dtype=np.int32)
+        state = np.tile(np.array(self.starts, dtype=np.int32)[:, None], len(begin))
+        ended = np.zeros(state.shape, dtype=np.int32)
         active = np.searchsorted(-left, -np.arange(LANE), side="left")
         for t in range(LANE):
             n = active[t]

@@ -19,6 +19,8 @@ from carelens.sources.tables import read_table
 
 # A repeated stretch is removed from this many words on; shorter ones are common phrases.
 LEAST_WORDS = 25
+# Copies of one chunk that are compared in one group at most; a chunk with more is spread over several.
+GROUP = 500
 # The bit of the rolling hash that must be unset at a boundary: every second line on average.
 _BOUNDARY = 1 << 17
 _LINE_ENDS = ("\n", ". ")
@@ -98,20 +100,23 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``spans`` of lines that also stand in a document of smaller id."""
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     chunks = stored(named.select("doc_id", F.inline(_chunks("text"))), "lines")
-    shared = (chunks.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-              .where("owner < last").select("key", "owner"))
+    shared = (chunks.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
+                                        F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
+              .where("owner < last").select("key", "owner", "groups"))
     wanted = stored(chunks.join(shared, "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "at", "low", "high", "owner")).alias("chunks")), "lines")
+        F.collect_list(F.struct("key", "at", "low", "high", "owner", "groups")).alias("chunks")), "lines")
     # Per chunk its lines from the boundary on, and those before it from the nearest backwards.
     texts = (named.join(wanted, "doc_id").select("doc_id", _let(_plain(_lines("text")), lambda lines: F.transform(
         "chunks", lambda c: F.struct(
-            c["key"].alias("key"), c["owner"].alias("owner"), c["at"].alias("at"),
+            c["key"].alias("key"), c["owner"].alias("owner"), c["groups"].alias("groups"), c["at"].alias("at"),
             F.slice(lines, c["at"] + 1, c["high"] - c["at"]).alias("ahead"),
             F.reverse(F.slice(lines, c["low"] + 1, c["at"] - c["low"])).alias("behind")))).alias("chunks"))
         .select("doc_id", F.inline("chunks")))
-    first = (texts.where("doc_id = owner").groupBy("key").agg(F.min(F.struct("at", "ahead", "behind")).alias("first")))
+    first = (texts.where("doc_id = owner").groupBy("key", "groups").agg(F.min(F.struct("at", "ahead", "behind")).alias("first"))
+             .select("key", "first", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")))
     ahead, behind = _agreeing(F.col("ahead"), F.col("first.ahead")), _agreeing(F.col("behind"), F.col("first.behind"))
-    spans = (texts.where("doc_id <> owner").join(first, "key")
+    spans = (texts.where("doc_id <> owner").withColumn("group", F.pmod(F.xxhash64("doc_id"), "groups").cast("int"))
+             .join(first, ["key", "group"])
              .select("doc_id", F.col("at"), ahead.alias("more"), behind.alias("less")).where("more > 1")
              .select("doc_id", F.struct((F.col("at") - F.col("less")).alias("start"),
                                         (F.col("at") + F.col("more")).alias("end")).alias("span")))
