@@ -11,13 +11,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.frames import learning_row, pieces
 from carelens.sources.tables import read_table
 
-# Reference text per language: whole texts of at most SAMPLE_TEXTS documents, up to REFERENCE_CHARS in all.
+# Reference text per language: whole texts of about SAMPLE_TEXTS documents, up to REFERENCE_CHARS in all.
 SAMPLE_TEXTS = 300
 REFERENCE_CHARS = 24_000
 UNKNOWN = "und"
@@ -139,12 +139,15 @@ class CrossParser:
 def learn_languages(docs: DataFrame) -> CrossParser:
     """Automata of all languages named in the documents that models may learn from.
 
-    Ids are chosen by the smallest hash before any text is read, a fixed number per language.
+    Ids are chosen before any text is read: those whose hash falls below the share of a language's documents
+    that gives about ``SAMPLE_TEXTS`` of them.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (docs.where(F.col("lang").isNotNull() & learning_row()).select("doc_id", "lang")
-              .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_TEXTS))
-    # A fixed number of ids per language: safe to broadcast at any size of the table.
+    known = docs.where(F.col("lang").isNotNull() & learning_row()).select("doc_id", "lang")
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
+    # One row per language.
+    sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))
+    chosen = known.join(sizes, "lang").withColumn("place", place).where(F.col("place") * F.col("size") < SAMPLE_TEXTS).drop("size")
+    # About SAMPLE_TEXTS ids per language: safe to broadcast at any size of the table.
     rows = (docs.select("doc_id", "text").where(F.length("text").between(1, REFERENCE_CHARS // 4))
             .join(F.broadcast(chosen), "doc_id").collect())
     references: dict[str, str] = {}
