@@ -25,10 +25,12 @@ def stream_path(source: str, name: str) -> str:
     return table_path(source, name) + "*"
 
 
-def _stream(spark: SparkSession, source: str, name: str, files_per_batch: int) -> DataFrame:
+def _stream(spark: SparkSession, source: str, name: str, files_per_batch: int | None) -> DataFrame:
     schema = spark.read.parquet(table_path(source, name)).schema
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
-        .parquet(stream_path(source, name))
+    reader = spark.readStream.schema(schema)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(stream_path(source, name))
 
 
 def _use_rocksdb(spark: SparkSession) -> None:
@@ -59,7 +61,7 @@ def edition_counts_stream(stream: DataFrame) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("establishments"))
 
 
-def stream_edition_counts(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_edition_counts(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Distinct establishments per edition and activity code, maintained by a streaming query."""
     root = folder or state_path(spark, "stream_edition_counts", source)
     _use_rocksdb(spark)
@@ -78,7 +80,7 @@ def hour_settlement_stream(stream: DataFrame) -> DataFrame:
 SETTLEMENT_SCHEMA = "vinculacion_id bigint, fecha date, entries bigint, hours bigint, confirmed_hours bigint"
 
 
-def stream_hour_settlement(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def stream_hour_settlement(spark: SparkSession, source: str, folder: str | None = None, files_per_batch: int | None = None) -> DataFrame:
     """Running totals of logged hours per link and day, maintained by a streaming query.
 
     The aggregate runs in update mode: each micro-batch emits only the (link, day) totals it changed, and
