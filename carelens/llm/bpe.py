@@ -25,7 +25,7 @@ from carelens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words, and pieces of text between spaces, remembered per Python worker; beyond it the memory starts afresh, which changes speed only.
-WORD_MEMORY = 400_000
+WORD_MEMORY = 300_000
 END = "</w>"
 
 
@@ -36,8 +36,21 @@ def _byte_letters() -> list[str]:
     return [chr(b if b in own else next(spare)) for b in range(256)]
 
 
+def token_names(spec: dict) -> np.ndarray:
+    """The text of every token id of a tokenizer definition, special tokens included."""
+    ids = spec["model"]["vocab"] | {t["content"]: t["id"] for t in spec["added_tokens"]}
+    names = np.full(max(ids.values()) + 1, "", dtype=object)
+    names[list(ids.values())] = list(ids)
+    return names
+
+
+def decode_ids(names: np.ndarray, ids: bytes) -> str:
+    """The tokens' text joined by spaces, special tokens included; ids outside the vocabulary are an error."""
+    return " ".join(names[np.frombuffer(ids, dtype="<u4")].tolist())
+
+
 class WordEncoder:
-    """Encodes and decodes with one tokenizer definition (word-end BPE over byte letters)."""
+    """Encodes with one tokenizer definition (word-end BPE over byte letters)."""
 
     def __init__(self, definition: str):
         spec = json.loads(definition)
@@ -46,9 +59,7 @@ class WordEncoder:
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
         self.rank = {tuple(m): i for i, m in enumerate(merges)}
         self.special = {t["content"]: t["id"] for t in spec["added_tokens"]}
-        self.names = np.full(max([*self.vocabulary.values(), *self.special.values()]) + 1, "", dtype=object)
-        for token, i in (self.vocabulary | self.special).items():
-            self.names[i] = token
+        self.names = token_names(spec)
         self.split = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]).findall
         self.split_special = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")").split
         self.letters = dict(enumerate(_byte_letters()))
@@ -106,7 +117,7 @@ class WordEncoder:
         if known is None:
             a, b = self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]
             known = self.merge(self._symbols(a) + self._symbols(b)) == [a, b]
-            if len(self.pairs) >= 4 * WORD_MEMORY:
+            if len(self.pairs) >= WORD_MEMORY:
                 self.pairs.clear()
             self.pairs[pair] = known
         return known
@@ -158,16 +169,17 @@ class WordEncoder:
             self.chunks[chunk] = b"".join(map(self.words.__getitem__, words))
         return [b"".join(map(self.chunks.__getitem__, p)) for p in parts]
 
-    def decode(self, ids: bytes) -> str:
-        """The tokens' text joined by spaces, special tokens included; ids outside the vocabulary are an error."""
-        return " ".join(self.names[np.frombuffer(ids, dtype="<u4")].tolist())
-
 
 @lru_cache(maxsize=2)
 def _encoder(definition: str) -> WordEncoder:
     return WordEncoder(definition)
 
 
+@lru_cache(maxsize=2)
+def _names(definition: str) -> np.ndarray:
+    return token_names(json.loads(definition))
+
+
 def _definition(folder: str | None) -> str:
     folder = folder or os.environ["TOKENIZER_DIR"]
     with open(os.path.join(folder, TOKENIZER_FILE), encoding="utf-8") as f:
@@ -185,7 +197,7 @@ def encode_column(spark: SparkSession, text: str, folder: str | None = None):
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            yield pa.array([ids for piece in pieces(batch) for ids in encoder.encode(piece)], pa.binary())
+            yield pa.array([ids for piece in pieces(batch, 1 << 20) for ids in encoder.encode(piece)], pa.binary())
 
     return encode(F.col(text))
 
@@ -196,9 +208,9 @@ def decode_column(spark: SparkSession, ids: str, folder: str | None = None):
 
     @F.arrow_udf("string")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(definition.value)
+        names = _names(definition.value)
         for batch in batches:
-            yield pa.array([encoder.decode(ids) for piece in pieces(batch) for ids in piece], pa.string())
+            yield pa.array([decode_ids(names, ids) for piece in pieces(batch) for ids in piece], pa.string())
 
     return decode(F.col(ids))
 

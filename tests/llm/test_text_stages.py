@@ -200,7 +200,7 @@ def test_encoding_equals_the_tokenizers_library(spark, tiny):
     encoder = bpe.WordEncoder(bpe._definition(None))
     for text, ids, wanted in zip(rows, encoder.encode(rows), library.encode_batch(rows, add_special_tokens=False)):
         assert np.frombuffer(ids, "<u4").tolist() == wanted.ids
-        assert encoder.decode(ids) == library.decode(wanted.ids, skip_special_tokens=False), text[:50]
+        assert bpe.decode_ids(encoder.names, ids) == library.decode(wanted.ids, skip_special_tokens=False), text[:50]
 
 
 def test_encoding_keeps_all_rows(docs):
