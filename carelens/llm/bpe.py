@@ -187,23 +187,29 @@ def _definition(folder: str | None) -> str:
 
 
 def encode_column(spark: SparkSession, text: str, folder: str | None = None):
-    """A binary column with the token ids of a text column (little-endian, 4 bytes each); null text has none.
+    """A struct column with the token ``ids`` of a text column (little-endian, 4 bytes each) and their ``decoded`` text.
 
-    The tokenizer file (under 2 MB) is read where the job is started and broadcast.
+    Null text has no tokens. Both come from one pass, so each task needs one Python worker. The tokenizer file
+    (under 2 MB) is read where the job is started and broadcast.
     """
     definition = spark.sparkContext.broadcast(_definition(folder))
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("ids binary, decoded string")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = _encoder(definition.value)
         for batch in batches:
-            yield pa.array([ids for piece in pieces(batch, 1 << 20) for ids in encoder.encode(piece)], pa.binary())
+            parts = []
+            for piece in pieces(batch, 1 << 20):
+                ids = encoder.encode(piece)
+                parts.append(pa.StructArray.from_arrays(
+                    [pa.array(ids, pa.binary()), pa.array([decode_ids(encoder.names, i) for i in ids], pa.string())], ["ids", "decoded"]))
+            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.binary()), ("decoded", pa.string())]))
 
     return encode(F.col(text))
 
 
 def decode_column(spark: SparkSession, ids: str, folder: str | None = None):
-    """The decoded text of a column of token ids as made by :func:`encode_column`; null ids give an empty text."""
+    """The text of a column of token ids that were stored before; null ids give an empty text."""
     definition = spark.sparkContext.broadcast(_definition(folder))
 
     @F.arrow_udf("string")
@@ -222,9 +228,8 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     not read.
     """
     spark = docs.sparkSession
-    encoded = docs.select("doc_id", encode_column(spark, "text", folder).alias("ids"))
-    return encoded.select("doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), "ids",
-                          decode_column(spark, "ids", folder).alias("decoded"))
+    encoded = docs.select("doc_id", encode_column(spark, "text", folder).alias("tokens"))
+    return encoded.select("doc_id", (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"), "tokens.ids", "tokens.decoded")
 
 
 def token_digests(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

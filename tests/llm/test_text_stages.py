@@ -203,8 +203,10 @@ def test_encoding_equals_the_tokenizers_library(spark, tiny):
         assert bpe.decode_ids(encoder.names, ids) == library.decode(wanted.ids, skip_special_tokens=False), text[:50]
 
 
-def test_encoding_keeps_all_rows(docs):
-    out = bpe.encode_documents(docs).collect()
+def test_encoding_keeps_all_rows(spark, docs):
+    encoded = bpe.encode_documents(docs)
+    assert encoded.select("decoded", bpe.decode_column(spark, "ids").alias("again")).where("decoded <> again").count() == 0
+    out = encoded.collect()
     assert [r.n_tokens for r in out if r.doc_id in (1, 2, 3, 4)] == [0, 0, 0, 30_000] and len(out) == len(ODD)
 
 
