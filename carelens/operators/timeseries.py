@@ -86,6 +86,11 @@ def rolling_backtest(df: DataFrame, by: list[str], t: str, y: str, horizons: tup
     e = parts[0]
     for q in parts[1:]:
         e = e.unionByName(q)
+    return _error_measures(e, by)
+
+
+def _error_measures(e: DataFrame, by: list[str]) -> DataFrame:
+    """Evaluations, MAPE (actual 0 excluded), RMSE and MAE of forecasts ``_f`` against actual values ``_act``."""
     err = F.col("_act") - F.col("_f")
     return e.groupBy(*by, "method", "horizon").agg(
         F.count(F.lit(1)).cast("int").alias("n_eval"),
@@ -239,3 +244,21 @@ def fitted_forecasts(df: DataFrame, by: list[str], t: str, y: str, method: str,
         return pd.DataFrame(rows, columns=[*by, "method", "horizon", "t", "forecast", "param"])
 
     return df.select(*by, t, y).groupBy(*by).applyInPandas(run, schema)
+
+
+def backtest_fitted(df: DataFrame, by: list[str], t: str, y: str, methods: tuple[str, ...] = ("ses", "holt", "arima011"),
+                    horizons: tuple[int, ...] = (1, 3), min_train: int = 12) -> DataFrame:
+    """Rolling-origin errors of the fitted methods, with the measures and origins of ``rolling_backtest``.
+
+    Every point is sent to each origin it comes before, so each (series, origin) is a small group of its own and
+    the fits run in parallel; later points never reach a fit.
+    """
+    p = with_positions(df, by, t, y).withColumn("n", F.col("n").cast("int"))
+    train = p.filter((F.col("i") < F.col("n")) & (F.col("n") > min_train)).select(
+        *by, t, y, F.explode(F.sequence(F.greatest("i", F.lit(min_train)), F.col("n") - 1)).alias("_origin"))
+    parts = [fitted_forecasts(train, [*by, "_origin"], t, y, m, max(horizons)) for m in methods]
+    f = parts[0]
+    for q in parts[1:]:
+        f = f.unionByName(q)
+    f = f.filter(F.col("horizon").isin(list(horizons))).select(*by, "method", "horizon", F.col("t").alias(t), F.col("forecast").alias("_f"))
+    return _error_measures(f.join(df.select(*by, t, F.col(y).cast("double").alias("_act")), [*by, t]), by)

@@ -6,16 +6,16 @@ on a regular half-year calendar, gaps filled with the previous value, then forec
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from carelens.functions.codes import SUPPORT_CODES
 from carelens.functions.expr import half_year, half_year_index, half_year_label
-from carelens.operators.timeseries import (baseline_forecasts, empirical_intervals, fill_regular, fitted_forecasts,
-                                           rolling_backtest)
+from carelens.operators.timeseries import (backtest_fitted, baseline_forecasts, empirical_intervals, fill_regular,
+                                           fitted_forecasts, rolling_backtest)
 from carelens.plans.directory import latest_per_id, read_directory
-from carelens.session import state_path
+from carelens.session import shared_root, state_path
 from carelens.sources.state import append_missing_editions
 
 # Support establishment type by code prefix, and every (type, sector) cell of the history.
@@ -91,8 +91,6 @@ def half_year_series(history: DataFrame) -> DataFrame:
 def supply_series_by_type(spark: SparkSession, source: str) -> DataFrame:
     """Half-year support counts per type and sector (and Total), filled, with the first-to-last change."""
     s = half_year_series(supply_history(spark, source))
-    from pyspark.sql import Window
-
     w = Window.partitionBy("type", "sector").orderBy("t").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     first, last = F.first("y").over(w), F.last("y").over(w)
     change = F.when(first != 0, (last / first - 1) * 100.0)
@@ -127,6 +125,36 @@ def backtest_forecasts(spark: SparkSession, source: str, horizons: tuple[int, ..
     return b.select("method", F.col("horizon").cast("int"), "n_eval", "mape", "rmse", "mae")
 
 
+# Forecast methods from the simplest on; the fitted ones with the name of their fit.
+FITTED = {"smoothing": "ses", "damped_holt": "holt", "arima011": "arima011"}
+METHODS = ("naive", "drift", *FITTED)
+
+
+def choose_method(errors: DataFrame, margin: float = 0.1) -> DataFrame:
+    """``errors`` with ``chosen``: per horizon the simplest method within ``margin`` points of the lowest MAPE."""
+    w = Window.partitionBy("horizon")
+    place = F.array_position(F.array(*[F.lit(m) for m in METHODS]), F.col("method"))
+    near = errors.withColumn("_place", F.when(F.col("mape") <= F.min("mape").over(w) + margin, place))
+    return near.withColumn("chosen", F.coalesce(F.col("_place") == F.min("_place").over(w), F.lit(False))).drop("_place")
+
+
+def compare_forecast_methods(spark: SparkSession, source: str, horizons: tuple[int, ...] = (1, 3), min_train: int = 12,
+                             target: str | None = None) -> DataFrame:
+    """Backtest of all five forecast methods on the support total, with the one to use per horizon.
+
+    The table is written to ``target`` (by default a folder under the shared root) and read back.
+    """
+    shared_root(spark)
+    s = total_series(spark, source).checkpoint()
+    fitted = backtest_fitted(s, ["serie"], "t", "y", tuple(FITTED.values()), horizons, min_train) \
+        .replace({v: k for k, v in FITTED.items()}, subset=["method"])
+    errors = rolling_backtest(s, ["serie"], "t", "y", horizons, min_train).unionByName(fitted)
+    target = target or state_path(spark, "forecast_validation", source)
+    choose_method(errors).select("method", F.col("horizon").cast("int"), "n_eval", "mape", "rmse", "mae", "chosen") \
+        .write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)
+
+
 def _fitted(spark: SparkSession, source: str, method: str, h: int = 3) -> DataFrame:
     s = half_year_series(supply_history(spark, source)).select("type", "sector", "t", "y")
     f = fitted_forecasts(s, ["type", "sector"], "t", "y", method, h)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from carelens.operators.timeseries import baseline_forecasts, empirical_intervals, fill_regular, fit_ses, rolling_backtest
+from carelens.operators.timeseries import (backtest_fitted, baseline_forecasts, empirical_intervals, fill_regular, fit_ses,
+                                           rolling_backtest)
+from carelens.plans import supply
 
 SERIES = [1337, 1339, 1337, 1346, 1346, 1346, 1343, 1150, 990, 992, 987, 987, 986, 986, None, 996, 994, 822, 813, None, 838]
 
@@ -45,3 +47,27 @@ def test_ses_forecast_close_to_published():
 
     _, _, level = fit_ses(np.array(filled))
     assert abs(level - 838.0) / 838.0 < 0.01
+
+
+def test_fitted_backtest_never_sees_later_points(spark):
+    # A level that jumps after the 13th point: the forecasts from the first two origins must still be 50.
+    rows = [("s", t, 50 if t < 13 else 80) for t in range(16)]
+    df = spark.createDataFrame(rows, "s string, t int, y long")
+    b = {(r.method, r.horizon): r for r in backtest_fitted(df, ["s"], "t", "y", ("ses", "arima011"), (1, 3), 12).collect()}
+    assert (b[("ses", 1)].n_eval, b[("ses", 3)].n_eval) == (4, 2)
+    assert abs(b[("ses", 3)].mae - 30) < 1e-6 and abs(b[("arima011", 3)].mae - 30) < 1e-6
+
+
+def test_simplest_of_nearly_equal_methods_is_chosen(spark):
+    rows = [("arima011", 1, 2.90), ("drift", 1, 2.99), ("naive", 1, 3.01), ("naive", 3, None), ("drift", 3, None)]
+    out = supply.choose_method(spark.createDataFrame(rows, "method string, horizon int, mape double")).collect()
+    assert [(r.method, r.horizon) for r in out if r.chosen] == [("drift", 1)]
+
+
+def test_compared_methods_include_the_baselines_unchanged(spark, sf):
+    table = {(r.method, r.horizon): r for r in supply.compare_forecast_methods(spark, sf).collect()}
+    base = supply.backtest_forecasts(spark, sf).collect()
+    assert len(table) == 10 and base
+    for r in base:
+        assert abs(table[(r.method, r.horizon)].mape - r.mape) < 1e-9
+    assert sum(r.chosen for r in table.values()) == 2
