@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from carelens.functions.codes import CENSUS_LEVELS
 from carelens.functions.expr import decimal_from_text, int_from_text, literal_map, pad_district, ratio, to_decimal
-from carelens.sources.tables import read_table
+from carelens.session import state_path
+from carelens.sources.tables import read_table, write_and_read
 
 COUNT_COLUMNS = ("POBTOT", "POBFEM", "P_0A2", "P_3A5", "P_12YMAS_F", "P_15YMAS_F", "P_60YMAS_F",
                  "PCDISC_MOT2", "PE_INAC_F", "PEA_F", "TOTHOG", "HOGJEF_F")
@@ -79,12 +80,9 @@ def curate_census(census: DataFrame) -> DataFrame:
 
 
 def curate_census_zones(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Typed census table by level. With ``target`` the curated table is written there (replaced)."""
+    """Typed census table by level. It is written to ``target``, by default under the shared root."""
     out = curate_census(read_table(spark, source, "census_zones"))
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    return write_and_read(spark, out, target or state_path(spark, "curated_census", source))
 
 
 def area_ratios(census: DataFrame, level: str = "ageb", min_women: int | None = 100) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelens.functions.codes import CARE_CODES, SUPPORT_CODES
 from carelens.functions.expr import (edition_start_date, epoch_seconds, month_start, pad_district, sector_of,
                                      to_decimal, zone_key)
+from carelens.session import state_path
 from carelens.sources.tables import read_table, write_layer
 
 RAW_COLUMNS = ("id", "edicion", "nom_estab", "raz_social", "codigo_act", "nombre_act", "per_ocu", "cve_ent",
@@ -80,17 +81,15 @@ def quarantine(curated: DataFrame) -> DataFrame:
 def curate_establishments(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Curated establishment table, one row per (id, edition).
 
-    With ``target`` the table is written to ``<target>/establishments`` (contents replaced, schema kept)
-    and unusable rows to ``<target>/quarantine`` with their reason.
+    The table is written to ``<target>/establishments`` (contents replaced, schema kept) and unusable rows to
+    ``<target>/quarantine`` with their reason. ``target`` is a folder under the shared root by default.
     """
-    cur = curate(read_directory(spark, source))
-    if target:
-        cur = cur.persist()
-        write_layer(spark, cur.select(*CURATED_COLUMNS), f"{target}/establishments", "refill")
-        quarantine(cur).write.mode("overwrite").parquet(f"{target}/quarantine")
-        cur.unpersist()
-        return spark.read.parquet(f"{target}/establishments")
-    return cur.select(*CURATED_COLUMNS)
+    target = target or state_path(spark, "curated_directory", source)
+    cur = curate(read_directory(spark, source)).persist()
+    write_layer(spark, cur.select(*CURATED_COLUMNS), f"{target}/establishments", "refill")
+    quarantine(cur).write.mode("overwrite").parquet(f"{target}/quarantine")
+    cur.unpersist()
+    return spark.read.parquet(f"{target}/establishments")
 
 
 def edition_sites(spark: SparkSession, source: str, edition: str | None) -> DataFrame:
@@ -267,7 +266,6 @@ def merge_late_captures(spark: SparkSession, source: str, batches: int = 4, targ
     the greatest ``nom_estab``. Each merge commits a new version of the target (see
     :mod:`carelens.sources.merge`), so replaying a batch changes nothing and a stop loses no merge.
     """
-    from carelens.session import state_path
     from carelens.sources.merge import upsert
 
     target = target or state_path(spark, "merged_captures", source)

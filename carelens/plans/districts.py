@@ -11,7 +11,8 @@ from carelens.operators.ranking import median_context, rank_indicators, top_k_co
 from carelens.plans.census import district_names, typed_census
 from carelens.plans.directory import edition_sites, latest_per_id, read_directory
 from carelens.plans.zones import DEFAULT_EDITION, ZONE_FRAME_SQL, desert_counts, zone_burden_frame
-from carelens.sources.tables import read_table
+from carelens.session import state_path
+from carelens.sources.tables import read_table, write_and_read
 
 
 def _site_counts(spark: SparkSession, source: str, edition: str) -> DataFrame:
@@ -51,10 +52,7 @@ def build_district_summary(spark: SparkSession, source: str, edition: str = DEFA
                            target: str | None = None) -> DataFrame:
     """Per district: population burden, zones, high-need zones, deserts, women in them, facility pressure."""
     out = rounded_summary(district_summary_frame(spark, source, edition))
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    return write_and_read(spark, out, target or state_path(spark, "district_summary", source))
 
 
 def rounded_summary(d: DataFrame) -> DataFrame:
@@ -89,7 +87,7 @@ RANKED = ["burden", "pct_deserts", "children_per_nursery", "women_in_deserts"]
 
 def rank_districts(spark: SparkSession, source: str, edition: str = DEFAULT_EDITION) -> DataFrame:
     """Competition ranks of districts on burden, desert share, children per nursery and women in deserts."""
-    return rank_indicators(build_district_summary(spark, source, edition), "cve_mun", RANKED)
+    return rank_indicators(rounded_summary(district_summary_frame(spark, source, edition)), "cve_mun", RANKED)
 
 
 def vs_city_frame(d: DataFrame) -> DataFrame:

@@ -35,13 +35,13 @@ def long_block(df: DataFrame, theme: str, area, base: str) -> DataFrame:
 def stack_indicators(spark: SparkSession, source: str) -> DataFrame:
     """District summary, desert rollup and time-use indicators as one long table."""
     from carelens.plans.districts import district_summary_frame, rounded_summary
-    from carelens.plans.time_use import build_time_use_indicators
+    from carelens.plans.time_use import time_use_indicators
     from carelens.plans.zones import rollup_frame, zone_burden_frame
 
     z = zone_burden_frame(spark, source)
     d = rounded_summary(district_summary_frame(spark, source, zones=z))
     r = rollup_frame(z)
-    t = build_time_use_indicators(spark, source)
+    t = time_use_indicators(spark, source)
     return long_block(d, "oferta", F.col("cve_mun"), "distritos") \
         .unionByName(long_block(r, "desiertos", F.col("cve_mun"), "agebs")) \
         .unionByName(long_block(t, "tiempo", F.concat_ws("|", "scope", "sex", "activity"), "personas"))

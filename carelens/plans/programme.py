@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from carelens.operators.ledger import (FLOWS, annualise, discounted_sum, gather, irr_monthly, min_balance, monthly_rate,
                                        net_profit, npv, payback, running_balances)
-from carelens.sources.tables import read_table
+from carelens.session import state_path
+from carelens.sources.tables import read_table, write_and_read
 
 KEY = ["programa", "escenario"]
 RATE = 0.12
@@ -135,10 +136,7 @@ def appraise_programme(spark: SparkSession, source: str, target: str | None = No
     exp = F.sum(F.col("_p") * F.col("npv_12")).over(Window.partitionBy("programa"))
     out = s.select(*KEY, F.round("npv_12", 2).alias("npv_12"), "payback_month", "irr_annual", "capital",
                    F.round(exp, 2).alias("expected_npv"))
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    return write_and_read(spark, out, target or state_path(spark, "programme_appraisal", source))
 
 
 # Reference SQL for DuckDB: NPV at 8, 12 and 16 percent a year.

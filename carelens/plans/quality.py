@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from carelens.functions.codes import CARE_KINDS, DECISIONS, LINK_STATES, REQUEST_STATES
 from carelens.operators.quality import control_report as run_controls
 from carelens.operators.quality import domain, duplicate_keys, failing, foreign_key, not_null, union_all, unique_group
-from carelens.sources.tables import read_table
+from carelens.session import state_path
+from carelens.sources.tables import read_table, write_and_read
 
 MARKETPLACE = ("care_users", "care_offers", "care_requests", "match_decisions", "care_links", "hour_logs", "link_feedback")
 
@@ -52,10 +53,7 @@ def check_contracts(spark: SparkSession, source: str, target: str | None = None)
         foreign_key(fb, "link_feedback", "usuario_id", users, parent_name="care_users"),
     ]
     out = union_all(parts, spark)
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    return write_and_read(spark, out, target or state_path(spark, "constraint_violations", source))
 
 
 COUNTED_TABLES = ("establishments", "census_zones", "survey_persons", "care_links", "hour_logs")

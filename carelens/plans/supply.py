@@ -17,6 +17,7 @@ from carelens.operators.timeseries import (backtest_fitted, baseline_forecasts,
 from carelens.plans.directory import latest_per_id, read_directory
 from carelens.session import shared_root, state_path
 from carelens.sources.state import append_missing_editions
+from carelens.sources.tables import write_and_read
 
 # Support establishment type by code prefix, and every (type, sector) cell of the history.
 SUPPORT_TYPE_BY_PREFIX = {"62441": "Guardería", "62331": "Residencia / asilo", "62412": "Centro de día"}
@@ -104,19 +105,22 @@ def total_series(spark: SparkSession, source: str) -> DataFrame:
     return s.filter(F.col("type") == "Total").select(F.col("type").alias("serie"), "t", "y")
 
 
-def forecast_supply(spark: SparkSession, source: str, h: int = 3, chosen: str = "naive",
-                    target: str | None = None) -> DataFrame:
+def supply_forecasts(spark: SparkSession, source: str, h: int = 3) -> DataFrame:
     """Naive and drift forecasts of the support total h half-years ahead, with empirical naive intervals."""
     s = total_series(spark, source)
     f = baseline_forecasts(s, ["serie"], "t", "y", h)
     iv = empirical_intervals(s, ["serie"], "t", "y", h).withColumn("method", F.lit("naive"))
     j = f.join(iv, ["serie", "horizon", "method"], "left")
-    out = j.select("method", F.col("horizon").cast("int"), half_year_label("t").alias("periodo"),
-                   F.round("forecast", 3).alias("forecast"), F.round("q0", 3).alias("lo80"), F.round("q1", 3).alias("hi80"),
-                   F.round("q2", 3).alias("lo95"), F.round("q3", 3).alias("hi95"))
-    if target:
-        out.withColumn("chosen", F.col("method") == chosen).write.mode("overwrite").parquet(target)
-    return out
+    return j.select("method", F.col("horizon").cast("int"), half_year_label("t").alias("periodo"),
+                    F.round("forecast", 3).alias("forecast"), F.round("q0", 3).alias("lo80"), F.round("q1", 3).alias("hi80"),
+                    F.round("q2", 3).alias("lo95"), F.round("q3", 3).alias("hi95"))
+
+
+def forecast_supply(spark: SparkSession, source: str, h: int = 3, chosen: str = "naive",
+                    target: str | None = None) -> DataFrame:
+    """The support forecasts, written to ``target`` with the method in use marked as ``chosen``."""
+    table = supply_forecasts(spark, source, h).withColumn("chosen", F.col("method") == chosen)
+    return write_and_read(spark, table, target or state_path(spark, "supply_forecast", source)).drop("chosen")
 
 
 def backtest_forecasts(spark: SparkSession, source: str, horizons: tuple[int, ...] = (1, 3), min_train: int = 12) -> DataFrame:
@@ -149,10 +153,8 @@ def compare_forecast_methods(spark: SparkSession, source: str, horizons: tuple[i
     fitted = backtest_fitted(s, ["serie"], "t", "y", tuple(FITTED.values()), horizons, min_train) \
         .replace({v: k for k, v in FITTED.items()}, subset=["method"])
     errors = rolling_backtest(s, ["serie"], "t", "y", horizons, min_train).unionByName(fitted)
-    target = target or state_path(spark, "forecast_validation", source)
-    choose_method(errors).select("method", F.col("horizon").cast("int"), "n_eval", "mape", "rmse", "mae", "chosen") \
-        .write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    table = choose_method(errors).select("method", F.col("horizon").cast("int"), "n_eval", "mape", "rmse", "mae", "chosen")
+    return write_and_read(spark, table, target or state_path(spark, "forecast_validation", source))
 
 
 def _fitted(spark: SparkSession, source: str, method: str, h: int = 3) -> DataFrame:

@@ -14,7 +14,8 @@ from carelens.functions.codes import (AGE_BAND_EDGES, AGE_BAND_LABELS, SCHOOLING
 from carelens.functions.expr import literal_map, to_decimal
 from carelens.operators.survey import (activity_rates, activity_sums, multi_response, rollup_sums,
                                        weighted_distribution, weighted_median)
-from carelens.sources.tables import read_table
+from carelens.session import state_path
+from carelens.sources.tables import read_table, write_and_read
 
 CITY = "09"
 SEX_LABELS = {"1": "hombres", "2": "mujeres"}
@@ -30,20 +31,21 @@ def distinct_persons(df: DataFrame) -> DataFrame:
     return df.dropDuplicates(["llavehog", "n_ren"])
 
 
-def build_time_use_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+def time_use_indicators(spark: SparkSession, source: str) -> DataFrame:
     """Weighted participation, participant mean hours and n per scope (nation, city), sex and activity."""
     p = persons(spark, source).filter(F.col("fac_per").isNotNull() & F.col("sexo").isin(list(SEX_LABELS)))
     sums = p.groupBy((F.col("cve_ent") == CITY).alias("_city"), "sexo").agg(*activity_sums(ACTIVITIES, "fac_per"))
     nation = rollup_sums(sums, ACTIVITIES, ["sexo"]).withColumn("scope", F.lit("nacional"))
     city = sums.filter("_city").drop("_city").withColumn("scope", F.lit("ciudad"))
     r = activity_rates(nation.unionByName(city), ACTIVITIES, ["scope", "sexo"])
-    out = r.select("scope", literal_map(SEX_LABELS)[F.col("sexo")].alias("sex"), "activity",
-                   to_decimal("pct", 5, 1).alias("pct_participa"), to_decimal("mean_participants", 6, 1).alias("mean_hours"),
-                   F.col("n").cast("bigint").alias("n"), (F.col("n") < 100).alias("low_precision"))
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    return r.select("scope", literal_map(SEX_LABELS)[F.col("sexo")].alias("sex"), "activity",
+                    to_decimal("pct", 5, 1).alias("pct_participa"), to_decimal("mean_participants", 6, 1).alias("mean_hours"),
+                    F.col("n").cast("bigint").alias("n"), (F.col("n") < 100).alias("low_precision"))
+
+
+def build_time_use_indicators(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The time-use indicators, written to ``target`` (by default a folder under the shared root)."""
+    return write_and_read(spark, time_use_indicators(spark, source), target or state_path(spark, "time_use_indicators", source))
 
 
 def weighted_participation(spark: SparkSession, source: str) -> DataFrame:

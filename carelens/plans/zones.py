@@ -17,7 +17,8 @@ from carelens.operators.scalars import with_global
 from carelens.operators.spatial import radius_count
 from carelens.plans.census import area_ratios
 from carelens.plans.directory import centroids, edition_sites, located_sites
-from carelens.sources.tables import read_table
+from carelens.session import state_path
+from carelens.sources.tables import read_table, write_and_read
 
 DEFAULT_EDITION = "2026_05"
 
@@ -53,10 +54,7 @@ def build_zone_burden(spark: SparkSession, source: str, edition: str = DEFAULT_E
                       target: str | None = None) -> DataFrame:
     """Per census zone: burden, nurseries and support sites within 1 km, high-need and desert flags."""
     out = zone_table(zone_burden_frame(spark, source, edition))
-    if target:
-        out.write.mode("overwrite").parquet(target)
-        return spark.read.parquet(target)
-    return out
+    return write_and_read(spark, out, target or state_path(spark, "zone_burden", source))
 
 
 def zone_table(z: DataFrame) -> DataFrame:

@@ -99,3 +99,9 @@ def write_layer(spark: SparkSession, df: DataFrame, path: str, mode: str = "repl
         raise ValueError(f"unknown mode {mode!r}")
     df.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
+
+
+def write_and_read(spark: SparkSession, df: DataFrame, target: str) -> DataFrame:
+    """Replace the table at ``target`` by ``df`` and return it as read back from there."""
+    df.write.mode("overwrite").parquet(target)
+    return spark.read.parquet(target)

@@ -8,9 +8,9 @@ import pytest
 
 from carelens.plans import directory, districts, marketplace, programme, supply, time_use, zones
 
-JOBS = [zones.build_zone_burden, zones.support_within_radius, districts.build_district_summary, districts.district_profiles,
+JOBS = [zones.zone_burden_frame, zones.support_within_radius, districts.district_summary_frame, districts.district_profiles,
         marketplace.match_candidates, marketplace.match_requests, marketplace.settle_link_hours, programme.ledger_irr,
-        time_use.build_time_use_indicators, supply.forecast_supply, supply.backtest_forecasts, directory.establishment_lifecycle]
+        time_use.time_use_indicators, supply.supply_forecasts, supply.backtest_forecasts, directory.establishment_lifecycle]
 
 
 def _plan(df) -> str:
@@ -34,6 +34,6 @@ def test_edition_filter_and_pruning_reach_the_scan(spark, sf):
 
 def test_broadcast_nested_loops_only_for_one_row_sides(spark, sf):
     # Every nested-loop join in the zone job broadcasts a global aggregate (a single row).
-    text = _plan(zones.build_zone_burden(spark, sf))
+    text = _plan(zones.zone_burden_frame(spark, sf))
     for m in re.finditer(r"BroadcastNestedLoopJoin", text):
         assert "BuildRight" in text[m.start(): m.start() + 200]
