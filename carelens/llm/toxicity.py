@@ -1,13 +1,15 @@
 """Toxic spans and document scores from a linear-chain conditional random field with two tags.
 
 Token labels are derived from document labels: a word is toxic when it, or one of its beginnings, occurs
-almost only in documents marked toxic. The field learns weights for words and word beginnings and for
-neighbouring tags; forward-backward marginals give every token's probability of being toxic. A document
-scores as its most toxic token, and tokens of at least one half are its offending spans.
+once, or several times, almost only in documents marked toxic. The field learns weights for words and word
+beginnings and for neighbouring tags; forward-backward marginals give every token's probability of being
+toxic. Tokens of at least one half are a document's offending spans, and their sum is its score: a word that
+clean documents hold now and then counts for less, so that only its repetition makes a document toxic.
 """
 
 from __future__ import annotations
 
+import itertools
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -26,6 +28,8 @@ SAMPLE = 1000
 SAMPLE_CHARS = 5_000
 # A word beginning is a feature only when it starts at least this many different words of the sample.
 FAMILY = 5
+# Occurrences per document that may be needed at most before a word or word beginning marks it as toxic.
+REPEATS = 4
 # Words whose scores a Python worker remembers; beyond it the memory starts afresh.
 WORD_MEMORY = 400_000
 
@@ -91,10 +95,10 @@ def chain_ratios(score: np.ndarray, start: np.ndarray, change: np.ndarray) -> tu
 
 
 class ToxicField:
-    """A fitted field: feature weights, scores of neighbouring tags and a bias."""
+    """A fitted field: feature weights, scores of neighbouring tags, a bias, and the occurrences that features need."""
 
-    def __init__(self, weights: dict[str, float], change: np.ndarray, bias: float):
-        self.weights, self.change, self.bias = weights, change, bias
+    def __init__(self, weights: dict[str, float], change: np.ndarray, bias: float, needed: dict[str, int]):
+        self.weights, self.change, self.bias, self.needed = weights, change, bias, needed
         self.words: dict[str, float] = {}
 
     def _word(self, word: str) -> float:
@@ -102,6 +106,10 @@ class ToxicField:
         score = self.words[word] = self.bias + sum(find(f, 0.0) for f in word_features(word))
         return score
 
+    def _share(self, word: str) -> float:
+        """What one occurrence adds to a document's score: the needed number of them exceeds one half, one fewer does not."""
+        return 1 / (2 * min((self.needed[f] for f in word_features(word) if f in self.needed), default=1) - 1)
+
     def tag(self, texts: list[str]) -> Iterator[dict]:
         """Score and offending character spans of every text; a text without letters scores 0."""
         if len(self.words) > WORD_MEMORY:
@@ -114,41 +122,55 @@ class ToxicField:
         start = np.zeros(len(score) + 1, dtype=bool)
         start[np.r_[0, ends]] = True
         toxic = chain_ratios(score, start[:-1], self.change)[2]
-        for text, begin, end in zip(texts, np.r_[0, ends], ends):
+        for text, words, begin, end in zip(texts, lists, np.r_[0, ends], ends):
             own = toxic[begin:end]
-            spans = []
-            if len(own) and own.max() >= 0.5:
+            spans, total = [], float(own.max()) if len(own) else 0.0
+            if total >= 0.5:
+                found = np.flatnonzero(own >= 0.5)
                 where = [m.span() for m in _WORD.finditer(text.lower())]
-                spans = [{"start": where[i][0], "end": where[i][1]} for i in np.flatnonzero(own >= 0.5)]
-            yield {"score": float(own.max()) if len(own) else 0.0, "spans": spans}
+                spans = [{"start": where[i][0], "end": where[i][1]} for i in found]
+                total = min(1.0, sum(float(own[i]) * self._share(words[i]) for i in found))
+            yield {"score": total, "spans": spans}
 
 
-def toxic_features(texts: list[list[str]], toxic: list[int], evidence: float = 40.0, purity: float = 0.98) -> set[str]:
-    """Words and word beginnings that occur almost only in toxic documents, beyond chance.
+def toxic_features(texts: list[list[str]], toxic: list[int], evidence: float = 40.0, purity: float = 0.98) -> dict[str, int]:
+    """Words and word beginnings that toxic documents hold more often than clean ones, beyond chance.
 
-    ``evidence`` is the least likelihood-ratio statistic against equal frequency in both classes.
+    Each comes with the least number of occurrences, up to ``REPEATS``, that almost only toxic documents reach.
+    ``evidence`` is the least likelihood-ratio statistic against equal frequency in both classes. Whole words
+    come before beginnings and long beginnings before short ones, each judged without the words that those
+    before it cover: "stu" is not toxic because "stupid" is.
     """
-    seen = {0: Counter(), 1: Counter()}
-    for words, label in zip(texts, toxic):
-        seen[label].update({f for w in set(words) for f in word_features(w)})
-    family = Counter(f for w in set().union(*texts) for f in word_features(w))
     share = sum(toxic) / max(len(toxic), 1)
     if share in (0.0, 1.0):
-        return set()
-    out = set()
-    for feature, k in seen[1].items():
-        if feature[-1] == "*" and family[feature] < FAMILY:
-            continue
-        other = seen[0][feature]
-        rate = k / share / (k / share + other / (1 - share))
-        n = k + other
-        part = k * np.log(k / (n * share)) + (other * np.log(other / (n * (1 - share))) if other else 0)
-        if rate >= purity and 2 * part >= evidence:
-            out.add(feature)
+        return {}
+    held = [Counter(words) for words in texts]
+    features = {w: word_features(w) for w in set().union(*texts)}
+    family = Counter(f for own in features.values() for f in own)
+    out: dict[str, int] = {}
+    for least, size in itertools.product(range(1, REPEATS + 1), (0, 6, 5, 4, 3)):
+        # The one feature of this size that every word not yet covered has.
+        name = {w: w[:size] + "*" if size else w for w, own in features.items() if len(w) >= size and out.keys().isdisjoint(own)}
+        seen = {0: Counter(), 1: Counter()}
+        for words, label in zip(held, toxic):
+            count: dict[str, int] = {}
+            for w, n in words.items():
+                if w in name:
+                    count[name[w]] = count.get(name[w], 0) + n
+            seen[label].update([f for f, n in count.items() if n >= least])
+        for feature, k in seen[1].items():
+            if size and family[feature] < FAMILY:
+                continue
+            other = seen[0][feature]
+            rate = k / share / (k / share + other / (1 - share))
+            n = k + other
+            part = k * np.log(k / (n * share)) + (other * np.log(other / (n * (1 - share))) if other else 0)
+            if rate >= purity and 2 * part >= evidence:
+                out[feature] = least
     return out
 
 
-def fit_field(texts: list[str], toxic: list[int], rounds: int = 30, rate: float = 0.5, ridge: float = 1e-4) -> ToxicField:
+def fit_field(texts: list[str], toxic: list[int], rounds: int = 60, rate: float = 0.5, ridge: float = 1e-4) -> ToxicField:
     """Fit the field by gradient ascent on the likelihood of the derived token tags.
 
     Without documents of both labels nothing can be told apart: every token then gets a score near 0.
@@ -157,7 +179,7 @@ def fit_field(texts: list[str], toxic: list[int], rounds: int = 30, rate: float
     pairs = [(words, label) for words, label in zip(lists, toxic) if words]
     marked = toxic_features([w for w, _ in pairs], [y for _, y in pairs])
     if not marked:
-        return ToxicField({}, np.zeros((2, 2)), -10.0)
+        return ToxicField({}, np.zeros((2, 2)), -10.0, {})
     vocabulary = {w: i for i, w in enumerate(dict.fromkeys(w for words, _ in pairs for w in words))}
     spread = Counter(f for w in vocabulary for f in word_features(w))
     columns: dict[str, int] = {}
@@ -193,7 +215,7 @@ def fit_field(texts: list[str], toxic: list[int], rounds: int = 30, rate: float
         change = change + rate * steps[1] / np.sqrt(memory[1])
         bias = bias + rate * steps[2] / np.sqrt(memory[2])
     kept = {f: float(weight[i]) for f, i in columns.items() if abs(weight[i]) > 0.05}
-    return ToxicField(kept, change, float(bias))
+    return ToxicField(kept, change, float(bias), marked)
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> ToxicField:

@@ -147,6 +147,18 @@ def test_toxic_words_are_learned_and_located():
     assert good["score"] < 0.5 and empty == {"score": 0.0, "spans": []}
 
 
+def test_words_that_only_repetition_makes_toxic():
+    # Made-up texts: toxic ones repeat words in "murk", clean ones hold one at most.
+    words = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)]
+    murky = [f"murk{end}" for end in ("a", "elo", "ist", "on", "une", "y", "zel", "ops")]
+    rng = np.random.default_rng(2)
+    texts = [" ".join([*rng.choice(words, 20), *rng.choice(murky, 5 if i % 2 else i // 2 % 2)]) for i in range(400)]
+    field = toxicity.fit_field(texts, [i % 2 for i in range(400)])
+    often, once = field.tag(["wordaa murkon wordba murky wordca murkelo", "wordaa wordba murkon wordca"])
+    assert often["score"] >= 0.5 and len(often["spans"]) == 3
+    assert once["score"] < 0.5
+
+
 def test_toxicity_without_labels_keeps_everything(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.remove_toxic(docs, labels).count() == len(ODD)
