@@ -1,10 +1,10 @@
-"""Remove passages that repeat across documents, by content-defined chunks of lines.
+"""Remove passages that repeat across documents, by stretches of whole lines.
 
-A line ends at a line break or after a sentence. A rolling hash over the hashes of neighbouring lines marks
-chunk boundaries, so that inserted text moves only the boundaries next to it. Chunks whose opening lines
-occur in several documents are compared byte by byte, line for line in both directions, with the same chunk
-in the document of smallest id; what agrees there is removed from the others. All work is DataFrame
-operations: no Python runs on the executors.
+A line ends at a line break or after a sentence. From every line on, and back from every line, the shortest
+stretch with enough words gets a hash of its lines. These depend on the stretch alone, so they are the same
+in every document that holds a passage, and together they cover the whole passage. A stretch whose hash also
+occurs in a document of smaller id is removed. All work is DataFrame operations: no Python runs on the
+executors.
 """
 
 from __future__ import annotations
@@ -19,13 +19,12 @@ from carelens.sources.tables import read_table
 
 # A repeated stretch is removed from this many words on; shorter ones are common phrases.
 LEAST_WORDS = 25
-# Copies of one chunk that are compared in one group at most; a chunk with more is spread over several.
-GROUP = 500
-# The bit of the rolling hash that must be unset at a boundary: every second line on average.
-_BOUNDARY = 1 << 17
 _LINE_ENDS = ("\n", ". ")
 # Set after every line end to split there: plain replacement is far cheaper than a pattern on long texts.
 _MARK = "\x01"
+# Two small numbers share one long, the first in its upper half: far cheaper than structs in long arrays.
+_HALF = 32
+_LOWER = (1 << _HALF) - 1
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -46,27 +45,37 @@ def _plain(lines: Column) -> Column:
     return F.transform(lines, lambda x: F.btrim(x, F.lit(" \t\r\n")))
 
 
-def _chunks(text: str) -> Column:
-    """Every boundary of a text: ``key`` of its first two lines, ``at``, and the neighbouring boundaries."""
+def _reach(words: Column, least_words: int) -> Column:
+    """For every line, how many lines from it on hold ``least_words`` words; null where the text ends before."""
+    # The lines taken so far and their words. Every line counts as a word at least, so that many lines are enough.
+    add = lambda taken, n: F.when(taken.bitwiseAND(F.lit(_LOWER)) < least_words, taken + n + F.lit(1 << _HALF)).otherwise(taken)
+    within = lambda i, most: F.aggregate(
+        F.slice(words, i + 1, most), F.lit(0).cast("long"), add,
+        lambda taken: F.when(taken.bitwiseAND(F.lit(_LOWER)) >= least_words, F.shiftright(taken, _HALF).cast("int")))
+    # A few lines mostly are enough; all that could be needed are looked at only where they are not.
+    return F.transform(words, lambda _, i: F.coalesce(within(i, 5), within(i, least_words)))
 
-    def boundaries(rolled: Column) -> Column:
-        there = F.filter(F.sequence(F.lit(0), F.size(rolled) - 2),
-                         lambda i: F.get(rolled, i).bitwiseAND(F.lit(_BOUNDARY)) == 0)
-        return _let(there, lambda b: F.transform(b, lambda at, j: F.struct(
-            F.get(rolled, at).alias("key"), at.alias("at"), F.coalesce(F.get(b, j - 1), F.lit(0)).alias("low"),
-            F.coalesce(F.get(b, j + 1) + 1, F.size(rolled)).alias("high"))))
 
-    def rolling(keys: Column) -> Column:
-        return F.transform(keys, lambda k, i: F.shiftleft(k, 1).bitwiseXOR(F.coalesce(F.get(keys, i + 1), F.lit(0))))
+def _stretches(text: str, least_words: int) -> Column:
+    """The shortest stretches with enough words from and up to every line: ``key``, ``check``, ``start`` and ``end``."""
 
-    hashes = F.transform(_plain(_lines(text)), lambda x: F.xxhash64(x))
-    return _let(hashes, lambda k: F.when(F.size(k) > 1, _let(rolling(k), boundaries)))
+    def pack(start: Column, end: Column) -> Column:
+        return F.shiftleft(start.cast("long"), _HALF) + end
 
+    def places(words: Column) -> Column:
+        size = F.size(words)
+        ahead = F.transform(_reach(words, least_words), lambda k, i: pack(i, i + k))
+        behind = _let(F.reverse(words), lambda w: F.transform(_reach(w, least_words), lambda k, i: pack(size - i - k, size - i)))
+        return F.filter(F.array_union(ahead, behind), lambda x: x.isNotNull())
 
-def _agreeing(own: Column, other: Column) -> Column:
-    """How many first elements of two arrays are equal."""
-    differ = F.array_position(F.zip_with(own, other, lambda a, b: a.eqNullSafe(b)), False)
-    return F.when(differ == 0, F.size(own)).otherwise(differ.cast("int") - 1)
+    def hashed(lines: Column) -> Column:
+        words = F.transform(lines, lambda x: F.size(F.split(x, r"\s+")))
+        return F.transform(_let(words, places), lambda x: _let(
+            F.struct(F.shiftright(x, _HALF).cast("int").alias("start"), x.bitwiseAND(F.lit(_LOWER)).cast("int").alias("end")),
+            lambda s: _let(F.slice(lines, s["start"] + 1, s["end"] - s["start"]), lambda own: F.struct(
+                F.xxhash64(own).alias("key"), F.hash(own).alias("check"), s["start"].alias("start"), s["end"].alias("end")))))
+
+    return _let(_plain(_lines(text)), hashed)
 
 
 def _merged(spans: Column) -> Column:
@@ -96,41 +105,26 @@ def _cut(text: str, spans: str, least_words: int) -> Column:
     return _let(_lines(text), without)
 
 
-def repeated_spans(docs: DataFrame) -> DataFrame:
+def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``doc_id`` and ``spans`` of lines that also stand in a document of smaller id."""
-    named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
-    chunks = stored(named.select("doc_id", F.inline(_chunks("text"))), "lines")
-    shared = (chunks.groupBy("key").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"),
-                                        F.ceil(F.count("*") / GROUP).cast("int").alias("groups"))
-              .where("owner < last").select("key", "owner", "groups"))
-    wanted = stored(chunks.join(shared, "key").groupBy("doc_id").agg(
-        F.collect_list(F.struct("key", "at", "low", "high", "owner", "groups")).alias("chunks")), "lines")
-    # Per chunk its lines from the boundary on, and those before it from the nearest backwards.
-    texts = (named.join(wanted, "doc_id").select("doc_id", _let(_plain(_lines("text")), lambda lines: F.transform(
-        "chunks", lambda c: F.struct(
-            c["key"].alias("key"), c["owner"].alias("owner"), c["groups"].alias("groups"), c["at"].alias("at"),
-            F.slice(lines, c["at"] + 1, c["high"] - c["at"]).alias("ahead"),
-            F.reverse(F.slice(lines, c["low"] + 1, c["at"] - c["low"])).alias("behind")))).alias("chunks"))
-        .select("doc_id", F.inline("chunks")))
-    first = (texts.where("doc_id = owner").groupBy("key", "groups").agg(F.min(F.struct("at", "ahead", "behind")).alias("first"))
-             .select("key", "first", F.explode(F.sequence(F.lit(0), F.col("groups") - 1)).alias("group")))
-    ahead, behind = _agreeing(F.col("ahead"), F.col("first.ahead")), _agreeing(F.col("behind"), F.col("first.behind"))
-    spans = (texts.where("doc_id <> owner").withColumn("group", F.pmod(F.xxhash64("doc_id"), "groups").cast("int"))
-             .join(first, ["key", "group"])
-             .select("doc_id", F.col("at"), ahead.alias("more"), behind.alias("less")).where("more > 1")
-             .select("doc_id", F.struct((F.col("at") - F.col("less")).alias("start"),
-                                        (F.col("at") + F.col("more")).alias("end")).alias("span")))
-    return spans.groupBy("doc_id").agg(_merged(F.collect_set("span")).alias("spans"))
+    named = docs.where("doc_id is not null and text is not null")
+    found = stored(named.select("doc_id", F.inline(_stretches("text", least_words))), "lines")
+    # Both hashes together have 96 bits: different stretches do not meet by chance.
+    # Stored, so that the join below can split a stretch that very many documents hold over several tasks.
+    shared = stored(found.groupBy("key", "check").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
+                    .where("owner < last").drop("last"), "lines")
+    return (found.join(shared, ["key", "check"]).where("doc_id <> owner")
+            .groupBy("doc_id").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans")))
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """``docs`` without passages of ``least_words`` words or more that a document of smaller id holds too.
 
-    A passage is at least two lines. The document of smallest id keeps it, so no text is lost everywhere. All
+    A passage is one or more whole lines. The document of smallest id keeps it, so no text is lost everywhere. All
     rows and columns stay; a text that is repeated as a whole becomes empty. Null and empty texts, and rows
     without an id, are unchanged. Rows repeated with the same id count as one document and are cut alike.
     """
-    spans = stored(repeated_spans(docs), "lines").select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
+    spans = stored(repeated_spans(docs, least_words), "lines").select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
     text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(_cut("text", "__spans", least_words))
     return docs.join(spans, F.col("doc_id") == F.col("__doc"), "left").withColumn("text", text).select(docs.columns)
 

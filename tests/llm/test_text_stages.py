@@ -90,6 +90,23 @@ def test_short_repeats_and_marks_stay(spark):
     assert sorted(map(tuple, lines.remove_repeated_lines(frame).collect())) == rows
 
 
+def test_every_repeated_stretch_is_found(spark):
+    # Made-up lines of 1 to 30 words; passages of one to five lines are copied between the texts.
+    rng = np.random.default_rng(4)
+    line = lambda: " ".join(f"w{n}" for n in rng.integers(0, 10**6, rng.choice([1, 2, 8, 13, 30])))
+    shared = [[line() for _ in range(rng.integers(1, 6))] for _ in range(20)]
+    texts = [[x for _ in range(4) for x in [line(), *shared[rng.integers(20)]]] for _ in range(60)]
+    held, wanted = set(), {}
+    for i, own in enumerate(texts):
+        parts = {(a, b): tuple(own[a:b]) for a in range(len(own)) for b in range(a + 1, len(own) + 1)
+                 if len(" ".join(own[a:b]).split()) >= lines.LEAST_WORDS}
+        gone = {n for (a, b), part in parts.items() if part in held for n in range(a, b)}
+        wanted[i] = "".join(x + "\n" for n, x in enumerate(own) if n not in gone)
+        held.update(parts.values())
+    frame = spark.createDataFrame([(i, "".join(x + "\n" for x in own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()} == wanted
+
+
 # --- benchmark passages ---
 
 def test_hits_equal_brute_force(spark, tiny):
