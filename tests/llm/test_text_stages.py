@@ -107,6 +107,13 @@ def test_every_repeated_stretch_is_found(spark):
     assert {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()} == wanted
 
 
+def test_copies_that_share_only_their_opening_with_the_first_document(spark):
+    rows = [(1, "The same opening line. And a second one. Then it goes its own way."),
+            (2, f"The same opening line. And a second one. {PASSAGE}"), (3, f"The same opening line. And a second one. {PASSAGE}")]
+    out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.text for r in out} == {**dict(rows), 3: ""}
+
+
 # --- benchmark passages ---
 
 def test_hits_equal_brute_force(spark, tiny):
