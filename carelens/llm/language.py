@@ -17,9 +17,11 @@ from pyspark.sql import functions as F
 from carelens.llm.frames import learning_row, pieces
 from carelens.sources.tables import read_table
 
-# Reference text per language: whole texts of about SAMPLE_TEXTS documents, up to REFERENCE_CHARS in all.
+# Reference text per language: texts of about SAMPLE_TEXTS documents, up to REFERENCE_CHARS in all. Whole texts of
+# up to WHOLE_CHARS come first; where they do not suffice, the beginnings of longer ones follow.
 SAMPLE_TEXTS = 300
 REFERENCE_CHARS = 24_000
+WHOLE_CHARS = 6_000
 UNKNOWN = "und"
 # Letters in one lane; a lane's last phrase counts as ended.
 LANE = 192
@@ -148,10 +150,11 @@ def learn_languages(docs: DataFrame) -> CrossParser:
     sizes = F.broadcast(known.groupBy("lang").agg(F.count("*").alias("size")))
     chosen = known.join(sizes, "lang").withColumn("place", place).where(F.col("place") * F.col("size") < SAMPLE_TEXTS).drop("size")
     # About SAMPLE_TEXTS ids per language: safe to broadcast at any size of the table.
-    rows = (docs.select("doc_id", "text").where(F.length("text").between(1, REFERENCE_CHARS // 4))
+    rows = (docs.where("text <> ''")
+            .select("doc_id", F.substring("text", 1, WHOLE_CHARS).alias("text"), (F.length("text") > WHOLE_CHARS).alias("cut"))
             .join(F.broadcast(chosen), "doc_id").collect())
     references: dict[str, str] = {}
-    for row in sorted(rows, key=lambda r: (r.lang, r.place, r.text)):
+    for row in sorted(rows, key=lambda r: (r.lang, r.cut, r.place, r.text)):
         if len(references.setdefault(row.lang, "")) < REFERENCE_CHARS:
             references[row.lang] += row.text + " "
     return CrossParser(references)

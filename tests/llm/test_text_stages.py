@@ -220,6 +220,12 @@ def test_held_out_languages(spark, data_root):
     assert out.where("held_out").agg(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_language_with_long_texts_only_is_learned(spark):
+    rows = [(i, "the cat sat on the mat " * 9, "en") for i in range(9)] + [(i, "der hund lag auf dem rasen " * 900, "de") for i in range(9, 18)]
+    parser = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert [r["lang"] for r in parser.predict(["the cat sat", "der hund lag"])] == ["en", "de"]
+
+
 def test_texts_without_letters_have_no_language(spark, docs):
     rows = language.predict_languages(docs, language.CrossParser({"en": "some words"})).collect()
     assert [r.language.lang for r in rows if not re.search("[a-z]", r.text or "")] == ["und"] * 3
