@@ -108,10 +108,13 @@ def test_every_repeated_stretch_is_found(spark):
 
 
 def test_copies_that_share_only_their_opening_with_the_first_document(spark):
-    rows = [(1, "The same opening line. And a second one. Then it goes its own way."),
-            (2, f"The same opening line. And a second one. {PASSAGE}"), (3, f"The same opening line. And a second one. {PASSAGE}")]
+    rows, wanted = [], {}
+    for i in range(0, 36, 3):
+        opening, rest = f"Opening line {i}. And a second one {i}. ", " ".join(f"w{i}x{n}" for n in range(30))
+        rows += [(i, opening + "Then it goes its own way."), (i + 1, opening + rest), (i + 2, opening + rest)]
+        wanted[i + 2] = ""
     out = lines.remove_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()
-    assert {r.doc_id: r.text for r in out} == {**dict(rows), 3: ""}
+    assert {r.doc_id: r.text for r in out} == {**dict(rows), **wanted}
 
 
 # --- benchmark passages ---
