@@ -17,7 +17,7 @@ from carelens.operators.timeseries import (backtest_fitted, baseline_forecasts,
 from carelens.plans.directory import latest_per_id, read_directory
 from carelens.session import shared_root, state_path
 from carelens.sources.state import append_missing_editions
-from carelens.sources.tables import write_and_read
+from carelens.sources.tables import list_files, read_editions, write_and_read
 
 # Support establishment type by code prefix, and every (type, sector) cell of the history.
 SUPPORT_TYPE_BY_PREFIX = {"62441": "Guardería", "62331": "Residencia / asilo", "62412": "Centro de día"}
@@ -194,6 +194,16 @@ def append_new_editions(spark: SparkSession, source: str, state: str | None = No
 
     return append_missing_editions(spark, state, editions, missing, schema)
 
+
+def edition_file_counts(spark: SparkSession, folder: str, encoding: str = "ISO-8859-1") -> DataFrame:
+    """Records per edition and support code in the CSV files below ``folder``, as editions are delivered.
+
+    Headers may differ between editions; see ``read_editions``. Every record counts, repeated ones included.
+    """
+    records = read_editions(spark, list_files(spark, folder, ".csv"), "codigo_act", "codigo_act", encoding)
+    return records.where(F.col("codigo_act").isin(*SUPPORT_CODES)).groupBy("edicion", "codigo_act").agg(F.count("*").alias("records"))
+
+
 # Reference SQL for DuckDB: support establishments per edition, type and sector with a Total row.
 SUPPLY_HISTORY_SQL = """
 WITH s AS (SELECT * FROM (SELECT edicion, id, trim(codigo_act) AS c, row_number() OVER (PARTITION BY id, edicion

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import csv
+import io
+import re
+from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,25 +59,58 @@ def read_text_csv(spark: SparkSession, path: str, encoding: str = "UTF-8") -> Da
     return df
 
 
-def read_editions(spark: SparkSession, paths: dict[str, str], column_like: str, value_name: str = "value") -> DataFrame:
-    """Read many CSV snapshots whose headers differ, keeping one column per snapshot.
+_EDITION = r"(?<![0-9])([0-9]{4}_[0-9]{2})(?![0-9])"
+_HEADER_BYTES = 1 << 16
+
+
+def list_files(spark: SparkSession, path: str, suffix: str = "") -> list[str]:
+    """Data files below ``path``, at any depth, whose name ends in ``suffix`` (markers and hidden files left out)."""
+    fs, root = _fs(spark, path)
+    found, files = [], fs.listFiles(root, True)
+    while files.hasNext():
+        f = files.next().getPath()
+        if f.getName().endswith(suffix) and not f.getName().startswith(("_", ".")):
+            found.append(f.toString())
+    return sorted(found)
 
-    ``paths`` maps an edition label to its file. In each file the column is the first whose name contains
-    ``column_like`` (case-insensitive); it is trimmed and tagged with the edition. Files are read as text
-    and unioned, so the union's plan has one scan per file layout.
+
+def _header(spark: SparkSession, path: str, encoding: str) -> tuple[str, ...]:
+    """Column names of a CSV file; only its beginning is read."""
+    fs, p = _fs(spark, path)
+    stream = fs.open(p)
+    try:
+        start = bytes(stream.readNBytes(_HEADER_BYTES))
+    finally:
+        stream.close()
+    # A character may be cut at the end of what was read, which lies beyond the header.
+    return tuple(next(csv.reader(io.StringIO(start.decode(encoding, "replace").lstrip("\ufeff"), newline="")), ()))
+
+
+def read_editions(spark: SparkSession, files: list[str], column_like: str, value_name: str = "value", encoding: str = "UTF-8") -> DataFrame:
+    """One column of many CSV snapshots whose headers differ: ``edicion`` and the trimmed value of every record.
+
+    The edition ('YYYY_MM') is the last one in a file's path. The column is the one whose name contains ``column_like``
+    in any case; a file without such a column, or with several, is an error. Files with the same header are read
+    by one scan, however many they are. Quoted values may hold line breaks, so a file is never split: large
+    editions should come in several files.
     """
-    want = column_like.lower()
-    out = None
-    for edition, path in sorted(paths.items()):
-        df = read_text_csv(spark, path)
-        match = [c for c in df.columns if want in c.lower()]
-        if not match:
-            raise ValueError(f"no column like {column_like!r} in {path}")
-        part = df.select(F.lit(edition).alias("edicion"), F.trim(F.col(f"`{match[0]}`")).alias(value_name))
-        out = part if out is None else out.unionByName(part)
-    if out is None:
-        raise ValueError("no editions given")
-    return out
+    layouts: dict[tuple[int, int], list[str]] = {}
+    with ThreadPoolExecutor(16) as pool:
+        headers = pool.map(lambda f: _header(spark, f, encoding), files)
+        for path, header in zip(files, headers):
+            places = [i for i, name in enumerate(header) if column_like.lower() in name.lower()]
+            if len(places) != 1:
+                raise ValueError(f"{len(places)} columns like {column_like!r} in {path}")
+            if not re.search(_EDITION, path):
+                raise ValueError(f"no edition in the path {path}")
+            layouts.setdefault((len(header), places[0]), []).append(path)
+    if not layouts:
+        raise ValueError("no edition files given")
+    reader = spark.read.options(header=True, quote='"', escape='"', encoding=encoding, multiLine=True)
+    parts = [reader.schema(", ".join(f"c{i} string" for i in range(width))).csv(own).select(
+                F.regexp_extract("_metadata.file_path", f".*{_EDITION}", 1).alias("edicion"), F.trim(f"c{place}").alias(value_name))
+             for (width, place), own in sorted(layouts.items())]
+    return reduce(DataFrame.unionAll, parts)
 
 
 def read_layer(spark: SparkSession, path: str, columns: list[str], fallback=None) -> DataFrame:

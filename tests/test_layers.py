@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from carelens.operators.ranking import canonical_sort
 from carelens.sources.landing import stamp_provenance
-from carelens.sources.tables import read_editions, read_layer, read_text_csv, write_layer
+from carelens.plans.supply import edition_file_counts
+from carelens.sources.tables import list_files, read_editions, read_layer, read_text_csv, write_layer
 
 
 def test_text_csv_keeps_keys_as_text(spark, tmp_path):
@@ -22,13 +23,34 @@ def test_text_csv_keeps_keys_as_text(spark, tmp_path):
 
 
 def test_read_editions_picks_column_by_name(spark, tmp_path):
-    a, b = tmp_path / "a.csv", tmp_path / "b.csv"
+    a, b = tmp_path / "2016_03.csv", tmp_path / "edicion=2019_04" / "part.csv"
+    b.parent.mkdir()
     a.write_text("id,Codigo_Act,x\n1, 624411 ,a\n")
     b.write_text("ID,CODIGO_ACT_2019\n2,623311\n")
-    rows = sorted(tuple(r) for r in read_editions(spark, {"2016_03": str(a), "2019_04": str(b)}, "codigo_act").collect())
+    files = list_files(spark, str(tmp_path), ".csv")
+    assert len(files) == 2
+    rows = sorted(tuple(r) for r in read_editions(spark, files, "codigo_act").collect())
     assert rows == [("2016_03", "624411"), ("2019_04", "623311")]
-    with pytest.raises(ValueError):
-        read_editions(spark, {"x": str(a)}, "nothing")
+    with pytest.raises(ValueError, match="0 columns"):
+        read_editions(spark, files, "nothing")
+    with pytest.raises(ValueError, match="no edition"):
+        read_editions(spark, [], "x")
+    b.write_text("CODIGO_ACT,codigo_act_2\n1,2\n")
+    with pytest.raises(ValueError, match="2 columns"):
+        read_editions(spark, files, "codigo_act")
+
+
+def test_many_edition_files_take_one_scan_per_layout(spark, tmp_path):
+    # Made-up directory files in Latin-1 with quotes, commas and line breaks inside names.
+    layouts = ["id,nombre,codigo_act\n1,\"Año \"\"uno\"\",\n624411,x\",624411 \n", "CODIGO_ACT,nombre\n623311,\"a\r\nb\"\n", "Clave Codigo_Act SCIAN,id,nombre\n461110,1,ñ\n"]
+    for i in range(60):
+        (tmp_path / f"{1960 + i}_05.csv").write_bytes(layouts[i % 3].encode("latin-1"))
+    (tmp_path / "_SUCCESS.csv").write_text("")
+    rows = read_editions(spark, list_files(spark, str(tmp_path), ".csv"), "codigo_act", encoding="ISO-8859-1")
+    assert rows._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 3
+    got = {r.edicion: r.value for r in rows.collect()}
+    assert got == {f"{1960 + i}_05": ("624411", "623311", "461110")[i % 3] for i in range(60)} and rows.count() == 60
+    assert edition_file_counts(spark, str(tmp_path)).count() == 40
 
 
 def test_layers_refill_and_read(spark, tmp_path):
