@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from carelens.operators.quantiles import group_medians
+from carelens.operators.scalars import with_global
+
 
 def eta_squared(df: DataFrame, y: str, group: str) -> DataFrame:
     """Share of the variance of ``y`` explained by ``group``: between / total sum of squares.
@@ -17,8 +23,6 @@ def eta_squared(df: DataFrame, y: str, group: str) -> DataFrame:
     g = v.groupBy(group).agg(F.count(F.lit(1)).alias("n"), F.avg(y).alias("m"), F.var_pop(y).alias("v"))
     tot = g.agg(F.sum("n").alias("_total_n"), (F.sum(F.col("n") * F.col("m")) / F.sum("n")).alias("_total_mean"),
                 F.count(F.lit(1)).alias("groups"))
-    from carelens.operators.scalars import with_global
-
     j = with_global(g, tot)
     s = j.agg(F.first("_total_n").alias("zones"), F.first("groups").alias("districts"),
               F.sum(F.col("n") * F.pow(F.col("m") - F.col("_total_mean"), 2)).alias("between"),
@@ -73,14 +77,17 @@ def profile_columns(df: DataFrame, cols: list[str], against: str) -> DataFrame:
     return out.select("column_name", "rows", "nulls", "mean", "stddev", "min", "q1", "median", "q3", "max", "corr_burden")
 
 
-def impute_group_median(df: DataFrame, cols: list[str], group: str, flag: str = "imputed") -> DataFrame:
-    """Fill NULLs with the group's interpolated median (NULL if the group has no value) and flag rows that
-    had any gap. Medians come from one aggregate joined back on the group key."""
-    med = df.groupBy(group).agg(*[F.percentile(c, 0.5).alias(f"_m_{c}") for c in cols])
-    gap = F.lit(False)
-    for c in cols:
-        gap = gap | F.col(c).isNull()
-    j = df.withColumn(flag, gap).join(med, group, "left")
-    for c in cols:
-        j = j.withColumn(c, F.coalesce(F.col(c), F.col(f"_m_{c}")))
-    return j.drop(*[f"_m_{c}" for c in cols])
+def impute_group_median(df: DataFrame, cols: list[str], group: str, flag: str = "imputed", overall: bool = False) -> DataFrame:
+    """Fill NULLs with the group's interpolated median and flag rows that had any gap.
+
+    A group without any value keeps its NULLs, or takes the median of all rows if ``overall`` is set. Medians
+    are joined back on the group key.
+    """
+    gap = reduce(or_, [F.col(c).isNull() for c in cols])
+    fill = lambda medians: medians.withColumnsRenamed({c: f"_m_{c}" for c in cols})
+    put = lambda rows: rows.withColumns({c: F.coalesce(F.col(c), F.col(f"_m_{c}")) for c in cols}).drop(*[f"_m_{c}" for c in cols])
+    filled = put(df.withColumn(flag, gap).join(fill(group_medians(df, cols, [group])), group, "left"))
+    if not overall:
+        return filled
+    whole = group_medians(df.withColumn("_all", F.lit(1)), cols, ["_all"]).drop("_all")
+    return put(with_global(filled, fill(whole)))

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 FLOWS = "_flows"
+# Powers of ten that a discount factor may have, so that flows divided by it stay within a double.
+_DIGITS = 280
 
 
 def monthly_rate(annual: float) -> float:
@@ -43,9 +45,11 @@ def irr_monthly(flows: str = FLOWS, lo: float = -0.99, hi: float = 1.0, steps: i
     """Monthly IRR by bisection on [lo, hi]; NULL when NPV has the same sign at both ends.
 
     Each step halves the bracket towards the sign change and stops once |NPV(mid)| < ``tol``;
-    the result is the last midpoint evaluated.
+    the result is the last midpoint evaluated. In ledgers of many months the bracket starts higher, at the rate
+    whose last discount factor is still a number.
     """
-    f_lo = npv_sql(repr(lo), flows, "x0", "a0")
+    low = f"greatest({lo!r}D, power(10D, -{_DIGITS}D / greatest(1, element_at({flows}, -1).t)) - 1D)"
+    f_lo = npv_sql(low, flows, "x0", "a0")
     f_hi = npv_sql(repr(hi), flows, "x1", "a1")
     f_mid = npv_sql("m", flows, "x2", "a2")
     step = (
@@ -54,7 +58,7 @@ def irr_monthly(flows: str = FLOWS, lo: float = -0.99, hi: float = 1.0, steps: i
         "WHEN st.flo * q.fm < 0 THEN named_struct('lo', st.lo, 'hi', q.m, 'flo', st.flo, 'mid', q.m, 'done', false) "
         "ELSE named_struct('lo', q.m, 'hi', st.hi, 'flo', q.fm, 'mid', q.m, 'done', false) END)"
     ).replace("{tol}", repr(tol))
-    init = f"named_struct('lo', {lo!r}D, 'hi', {hi!r}D, 'flo', {f_lo}, 'mid', CAST(NULL AS DOUBLE), 'done', false)"
+    init = f"named_struct('lo', {low}, 'hi', {hi!r}D, 'flo', {f_lo}, 'mid', CAST(NULL AS DOUBLE), 'done', false)"
     loop = f"aggregate(sequence(1, {steps}), {init}, (s, i) -> CASE WHEN s.done THEN s ELSE {step} END)"
     return F.expr(f"CASE WHEN ({f_lo}) * ({f_hi}) > 0 THEN CAST(NULL AS DOUBLE) ELSE ({loop}).mid END")
 

@@ -57,3 +57,16 @@ def exact_quantiles(df: DataFrame, x: str, by: list[str], qs: list[float], accur
         v1 = _value_at(f"_in{i}", f"_below{i}", k1)
         out.append(F.expr(f"({v0}) + ({pos} - floor({pos})) * (({v1}) - ({v0}))").alias(f"q{i}"))
     return g.select(*by, F.col("n").cast("bigint"), *out)
+
+
+def overall_quantile(df: DataFrame, x: str, q: float, name: str) -> DataFrame:
+    """One row with the interpolated quantile of ``x`` over all rows; no row if there is no value."""
+    whole = df.select(F.lit(1).alias("_all"), x)
+    return exact_quantiles(whole, x, ["_all"], [q]).select(F.col("q0").alias(name))
+
+
+def group_medians(df: DataFrame, cols: list[str], by: list[str]) -> DataFrame:
+    """Per group: the interpolated median of every column, under the column's name, from one pass over the rows."""
+    long = df.select(*by, F.inline(F.array(*[F.struct(F.lit(c).alias("_col"), F.col(c).cast("double").alias("_value")) for c in cols])))
+    medians = exact_quantiles(long, "_value", [*by, "_col"], [0.5])
+    return medians.groupBy(*by).agg(*[F.max(F.when(F.col("_col") == c, F.col("q0"))).alias(c) for c in cols])

@@ -16,6 +16,8 @@ from carelens.sources.tables import read_table, write_and_read
 
 COUNT_COLUMNS = ("POBTOT", "POBFEM", "P_0A2", "P_3A5", "P_12YMAS_F", "P_15YMAS_F", "P_60YMAS_F",
                  "PCDISC_MOT2", "PE_INAC_F", "PEA_F", "TOTHOG", "HOGJEF_F")
+# Counts of the census profile table, which has the same rows.
+PROFILE_COLUMNS = ("P_6A11", "P_12A14", "P_60YMAS", "P_15A17_F", "P_18A24_F", "P_15A49_F", "POCUPADA_F", "PHOGJEF_F", "POBHOG")
 KEY_COLUMNS = ("ENTIDAD", "MUN", "LOC", "AGEB")
 
 
@@ -44,8 +46,8 @@ def level_key(level: str, ent, mun, loc, ageb):
     return {"entidad": e, "municipio": F.concat(e, m), "localidad": F.concat(e, m, l)}.get(level, F.concat(e, m, l, a))
 
 
-def typed_census(census: DataFrame, level: str | None = None) -> DataFrame:
-    """Census rows with level, key, district and integer counts (sentinels as NULL); copies once.
+def typed_census(census: DataFrame, level: str | None = None, counts: tuple[str, ...] = COUNT_COLUMNS) -> DataFrame:
+    """Census rows with level, key, district and integer ``counts`` (sentinels as NULL); copies once.
 
     With ``level`` only that level's rows are kept, selected on the raw marker; without it every row is
     typed and an unknown marker fails the job.
@@ -61,7 +63,7 @@ def typed_census(census: DataFrame, level: str | None = None) -> DataFrame:
         clave = None
     cols = [nivel.alias("nivel"), F.trim("ENTIDAD").alias("cve_ent"), pad_district("MUN").alias("cve_mun"),
             F.col("NOM_MUN").alias("nom_mun")]
-    cols += [int_from_text(c).alias(c.lower()) for c in COUNT_COLUMNS]
+    cols += [int_from_text(c).alias(c.lower()) for c in counts]
     cols += [decimal_from_text("GRAPROES_F", 4, 2).alias("graproes_f"),
              decimal_from_text("PROM_OCUP", 6, 2).cast("double").alias("prom_ocup"), *[F.col(k) for k in KEY_COLUMNS]]
     if clave is not None:

@@ -20,13 +20,11 @@ DEFAULT_RATES = (0.08, 0.12, 0.16)
 ROW_FIELDS = ("ingresos", "costo_variable", "costos_fijos", "horas_mes", "familias")
 
 
-def ledgers(spark: SparkSession, source: str, review: int = 12, include_training: bool = True) -> DataFrame:
+def ledgers(spark: SparkSession, source: str, review: int = 12) -> DataFrame:
     """One row per scenario ledger with its flows, hours, last and review rows and capital parts."""
     df = read_table(spark, source, "project_ledger")
     row = F.struct(*[F.col(c) for c in ROW_FIELDS])
     first_costs = F.col("costos_fijos") + F.col("costo_variable")
-    if include_training:
-        first_costs = first_costs + F.col("capacitacion")
     extra = [
         F.max("probabilidad").alias("_p"),
         F.max_by(row, "mes").alias("_last"),
@@ -107,7 +105,7 @@ def _capital() -> "F.Column":
 
 
 def capital_requirement(spark: SparkSession, source: str) -> DataFrame:
-    """Investment plus three months of first-month costs (fixed, variable and training), plus 10%."""
+    """Investment plus three months of first-month costs (fixed and variable, without training), plus 10%."""
     g = ledgers(spark, source)
     return g.select(*KEY, _capital().alias("capital"))
 
@@ -126,11 +124,11 @@ def expected_value(spark: SparkSession, source: str, review: int = 12, threshold
 def appraise_programme(spark: SparkSession, source: str, target: str | None = None, rate: float = RATE) -> DataFrame:
     """Scenario table: NPV, payback, annual IRR, capital and the programme's expected NPV on each row.
 
-    Capital here counts fixed and variable first-month costs (no training), as the programme sheet does.
+    Capital is that of ``capital_requirement``.
     """
     from pyspark.sql import Window
 
-    g = ledgers(spark, source, include_training=False)
+    g = ledgers(spark, source)
     s = g.select(*KEY, "_p", npv(rate).alias("npv_12"), payback(running_balances()).cast("int").alias("payback_month"),
                  annualise(irr_monthly()).alias("irr_annual"), _capital().alias("capital"))
     exp = F.sum(F.col("_p") * F.col("npv_12")).over(Window.partitionBy("programa"))
@@ -168,7 +166,7 @@ FROM c GROUP BY programa, escenario
 CAPITAL_REQUIREMENT_SQL = """
 SELECT programa, escenario,
   round((max(inversion) FILTER (WHERE mes = 0)
-         + 3 * max(costos_fijos + costo_variable + capacitacion) FILTER (WHERE mes = 1)) * 1.10, 2) AS capital
+         + 3 * max(costos_fijos + costo_variable) FILTER (WHERE mes = 1)) * 1.10, 2) AS capital
 FROM project_ledger GROUP BY programa, escenario
 """
 

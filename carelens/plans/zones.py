@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.codes import CARE_CODES, NURSERY_CODES, SUPPORT_CODES
 from carelens.functions.expr import to_decimal
+from carelens.operators.quantiles import overall_quantile
 from carelens.operators.scalars import with_global
 from carelens.operators.spatial import radius_count
 from carelens.plans.census import area_ratios
@@ -42,8 +43,7 @@ def zone_burden_frame(spark: SparkSession, source: str, edition: str = DEFAULT_E
                           {"nurseries_1km": code.isin(list(NURSERY_CODES)),
                            "support_1km": code.isin(list(SUPPORT_CODES))}, km=km)
     z = z.join(counts, "cvegeo_ageb", "left")
-    thr = z.filter(F.col("lat").isNotNull()).agg(F.percentile("burden", q).alias("threshold"))
-    z = with_global(z, thr)
+    z = with_global(z, overall_quantile(z.filter(F.col("lat").isNotNull()), "burden", q, "threshold"))
     located = F.col("lat").isNotNull()
     high = located & (F.col("burden") >= F.col("threshold"))
     return z.withColumn("high_need", F.coalesce(high, F.lit(False))) \

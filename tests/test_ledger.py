@@ -34,17 +34,28 @@ def test_irr_null_without_sign_change(spark):
     assert gather(df, ["p"]).select(irr_monthly()).first()[0] is None
 
 
-def test_capital_fixture(spark):
-    # Investment 226,000 plus three months' costs 335,220, plus 10%, gives 617,342.
-    assert round((226000 + 335220) * 1.10, 2) == 617342.0
-    df = spark.createDataFrame([(1, "b", 0.5, 0, 0.0, 0.0, 0.0, 0.0, 226000.0, -226000.0),
-                                (1, "b", 0.5, 1, 100000.0, 11740.0, 100000.0, 0.0, 0.0, -111740.0)],
-                               "programa long, escenario string, probabilidad double, mes int, ingresos double, "
-                               "costo_variable double, costos_fijos double, capacitacion double, inversion double, flujo double")
-    first = df.groupBy("programa", "escenario").agg(
-        F.max(F.when(F.col("mes") == 0, F.col("inversion"))).alias("_inv0"),
-        F.max(F.when(F.col("mes") == 1, F.col("costos_fijos") + F.col("costo_variable") + F.col("capacitacion"))).alias("_c1"))
-    assert first.select(programme._capital()).first()[0] == 617342.0
+def test_irr_of_long_ledgers(spark):
+    # Made-up ledgers of 200 and 3,000 months: an investment and equal monthly returns.
+    rows = [(n, t, -1000.0 if t == 0 else 15.0) for n in (200, 3000) for t in range(n)]
+    got = gather(spark.createDataFrame(rows, "p int, mes int, flujo double"), ["p"]).select("p", irr_monthly().alias("r")).collect()
+    for p, r in got:
+        assert 0 < r < 0.02 and abs(-1000 + sum(15.0 / (1 + r) ** t for t in range(1, p))) < 1e-3
+    assert len(got) == 2
+
+
+def test_capital_fixture(spark, tmp_path):
+    # Investment 226,000 plus three months' costs 335,220, plus 10%, gives 617,342; training does not count.
+    spark.createDataFrame([(1, "b", 0.5, 0, 0.0, 0.0, 0.0, 0.0, 0.0, 0.0, 226000.0, -226000.0),
+                           (1, "b", 0.5, 1, 4.0, 40.0, 100000.0, 11740.0, 100000.0, 5000.0, 0.0, -16740.0)],
+                          "programa long, escenario string, probabilidad double, mes int, familias double, horas_mes double, ingresos double, "
+                          "costo_variable double, costos_fijos double, capacitacion double, inversion double, flujo double"
+                          ).write.parquet(f"{tmp_path}/project_ledger.parquet")
+    assert programme.capital_requirement(spark, str(tmp_path)).first().capital == 617342.0
+
+
+def test_capital_is_that_of_the_appraisal(spark, sf, tmp_path):
+    appraised = {(r.programa, r.escenario): r.capital for r in programme.appraise_programme(spark, sf, str(tmp_path / "t")).collect()}
+    assert appraised == {(r.programa, r.escenario): r.capital for r in programme.capital_requirement(spark, sf).collect()}
 
 
 def test_expected_value_fixture(spark):
