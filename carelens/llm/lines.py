@@ -1,10 +1,11 @@
-"""Remove passages that repeat across documents, by stretches of whole lines.
-
-A line ends at a line break or after a sentence. From every line on, and back from every line, the shortest
-stretch with enough words gets a hash of its lines. These depend on the stretch alone, so they are the same
-in every document that holds a passage, and together they cover the whole passage. A stretch whose hash also
-occurs in a document of smaller id is removed. All work is DataFrame operations: no Python runs on the
-executors.
+"""Remove passages that repeat across documents, by content-defined chunks of whole lines.
+
+A line ends at a line break or after a sentence. From every line on, the shortest stretch with enough words has a
+rolling hash over the hashes of its lines. Where that is the least of all stretches that start within it, a
+chunk begins: so boundaries depend on the nearby text alone, wherever a passage stands, and every passage of
+twice as many words as a chunk holds a whole one. Chunks with the same hash in several documents are compared byte by byte
+with the one in the document of smallest id, together with the lines around them, and removed as far as
+these agree. All work is DataFrame operations: no Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from carelens.llm.frames import stored
 from carelens.sources.tables import read_table
 
-# A repeated stretch is removed from this many words on; shorter ones are common phrases.
+# A repeated passage is removed from this many words on; shorter ones are common phrases.
 LEAST_WORDS = 25
 _LINE_ENDS = ("\n", ". ")
 # Set after every line end to split there: plain replacement is far cheaper than a pattern on long texts.
@@ -56,26 +57,56 @@ def _reach(words: Column, least_words: int) -> Column:
     return F.transform(words, lambda _, i: F.coalesce(within(i, 5), within(i, least_words)))
 
 
-def _stretches(text: str, least_words: int) -> Column:
-    """The shortest stretches with enough words from and up to every line: ``key``, ``check``, ``start`` and ``end``."""
+def _words(lines: Column) -> Column:
+    """Words of every line, by its spaces."""
+    return F.transform(lines, lambda x: F.length(x) - F.length(F.replace(x, F.lit(" "), F.lit(""))) + 1)
+
+
+def _chunks(text: str, chunk_words: int) -> Column:
+    """The chunks of a text: hash ``key``, first line ``start`` and number of ``lines``."""
+
+    def keyed(hashes: Column, reach: Column) -> Column:
+        return F.transform(reach, lambda k, i: F.when(k.isNotNull(), F.xxhash64(F.slice(hashes, i + 1, k))))
+
+    def chosen(keys: Column, reach: Column) -> Column:
+        # The least hash among the stretches that start within this one.
+        least = F.transform(reach, lambda k, i: F.when(k.isNotNull(), _let(
+            F.slice(keys, i + 1, k), lambda own: (i + F.array_position(own, F.array_min(own)) - 1).cast("int"))))
+        return F.transform(F.array_distinct(F.array_compact(least)), lambda i: F.struct(
+            F.get(keys, i).alias("key"), i.alias("start"), F.get(reach, i).alias("lines")))
+
+    return _let(_plain(_lines(text)), lambda lines: _let(_reach(_words(lines), chunk_words), lambda reach: _let(
+        keyed(F.transform(lines, lambda x: F.xxhash64(x)), reach), lambda keys: chosen(keys, reach))))
+
+
+def _surroundings(text: str, wanted: str, chunk_words: int) -> Column:
+    """The text's ``wanted`` chunks with their lines and those around them, which may belong to the same passage."""
+
+    def pieces(lines: Column, words: Column) -> Column:
+        # A passage goes on for fewer than this many words before its first chunk and after its last one.
+        ahead, behind = _reach(words, 2 * chunk_words), F.reverse(_reach(F.reverse(words), 2 * chunk_words))
+        whole = F.size(lines)
+        return F.transform(F.col(wanted), lambda c: _let(c["start"] + c["lines"], lambda end: F.struct(
+            c["key"].alias("key"), F.slice(lines, c["start"] + 1, c["lines"]).alias("own"),
+            _let(F.coalesce(F.when(c["start"] > 0, F.get(behind, c["start"] - 1)), c["start"]),
+                 lambda n: F.reverse(F.slice(lines, c["start"] - n + 1, n))).alias("before"),
+            F.slice(lines, end + 1, F.coalesce(F.get(ahead, end), whole - end)).alias("after"))))
+
+    return _let(_plain(_lines(text)), lambda lines: _let(_words(lines), lambda words: pieces(lines, words)))
 
-    def pack(start: Column, end: Column) -> Column:
-        return F.shiftleft(start.cast("long"), _HALF) + end
 
-    def places(words: Column) -> Column:
-        size = F.size(words)
-        ahead = F.transform(_reach(words, least_words), lambda k, i: pack(i, i + k))
-        behind = _let(F.reverse(words), lambda w: F.transform(_reach(w, least_words), lambda k, i: pack(size - i - k, size - i)))
-        return F.filter(F.array_union(ahead, behind), lambda x: x.isNotNull())
+def _agreed(lines: Column, claims: str) -> Column:
+    """Spans of lines that are the same, byte by byte, as those of a claimed chunk and around it."""
 
-    def hashed(lines: Column) -> Column:
-        words = F.transform(lines, lambda x: F.size(F.split(x, r"\s+")))
-        return F.transform(_let(words, places), lambda x: _let(
-            F.struct(F.shiftright(x, _HALF).cast("int").alias("start"), x.bitwiseAND(F.lit(_LOWER)).cast("int").alias("end")),
-            lambda s: _let(F.slice(lines, s["start"] + 1, s["end"] - s["start"]), lambda own: F.struct(
-                F.xxhash64(own).alias("key"), F.hash(own).alias("check"), s["start"].alias("start"), s["end"].alias("end")))))
+    def same(others: Column, at: Callable[[Column], Column]) -> Column:
+        """How many of the other document's lines follow here one after another."""
+        differs = F.transform(others, lambda x, i: ~F.coalesce(F.get(lines, at(i)) == x, F.lit(False)))
+        return _let(F.array_position(differs, True).cast("int"), lambda first: F.when(first > 0, first - 1).otherwise(F.size(others)))
 
-    return _let(_plain(_lines(text)), hashed)
+    equal = F.filter(F.col(claims), lambda c: F.slice(lines, c["start"] + 1, F.size(c["own"])) == c["own"])
+    return _merged(F.transform(equal, lambda c: _let(c["start"] + F.size(c["own"]), lambda end: F.struct(
+        (c["start"] - same(c["before"], lambda i: c["start"] - 1 - i)).alias("start"),
+        (end + same(c["after"], lambda i: end + i)).alias("end")))))
 
 
 def _merged(spans: Column) -> Column:
@@ -91,42 +122,47 @@ def _merged(spans: Column) -> Column:
     return F.aggregate(F.array_sort(spans), F.array().cast(kind), lambda done, span: add(done, span).cast(kind))
 
 
-def _cut(text: str, spans: str, least_words: int) -> Column:
-    """The text without those spans of lines that have enough words."""
+def _cut(text: str, claims: str, least_words: int) -> Column:
+    """The text without those spans of lines that agree with a claimed chunk and have enough words."""
 
-    def without(lines: Column) -> Column:
+    def without(lines: Column, spans: Column) -> Column:
         words = lambda s: F.size(F.regexp_extract_all(F.array_join(F.slice(lines, s["start"] + 1, s["end"] - s["start"]), " "),
                                                       F.lit(r"\S+"), 0))
-        return _let(F.filter(F.col(spans), lambda s: words(s) >= least_words), lambda gone: F.array_join(F.transform(
+        return _let(F.filter(spans, lambda s: words(s) >= least_words), lambda gone: F.array_join(F.transform(
             F.sequence(F.lit(0), F.size(gone)),
             lambda i: _let(F.coalesce(F.get(gone, i - 1)["end"], F.lit(0)), lambda start: F.array_join(F.slice(
                 lines, start + 1, F.coalesce(F.get(gone, i)["start"], F.size(lines)) - start), ""))), ""))
 
-    return _let(_lines(text), without)
+    return _let(_lines(text), lambda lines: _let(_let(_plain(lines), lambda plain: _agreed(plain, claims)), lambda spans: without(lines, spans)))
 
 
-def repeated_spans(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``doc_id`` and ``spans`` of lines that also stand in a document of smaller id."""
-    named = docs.where("doc_id is not null and text is not null")
-    found = stored(named.select("doc_id", F.inline(_stretches("text", least_words))), "lines")
-    # Both hashes together have 96 bits: different stretches do not meet by chance.
-    # Stored, so that the join below can split a stretch that very many documents hold over several tasks.
-    shared = stored(found.groupBy("key", "check").agg(F.min("doc_id").alias("owner"), F.max("doc_id").alias("last"))
-                    .where("owner < last").drop("last"), "lines")
-    return (found.join(shared, ["key", "check"]).where("doc_id <> owner")
-            .groupBy("doc_id").agg(_merged(F.collect_set(F.struct("start", "end"))).alias("spans")))
+def claimed_chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
+    """``doc_id`` and ``claims``: its chunks whose hash also occurs in a document of smaller id, with that one's lines."""
+    named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
+    found = stored(named.select("doc_id", F.inline(_chunks("text", chunk_words))), "lines")
+    first = F.min(F.struct("doc_id", "start", "lines"))
+    # Stored, so that the joins below can split a chunk that very many documents hold over several tasks.
+    shared = stored(found.groupBy("key").agg(first.alias("first"), F.max("doc_id").alias("last")).where("first.doc_id < last")
+                    .select("key", F.col("first.doc_id").alias("owner"), "first.start", "first.lines"), "lines")
+    wanted = shared.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(F.struct("key", "start", "lines")).alias("wanted"))
+    # Texts are joined by sorting at every size: what is wanted of them grows with the corpus.
+    pieces = stored(named.dropDuplicates(["doc_id"]).join(wanted.hint("merge"), "doc_id")
+                    .select(F.col("doc_id").alias("owner"), F.inline(_surroundings("text", "wanted", chunk_words))), "lines")
+    return (found.select("doc_id", "key", "start").join(pieces, "key").where("doc_id <> owner")
+            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "own", "before", "after")).alias("claims")))
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
-    """``docs`` without passages of ``least_words`` words or more that a document of smaller id holds too.
+    """``docs`` without passages of whole lines and ``least_words`` words or more that a document of smaller id holds too.
 
-    A passage is one or more whole lines. The document of smallest id keeps it, so no text is lost everywhere. All
-    rows and columns stay; a text that is repeated as a whole becomes empty. Null and empty texts, and rows
-    without an id, are unchanged. Rows repeated with the same id count as one document and are cut alike.
+    Chunks have half as many words, so that every such passage holds one. The document of smallest id keeps the
+    passage, so no text is lost everywhere. All rows and columns stay; a text that is repeated as a whole becomes
+    empty. Null and empty texts, and rows without an id, are unchanged; an empty table stays empty. Rows
+    repeated with the same id count as one document, for which one of them is compared.
     """
-    spans = stored(repeated_spans(docs, least_words), "lines").select(F.col("doc_id").alias("__doc"), F.col("spans").alias("__spans"))
-    text = F.when(F.col("__spans").isNull(), F.col("text")).otherwise(_cut("text", "__spans", least_words))
-    return docs.join(spans, F.col("doc_id") == F.col("__doc"), "left").withColumn("text", text).select(docs.columns)
+    claims = claimed_chunks(docs, least_words // 2).select(F.col("doc_id").alias("__doc"), F.col("claims").alias("__claims"))
+    text = F.when(F.col("__claims").isNull(), F.col("text")).otherwise(_cut("text", "__claims", least_words))
+    return docs.join(claims.hint("merge"), F.col("doc_id") == F.col("__doc"), "left").withColumn("text", text).select(docs.columns)
 
 
 def deduplicated_lines(spark: SparkSession, source: str) -> DataFrame:

@@ -90,21 +90,49 @@ def test_short_repeats_and_marks_stay(spark):
     assert sorted(map(tuple, lines.remove_repeated_lines(frame).collect())) == rows
 
 
-def test_every_repeated_stretch_is_found(spark):
-    # Made-up lines of 1 to 30 words; passages of one to five lines are copied between the texts.
-    rng = np.random.default_rng(4)
+def made_up_texts(rng: np.random.Generator, passage_lines: int) -> tuple[list[list[str]], list[list[str]]]:
+    """Passages of up to ``passage_lines`` lines, and texts that hold some of them between lines of their own."""
     line = lambda: " ".join(f"w{n}" for n in rng.integers(0, 10**6, rng.choice([1, 2, 8, 13, 30])))
-    shared = [[line() for _ in range(rng.integers(1, 6))] for _ in range(20)]
-    texts = [[x for _ in range(4) for x in [line(), *shared[rng.integers(20)]]] for _ in range(60)]
-    held, wanted = set(), {}
+    shared = [[line() for _ in range(rng.integers(1, passage_lines))] for _ in range(20)]
+    return shared, [[x for _ in range(4) for x in [line(), *shared[rng.integers(20)]]] for _ in range(60)]
+
+
+def test_removed_spans_hold_chunks_of_earlier_documents(spark):
+    # The text after the last line break is a line too, and a line counts as a word at least.
+    texts = [[*own, ""] for own in made_up_texts(np.random.default_rng(4), 6)[1]]
+    size = lines.LEAST_WORDS // 2
+    frame = spark.createDataFrame([(i, "\n".join(own)) for i, own in enumerate(texts)], "doc_id long, text string")
+    out = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()}
+    chunks = {r.doc_id: {c.start: c.lines for c in r.chunks} for r in frame.select("doc_id", lines._chunks("text", size).alias("chunks")).collect()}
+    upto = lambda part, words: next((n for n in range(1, len(part) + 1) if sum(len(x.split(" ")) for x in part[:n]) >= words), None)
+    first: dict = {}
     for i, own in enumerate(texts):
-        parts = {(a, b): tuple(own[a:b]) for a in range(len(own)) for b in range(a + 1, len(own) + 1)
-                 if len(" ".join(own[a:b]).split()) >= lines.LEAST_WORDS}
-        gone = {n for (a, b), part in parts.items() if part in held for n in range(a, b)}
-        wanted[i] = "".join(x + "\n" for n, x in enumerate(own) if n not in gone)
-        held.update(parts.values())
+        reach = [upto(own[a:], size) for a in range(len(own))]
+        assert chunks[i].items() <= dict(enumerate(reach)).items()
+        # Every stretch of enough words holds the beginning of a chunk.
+        assert all(any(a <= start < a + k for start in chunks[i]) for a, k in enumerate(reach) if k)
+        gone = set()
+        for start, k in sorted(chunks[i].items()):
+            holder, at = first.setdefault(tuple(own[start:start + k]), (i, start))
+            if holder != i:
+                # Neighbouring lines go as far as they agree, within twice the words of a chunk.
+                before, after = texts[holder][:at][::-1], texts[holder][at + k:]
+                before, after = before[:upto(before, 2 * size)], after[:upto(after, 2 * size)]
+                agree = lambda a, b: next((n for n, (x, y) in enumerate(zip(a, b)) if x != y), min(len(a), len(b)))
+                gone.update(range(start - agree(before, own[:start][::-1]), start + k + agree(after, own[start + k:])))
+        runs = [[n for _, n in g] for on, g in itertools.groupby(((n in gone, n) for n in range(len(own))), lambda x: x[0]) if on]
+        cut = {n for run in runs if len(" ".join(own[n] for n in run).split()) >= lines.LEAST_WORDS for n in run}
+        assert out[i] == "".join(x + "\n" * (n < len(own) - 1) for n, x in enumerate(own) if n not in cut)
+
+
+def test_every_long_passage_is_found(spark):
+    shared, texts = made_up_texts(np.random.default_rng(5), 9)
     frame = spark.createDataFrame([(i, "".join(x + "\n" for x in own)) for i, own in enumerate(texts)], "doc_id long, text string")
-    assert {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()} == wanted
+    out = {r.doc_id: r.text for r in lines.remove_repeated_lines(frame).collect()}
+    long = ["\n".join(p) for p in shared if len(" ".join(p).split()) >= lines.LEAST_WORDS]
+    assert len(long) >= 8
+    for passage in long:
+        assert [i for i in out if passage in out[i]] == [i for i, own in enumerate(texts) if passage in "\n".join(own)][:1]
 
 
 def test_copies_that_share_only_their_opening_with_the_first_document(spark):
