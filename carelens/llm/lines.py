@@ -75,24 +75,27 @@ def _chunks(text: str, chunk_words: int) -> Column:
         return F.transform(F.array_distinct(F.array_compact(least)), lambda i: F.struct(
             F.get(keys, i).alias("key"), i.alias("start"), F.get(reach, i).alias("lines")))
 
-    return _let(_plain(_lines(text)), lambda lines: _let(_reach(_words(lines), chunk_words), lambda reach: _let(
-        keyed(F.transform(lines, lambda x: F.xxhash64(x)), reach), lambda keys: chosen(keys, reach))))
+    # Whatever a lambda uses for every line is computed once before, or its cost would be squared.
+    return _let(_plain(_lines(text)), lambda lines: _let(
+        _let(_words(lines), lambda words: _reach(words, chunk_words)), lambda reach: _let(
+            _let(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: keyed(hashes, reach)), lambda keys: chosen(keys, reach))))
 
 
 def _surroundings(text: str, wanted: str, chunk_words: int) -> Column:
     """The text's ``wanted`` chunks with their lines and those around them, which may belong to the same passage."""
 
-    def pieces(lines: Column, words: Column) -> Column:
-        # A passage goes on for fewer than this many words before its first chunk and after its last one.
-        ahead, behind = _reach(words, 2 * chunk_words), F.reverse(_reach(F.reverse(words), 2 * chunk_words))
+    def pieces(lines: Column, ahead: Column, behind: Column) -> Column:
         whole = F.size(lines)
         return F.transform(F.col(wanted), lambda c: _let(c["start"] + c["lines"], lambda end: F.struct(
             c["key"].alias("key"), F.slice(lines, c["start"] + 1, c["lines"]).alias("own"),
-            _let(F.coalesce(F.when(c["start"] > 0, F.get(behind, c["start"] - 1)), c["start"]),
+            _let(F.coalesce(F.when(c["start"] > 0, F.get(behind, whole - c["start"])), c["start"]),
                  lambda n: F.reverse(F.slice(lines, c["start"] - n + 1, n))).alias("before"),
             F.slice(lines, end + 1, F.coalesce(F.get(ahead, end), whole - end)).alias("after"))))
 
-    return _let(_plain(_lines(text)), lambda lines: _let(_words(lines), lambda words: pieces(lines, words)))
+    # A passage goes on for fewer than twice a chunk's words before its first chunk and after its last one.
+    far = lambda words: _reach(words, 2 * chunk_words)
+    return _let(_plain(_lines(text)), lambda lines: _let(_words(lines), lambda words: _let(far(words), lambda ahead: _let(
+        _let(F.reverse(words), far), lambda behind: pieces(lines, ahead, behind)))))
 
 
 def _agreed(lines: Column, claims: str) -> Column:
