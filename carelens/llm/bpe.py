@@ -8,6 +8,7 @@ through the merges one by one.
 
 from __future__ import annotations
 
+import heapq
 import json
 import os
 import unicodedata
@@ -24,9 +25,14 @@ from carelens.llm.frames import pieces
 from carelens.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words, and pieces of text between spaces, remembered per Python worker; beyond it the memory starts afresh, which changes speed only.
-WORD_MEMORY = 300_000
+# Bytes of encodings remembered per Python worker, for words, pieces of text between spaces and pairs of tokens
+# together; beyond it the memory starts afresh, which changes speed only.
+MEMORY = 128 << 20
+# What an entry takes besides its own letters and ids.
+_ENTRY = 200
 END = "</w>"
+# Words with more letters are merged with a heap, which takes longer for short ones.
+LONG_WORD = 200
 
 
 def _byte_letters() -> list[str]:
@@ -69,9 +75,12 @@ class WordEncoder:
         self.chunks: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
         self.pairs: dict[int, bool] = {}
+        self.held = 0
 
     def merge(self, symbols: list[str]) -> list[str]:
         """Apply the merges to a word's symbols in order of rank, leftmost first."""
+        if len(symbols) > LONG_WORD:
+            return self._merge_long(symbols)
         symbols, rank, none = list(symbols), self.rank.get, len(self.rank)
         ranks = [rank(p, none) for p in zip(symbols, symbols[1:])]
         while ranks:
@@ -87,6 +96,26 @@ class WordEncoder:
                 ranks[i] = rank((symbols[i], symbols[i + 1]), none)
         return symbols
 
+    def _merge_long(self, symbols: list[str]) -> list[str]:
+        """The same merges in time that grows little faster than the word: a heap of pairs over linked symbols."""
+        symbols, rank, end = list(symbols), self.rank.get, len(symbols)
+        before, after = list(range(-1, end - 1)), list(range(1, end + 1))
+        heap = [(r, i, *pair) for i, pair in enumerate(zip(symbols, symbols[1:])) if (r := rank(pair)) is not None]
+        heapq.heapify(heap)
+        while heap:
+            _, i, left, right = heapq.heappop(heap)
+            j = after[i]
+            # A pair is out of date when one of its symbols has been merged since.
+            if symbols[i] != left or j >= end or symbols[j] != right:
+                continue
+            symbols[i], symbols[j], after[i] = left + right, "", after[j]
+            if after[i] < end:
+                before[after[i]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < end and (r := rank((symbols[a], symbols[b]))) is not None:
+                    heapq.heappush(heap, (r, a, symbols[a], symbols[b]))
+        return [s for s in symbols if s]
+
     def _symbols(self, token: str) -> list[str]:
         if token.endswith(END) and token != END:
             return [*token[:-len(END) - 1], token[-len(END) - 1:]]
@@ -117,9 +146,8 @@ class WordEncoder:
         if known is None:
             a, b = self.names[pair >> 32], self.names[pair & 0xFFFFFFFF]
             known = self.merge(self._symbols(a) + self._symbols(b)) == [a, b]
-            if len(self.pairs) >= WORD_MEMORY:
-                self.pairs.clear()
             self.pairs[pair] = known
+            self.held += _ENTRY
         return known
 
     def learn(self, words: list[str]) -> None:
@@ -140,6 +168,7 @@ class WordEncoder:
                 guess = [self.vocabulary[t] for t in self.merge([*text[:-1], text[-1] + END])
                          if t in self.vocabulary]
             self.words[word] = np.array(guess, dtype="<u4").tobytes()
+            self.held += _ENTRY + len(word) + 4 * len(guess)
 
     def _chunks(self, text: str) -> list[str]:
         """Normalised text cut at spaces and line ends, which no word crosses."""
@@ -156,10 +185,10 @@ class WordEncoder:
                               for p in (["\n" + s] if s in self.special else self._chunks(s))])
             else:
                 parts.append(self._chunks(text))
-        if len(self.chunks) > WORD_MEMORY:
-            self.chunks.clear()
-        if len(self.words) > WORD_MEMORY:
-            self.words.clear()
+        if self.held > MEMORY:
+            for memory in (self.chunks, self.words, self.pairs):
+                memory.clear()
+            self.held = 0
         # A chunk never holds a line end, so this spelling is free for the special tokens.
         for token, i in self.special.items():
             self.chunks["\n" + token] = np.array([i], dtype="<u4").tobytes()
@@ -167,6 +196,7 @@ class WordEncoder:
         self.learn(list({w for words in new.values() for w in words if w not in self.words}))
         for chunk, words in new.items():
             self.chunks[chunk] = b"".join(map(self.words.__getitem__, words))
+            self.held += _ENTRY + 5 * len(chunk)
         return [b"".join(map(self.chunks.__getitem__, p)) for p in parts]
 
 
@@ -186,28 +216,6 @@ def _definition(folder: str | None) -> str:
         return f.read()
 
 
-def encode_column(spark: SparkSession, text: str, folder: str | None = None):
-    """A struct column with the token ``ids`` of a text column (little-endian, 4 bytes each) and their ``decoded`` text.
-
-    Null text has no tokens. Both come from one pass, so each task needs one Python worker. The tokenizer file
-    (under 2 MB) is read where the job is started and broadcast.
-    """
-    definition = spark.sparkContext.broadcast(_definition(folder))
-
-    @F.arrow_udf("ids binary, decoded string")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(definition.value)
-        for batch in batches:
-            parts = []
-            for piece in pieces(batch, 1 << 20):
-                ids = encoder.encode(piece)
-                parts.append(pa.StructArray.from_arrays(
-                    [pa.array(ids, pa.binary()), pa.array([decode_ids(encoder.names, i) for i in ids], pa.string())], ["ids", "decoded"]))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.struct([("ids", pa.binary()), ("decoded", pa.string())]))
-
-    return encode(F.col(text))
-
-
 def decode_column(spark: SparkSession, ids: str, folder: str | None = None):
     """The text of a column of token ids that were stored before; null ids give an empty text."""
     definition = spark.sparkContext.broadcast(_definition(folder))
@@ -222,14 +230,28 @@ def decode_column(spark: SparkSession, ids: str, folder: str | None = None):
 
 
 def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``ids`` (binary) and ``decoded`` text of every row.
+    """``doc_id``, ``n_tokens``, ``ids`` (little-endian, 4 bytes each) and ``decoded`` text of every row.
 
     Null and empty texts have no tokens; repeated rows and null ids are kept as they are; other columns are
-    not read.
+    not read; an empty table gives an empty result. The tokenizer file (under 2 MB) is read where the job is
+    started and broadcast. Rows leave a task in small batches, so it never holds the output of many texts.
     """
-    spark = docs.sparkSession
-    encoded = docs.select("doc_id", encode_column(spark, "text", folder).alias("tokens"))
-    return encoded.select("doc_id", (F.length("tokens.ids") / 4).cast("long").alias("n_tokens"), "tokens.ids", "tokens.decoded")
+    definition = docs.sparkSession.sparkContext.broadcast(_definition(folder))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(definition.value)
+        for batch in batches:
+            at = 0
+            for piece in pieces(batch.column(1), 1 << 20):
+                ids = encoder.encode(piece)
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).slice(at, len(piece)), pa.array([len(i) // 4 for i in ids], pa.int64()), pa.array(ids, pa.binary()),
+                     pa.array([decode_ids(encoder.names, i) for i in ids], pa.string())], ["doc_id", "n_tokens", "ids", "decoded"])
+                at += len(piece)
+            pa.default_memory_pool().release_unused()
+
+    return docs.select("doc_id", "text").mapInArrow(
+        encode, f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, n_tokens long, ids binary, decoded string")
 
 
 def token_digests(spark: SparkSession, source: str, folder: str | None = None) -> DataFrame:

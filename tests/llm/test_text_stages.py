@@ -296,3 +296,13 @@ def test_stages_accept_an_empty_table(spark, tiny):
     empty = frames.stored(read_table(spark, tiny, "documents").limit(0), "empty")
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, empty, tiny).count() == 0
+
+
+def test_long_words_merge_alike():
+    encoder = bpe.WordEncoder(bpe._definition(os.environ["TOKENIZER_DIR"]))
+    rng = np.random.default_rng(2)
+    for letters in ("ab", "thean", "aàeost"):
+        word = "".join(rng.choice(list(letters), 150))
+        symbols = encoder._symbols(word + bpe.END)
+        assert encoder._merge_long(symbols) == encoder.merge(symbols)
+    assert len(encoder.encode(["the" * 100_000])[0]) > 4
