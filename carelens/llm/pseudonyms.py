@@ -25,11 +25,14 @@ from carelens.sources.tables import read_table
 KEY_SETTING = "carelens.pseudonym.key"
 _ROUNDS = 8
 _FIRST_DAY, _DAYS = datetime.date(1900, 1, 1).toordinal(), 73_049
-_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ")
+_SPAN = lambda first, last: "".join(map(chr, range(ord(first), ord(last) + 1)))
+# Characters change within their own class; others stay.
+_CLASSES = (string.digits, string.ascii_lowercase, string.ascii_uppercase, "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ",
+            "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ", _SPAN("а", "я"), _SPAN("А", "Я"), _SPAN("α", "ω"))
 _DATE = re.compile(r"(\d{4})-(\d\d)-(\d\d)|(\d\d)([./])(\d\d)\5(\d{4})")
 
 _FOUND = re.compile(r"""
-    (?P<email>[\w.%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
+    (?<![\w.%+-])(?P<email>[\w.%+-]{1,64}@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)
   | (?<![\w.])(?:
       (?P<phone>\+\d{1,3}[ .-]?(?:\(\d{1,4}\)|\d{1,4})(?:[ .-]?\d{2,4}){2,4})
     | (?P<account>[A-Z]{2}\d\d(?:[ ]?[A-Z0-9]{4}){2,7}(?:[ ]?[A-Z0-9]{1,3})?)
@@ -38,6 +41,9 @@ _FOUND = re.compile(r"""
     | (?P<address>\d{1,3}(?:\.\d{1,3}){3})
     | (?P<card>\d(?:[ -]?\d){12,18})
   )(?![\w]|[.]\d)""", re.VERBOSE)
+# International dialling codes of two digits; those from 1 and 7 on have one, all others three.
+_TWO_DIGIT_COUNTRIES = set("20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 "
+                           "81 82 84 86 90 91 92 93 94 95 98".split())
 _WORTH_A_LOOK = re.compile(r"@|\d[ .()/-]{0,2}\d[ .()/-]{0,2}\d")
 
 
@@ -135,9 +141,13 @@ def _address(p: Permuter, found: str, back: bool) -> str | None:
 
 
 def _phone(p: Permuter, found: str, back: bool) -> str | None:
-    country, rest = re.match(r"(\+\d{1,3}?)(?=[ .(-]|\d{7})(.*)", found).groups()
+    # The country's code ends where the numbering plan says, however the number is spaced.
+    size = 1 if found[1] in "17" else 2 if found[1:3] in _TWO_DIGIT_COUNTRIES else 3
+    country, rest = found[:1 + size], found[1 + size:]
     digits = re.sub(r"\D", "", rest)
-    return country + _refill(rest, p.text(digits, "phone" + country, back)) if 7 <= len(digits) <= 14 else None
+    if not country[1:].isdigit() or not 7 <= len(digits) <= 14:
+        return None
+    return country + _refill(rest, p.text(digits, "phone" + country, back))
 
 
 def _security(p: Permuter, found: str, back: bool) -> str | None:
@@ -157,6 +167,8 @@ def _security(p: Permuter, found: str, back: bool) -> str | None:
 
 def _email(p: Permuter, found: str, back: bool) -> str | None:
     local, _, domain = found.partition("@")
+    if not any(c in letters for c in local for letters in _CLASSES):
+        return None
     return f"{p.text(local, 'email' + domain.lower(), back)}@{domain}"
 
 

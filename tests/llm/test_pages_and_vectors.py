@@ -5,6 +5,7 @@ from __future__ import annotations
 import gzip
 import glob
 import hashlib
+import time
 
 import numpy as np
 import pytest
@@ -85,6 +86,27 @@ def test_pseudonyms_keep_format_and_can_be_undone(spark):
     assert {r.doc_id: r.text for r in back.collect()} == {r[0]: r[1] for r in rows}
 
 
+def test_odd_numbers_and_names():
+    # All personal data here is made up for the test.
+    permuter = pseudonyms.Permuter(b"key")
+    change = lambda text, back=False: pseudonyms.pseudonymise(text, permuter, back)
+    assert change("call +1234-56-7 now") == ("call +1234-56-7 now", [])
+    spaced, plain = change("+49 170 1234567")[0], change("+491701234567")[0]
+    assert spaced != "+49 170 1234567" and spaced.replace(" ", "") == plain
+    for text in ("пётр@example.com", "É@b.com", "+358 40 1234567", "+1 (017) 555-7713", "+1234-56-78"):
+        new, kinds = change(text)
+        assert new != text and len(kinds) == 1 and change(new, True)[0] == text
+    assert change("山田@example.com") == ("山田@example.com", [])
+
+
+def test_very_long_text_takes_linear_time():
+    permuter = pseudonyms.Permuter(b"key")
+    for run in ("a" * 1_000_000, "1" * 1_000_000, "a.b-" * 250_000, "".join(np.random.default_rng(1).choice(list("ab1 .-@+(/"), 1_000_000))):
+        start = time.process_time()
+        pseudonyms.pseudonymise(f"12-34-56 {run} x@y.com", permuter)
+        assert time.process_time() - start < 20
+
+
 def test_neighbours_of_few_vectors_are_exact(spark):
     nan = float("nan")
     rows = [(20, [1.0, 0.0]), (1, [1.0, 0.0]), (2, [0.5, 0.5]), (3, [1.0, 0.0]), (4, [0.0, 0.0]), (5, [nan, 1.0]), (6, None), (7, [1.0]),
