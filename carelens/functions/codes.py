@@ -61,6 +61,13 @@ CHECKIN_KINDS = ("todo_bien", "problema")
 # members, care of children 0-14, care of people 60+.
 TIME_USE_ACTIVITIES = ("activ_merc", "trab_no_rem_hog", "trab_no_rem_cuid_hog", "cuid_0a14", "cuid_60ymas")
 
+# Labels of the survey's codes for sex and activity status.
+SEX_NAMES = {"1": "Hombres", "2": "Mujeres"}
+ACTIVITY_STATUS = {
+    "1": "Ocupada", "2": "Desocupada", "3": "Jubilada o pensionada", "4": "Estudiante",
+    "5": "Dedicada al hogar o al cuidado", "6": "Otra situación",
+}
+
 # Schooling-level base years by survey level code; grade years are added on top.
 SCHOOLING_BASE_YEARS = {
     "00": 0, "01": 0, "02": 0, "03": 6, "04": 9, "05": 9, "06": 9,

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
@@ -121,6 +121,11 @@ def literal_map(mapping: Mapping[str, object]) -> Column:
     return F.create_map(*items)
 
 
+def with_labels(df: DataFrame, labels: Mapping[str, Mapping[str, str]]) -> DataFrame:
+    """``df`` with the codes of each named column replaced by their labels; a code without one stays as it is."""
+    return df.withColumns({c: F.coalesce(literal_map(names)[F.col(c)], F.col(c)) for c, names in labels.items()})
+
+
 def code_type(code: str | Column) -> Column:
     """Care establishment type of a (trimmed) care code, NULL for other codes."""
     from carelens.functions.codes import CARE_TYPE_BY_PREFIX

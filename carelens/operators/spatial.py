@@ -39,6 +39,37 @@ def _lon_cell(lon: Column, n_lon: Column) -> Column:
     return F.pmod(F.floor((F.radians(lon) + F.lit(math.pi)) / width).cast("long"), n_lon)
 
 
+def _own_cell(df: DataFrame, lat: str, lon: str, dlat: float) -> DataFrame:
+    """``df`` with the grid cell ``_cy, _cx`` of each position."""
+    band = F.floor(F.radians(F.col(lat)) / F.lit(dlat)).cast("long")
+    return df.withColumn("_cy", band).withColumn("_cx", _lon_cell(F.col(lon), _band_lon_cells(F.col("_cy"), dlat)))
+
+
+def _cells_around(df: DataFrame, lat: str, lon: str, dlat: float) -> DataFrame:
+    """``df`` with one row for each of the nine cells ``_cy, _cx`` at and around each position."""
+    near = df.withColumn("_b", F.floor(F.radians(F.col(lat)) / F.lit(dlat)).cast("long"))
+    for i, dy in enumerate((-1, 0, 1)):
+        near = near.withColumn(f"_n{i}", _band_lon_cells(F.col("_b") + dy, dlat))
+        near = near.withColumn(f"_x{i}", _lon_cell(F.col(lon), F.col(f"_n{i}")))
+    cells = [F.struct((F.col("_b") + dy).alias("_cy"), F.pmod(F.col(f"_x{i}") + dx, F.col(f"_n{i}")).alias("_cx"))
+             for i, dy in enumerate((-1, 0, 1)) for dx in (-1, 0, 1)]
+    return near.select(*df.columns, F.inline(F.array_distinct(F.array(*cells))))
+
+
+def pairs_within(points: DataFrame, others: DataFrame, km: float = 1.0, radius_km: float = EARTH_RADIUS_KM) -> DataFrame:
+    """Every row of ``points`` beside every row of ``others`` at most ``km`` away, by the same grid.
+
+    Both have ``lat`` and ``lon``, which the result leaves out; their other columns must differ in name. Rows
+    without a position take no part.
+    """
+    dlat = km / radius_km
+    placed = [df.where("lat is not null and lon is not null").withColumnsRenamed({"lat": f"_lat{i}", "lon": f"_lon{i}"})
+              for i, df in enumerate((points, others))]
+    near = _cells_around(placed[0], "_lat0", "_lon0", dlat).join(_own_cell(placed[1], "_lat1", "_lon1", dlat), ["_cy", "_cx"])
+    return near.where(haversine_km(F.col("_lat0"), F.col("_lon0"), F.col("_lat1"), F.col("_lon1"), radius_km) <= F.lit(km)).drop(
+        "_cy", "_cx", "_lat0", "_lon0", "_lat1", "_lon1")
+
+
 def radius_count(origins: DataFrame, sites: DataFrame, key: str, classes: dict[str, Column], km: float = 1.0,
                  radius_km: float = EARTH_RADIUS_KM, lat: str = "lat", lon: str = "lon") -> DataFrame:
     """Per origin ``key``: how many sites of each class lie within ``km`` (haversine), 0 when none.
@@ -59,18 +90,8 @@ def radius_count(origins: DataFrame, sites: DataFrame, key: str, classes: dict[s
     s = s.filter(F.greatest(*[F.col(f"_c_{n}") for n in names], F.lit(0)) > 0)
 
     # Sites at the same position collapse to one weighted row before the shuffle.
-    sband = F.floor(F.radians(F.col("_slat")) / F.lit(dlat)).cast("long")
-    s = s.withColumn("_cy", sband).withColumn("_cx", _lon_cell(F.col("_slon"), _band_lon_cells(F.col("_cy"), dlat))) \
-        .groupBy("_cy", "_cx", "_slat", "_slon").agg(*[F.sum(f"_c_{n}").alias(f"_c_{n}") for n in names])
-
-    oband = F.floor(F.radians(F.col("_olat")) / F.lit(dlat)).cast("long")
-    o3 = o.withColumn("_b", oband)
-    for i, dy in enumerate((-1, 0, 1)):
-        o3 = o3.withColumn(f"_n{i}", _band_lon_cells(F.col("_b") + dy, dlat))
-        o3 = o3.withColumn(f"_x{i}", _lon_cell(F.col("_olon"), F.col(f"_n{i}")))
-    cells = [F.struct((F.col("_b") + dy).alias("_cy"), F.pmod(F.col(f"_x{i}") + dx, F.col(f"_n{i}")).alias("_cx"))
-             for i, dy in enumerate((-1, 0, 1)) for dx in (-1, 0, 1)]
-    oe = o3.select("_key", "_olat", "_olon", F.inline(F.array_distinct(F.array(*cells))))
+    s = _own_cell(s, "_slat", "_slon", dlat).groupBy("_cy", "_cx", "_slat", "_slon").agg(*[F.sum(f"_c_{n}").alias(f"_c_{n}") for n in names])
+    oe = _cells_around(o, "_olat", "_olon", dlat)
 
     near = oe.join(s, ["_cy", "_cx"]).filter(
         haversine_km(F.col("_olat"), F.col("_olon"), F.col("_slat"), F.col("_slon"), radius_km) <= F.lit(km))

@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from carelens.functions.codes import (AGE_BAND_EDGES, AGE_BAND_LABELS, SCHOOLING_BASE_YEARS, SCHOOLING_CAP,
-                                      TIME_USE_ACTIVITIES)
-from carelens.functions.expr import literal_map, to_decimal
+from carelens.functions.codes import (ACTIVITY_STATUS, AGE_BAND_EDGES, AGE_BAND_LABELS, SCHOOLING_BASE_YEARS, SCHOOLING_CAP,
+                                      SEX_NAMES, TIME_USE_ACTIVITIES)
+from carelens.functions.expr import literal_map, to_decimal, with_labels
 from carelens.operators.survey import (activity_rates, activity_sums, multi_response, rollup_sums,
                                        weighted_distribution, weighted_median)
 from carelens.session import state_path
@@ -192,19 +192,38 @@ def schooling_features(spark: SparkSession, source: str) -> DataFrame:
                     F.col("age_15_24").cast("int"), F.col("age_50_59").cast("int"))
 
 
+def need_per_household(people: DataFrame) -> DataFrame:
+    """Per state and household: members aged 0-5 or needing help (``k``), household weight ``w`` and weighted ``people``.
+
+    Households without anyone in need have k 0 and no weight.
+    """
+    need = F.coalesce((F.col("edad") <= 5) | (F.col("p3_6_6") == "1"), F.lit(False))
+    return people.groupBy("cve_ent", "llavehog").agg(F.count_if(need).alias("k"), F.max(F.when(need, F.col("fac_hog"))).alias("w"),
+                                                     F.sum(F.when(need, F.col("fac_hog"))).alias("people"))
+
+
 def households_in_need(spark: SparkSession, source: str) -> DataFrame:
     """Per state: weighted people in need, mean such people per household that has any, and households."""
-    p = distinct_persons(persons(spark, source))
-    need = F.coalesce((F.col("edad") <= 5) | (F.col("p3_6_6") == "1"), F.lit(False))
     # All households are grouped, so a state where nobody is in need keeps its row.
-    hh = p.groupBy("cve_ent", "llavehog").agg(F.count_if(need).alias("k"), F.max(F.when(need, F.col("fac_hog"))).alias("w"),
-                                              F.sum(F.when(need, F.col("fac_hog"))).alias("people"))
+    hh = need_per_household(distinct_persons(persons(spark, source)))
     g = hh.groupBy("cve_ent").agg(F.coalesce(F.sum("people"), F.lit(0.0)).alias("people_in_need"),
                                   F.try_divide(F.sum(F.col("w") * F.col("k")), F.sum("w")).alias("mean_per_household"))
     return g.select("cve_ent", "people_in_need", "mean_per_household",
                     F.try_divide(F.col("people_in_need"), F.col("mean_per_household")).alias("households"))
 
 
+def curate_survey(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
+    """The time-use survey as a table of persons with labels instead of codes, one row per household member.
+
+    It replaces the contents of ``target``, by default a folder under the shared root. Codes without a label stay as
+    they are; missing hours and weights stay missing.
+    """
+    named = with_labels(distinct_persons(persons(spark, source)), {"sexo": SEX_NAMES, "cond_aee": ACTIVITY_STATUS})
+    out = named.select("llavehog", "n_ren", "cve_ent", "sexo", "edad", age_band("edad").alias("grupo_edad"), F.col("cond_aee").alias("condicion"),
+                       schooling_years(F.col("niv"), F.col("gra")).alias("anios_esc"), "fac_hog", "fac_per", *ACTIVITIES)
+    return write_and_read(spark, out, target or state_path(spark, "curated_survey", source))
+
+
 CARE_SEARCH = {"1": "Sí buscó", "2": "No buscó"}
 CARE_PREFERENCE = {"1": "En su casa", "2": "En un centro público", "3": "En un centro privado",
                    "4": "En casa de un familiar o conocido", "5": "No contrataría"}
@@ -427,3 +446,15 @@ SELECT b.dimension, high_group, high_mean, low_group, low_mean, high_mean / NULL
             AND g.m >= b.high_mean), []) AS noted
 FROM b
 """
+
+# Reference SQL for DuckDB: survey persons with labels, age band and years of schooling.
+CURATE_SURVEY_SQL = f"""
+WITH y AS ({SCHOOLING_FEATURES_SQL})
+SELECT p.llavehog, p.n_ren, cve_ent, CASE sexo WHEN '1' THEN 'Hombres' WHEN '2' THEN 'Mujeres' ELSE sexo END AS sexo, edad,
+  CASE WHEN edad > 11 AND edad <= 17 THEN '12-17' WHEN edad > 17 AND edad <= 29 THEN '18-29' WHEN edad > 29 AND edad <= 44 THEN '30-44'
+       WHEN edad > 44 AND edad <= 59 THEN '45-59' WHEN edad > 59 AND edad <= 120 THEN '60+' END AS grupo_edad,
+  CASE cond_aee WHEN '1' THEN 'Ocupada' WHEN '2' THEN 'Desocupada' WHEN '3' THEN 'Jubilada o pensionada' WHEN '4' THEN 'Estudiante'
+    WHEN '5' THEN 'Dedicada al hogar o al cuidado' WHEN '6' THEN 'Otra situación' ELSE cond_aee END AS condicion,
+  y.years AS anios_esc, fac_hog, fac_per, activ_merc, trab_no_rem_hog, trab_no_rem_cuid_hog, cuid_0a14, cuid_60ymas
+FROM (SELECT DISTINCT ON (llavehog, n_ren) * FROM survey_persons) p JOIN y ON y.llavehog = p.llavehog AND y.n_ren = p.n_ren
+"""
