@@ -58,19 +58,20 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     Reading fails when a payload does not match its digest or is missing, rather than return other bytes.
     """
     store = spark.read.parquet(f"{path}/payloads").withColumn("sound", F.sha2("payload", 256) == F.col("digest")).select(
-        "digest", "payload", F.when(F.col("sound"), F.length("payload").cast("long")).alias("payload_bytes"),
+        "digest", F.when(F.col("sound"), F.col("payload")).alias("payload"), F.when(F.col("sound"), F.length("payload").cast("long")).alias("payload_bytes"),
         F.when(F.col("sound"), F.sha1("payload")).alias("payload_digest"))
     headers = spark.read.parquet(f"{path}/headers")
 
     def field(pattern: str) -> Column:
         return F.regexp_extract("header", rf"\r\n{pattern}", 1)
 
-    broken = F.raise_error(F.concat(F.lit("payload missing or damaged: "), "digest")).cast("long")
+    broken = F.raise_error(F.concat(F.lit("payload missing or damaged: "), "digest"))
     return headers.join(store, "digest", "left").select(
         field(r"WARC-Record-ID: <urn:page:(-?\d*)>").try_cast("long").alias("page_id"),
-        F.coalesce("payload_bytes", broken).alias("payload_bytes"), "payload_digest",
+        F.coalesce("payload_bytes", broken.cast("long")).alias("payload_bytes"), "payload_digest",
         field(r"WARC-Type: (\w+)").alias("record_type"),
-        field(r"WARC-Refers-To: <urn:page:(-?\d+)>").try_cast("long").alias("refers_to"), "header", "payload")
+        field(r"WARC-Refers-To: <urn:page:(-?\d+)>").try_cast("long").alias("refers_to"), "header",
+        F.coalesce("payload", broken.cast("binary")).alias("payload"))
 
 
 def export_warc(records: DataFrame, path: str) -> None:

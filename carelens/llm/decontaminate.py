@@ -100,12 +100,12 @@ def _scan(windows, text: Column) -> Column:
 
 
 def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
-                 block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """``docs`` with a column ``found``: ``n_words``, ``n_hit``, ``spans`` of hit words and ``items`` found.
+                 block_bytes: int = BLOCK_BYTES, column: str = "found") -> DataFrame:
+    """``docs`` with a struct ``column``: ``n_words``, ``n_hit``, ``spans`` of hit words and ``items`` found.
 
     A window is ``window`` consecutive words of an item, or all its words when it has fewer. Null texts and
     texts without words have no hits; items without words or id never match; an empty benchmark gives no
-    hits. An existing column ``found`` is replaced; every other column is kept.
+    hits. An existing column of that name is replaced; every other column is kept.
     """
     spark = docs.sparkSession
     items = benchmark.where("item_id is not null and text is not null").select(
@@ -126,7 +126,7 @@ def find_windows(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW,
                           lambda a: a["n"])
     found = F.struct(F.col(f"{names[0]}.n_words").alias("n_words"), covered.alias("n_hit"), spans.alias("spans"),
                      F.array_sort(F.array_distinct(F.concat(*[F.col(f"{n}.items") for n in names]))).alias("items"))
-    return docs.withColumn("found", found).drop(*names)
+    return docs.withColumn(column, found).drop(*names)
 
 
 def contaminated(found: str = "found", share: float = SHARE) -> Column:
@@ -160,11 +160,12 @@ def remove_benchmark(docs: DataFrame, benchmark: DataFrame, spans_only: bool = F
     Columns stay the same. Documents that are not contaminated are returned unchanged by default.
     """
     columns = docs.columns
-    found = find_windows(docs, benchmark)
+    # Under a name of its own, so that a column ``found`` of the documents keeps its values.
+    found = find_windows(docs, benchmark, column="__found")
     if spans_only:
-        cut = _without(F.col("text"), F.col("found.spans"))
-        return found.withColumn("text", F.when(F.size("found.spans") > 0, cut).otherwise(F.col("text"))).select(columns)
-    return found.where(~contaminated()).select(columns)
+        cut = _without(F.col("text"), F.col("__found.spans"))
+        return found.withColumn("text", F.when(F.size("__found.spans") > 0, cut).otherwise(F.col("text"))).select(columns)
+    return found.where(~contaminated("__found")).select(columns)
 
 
 def benchmark_hits(spark: SparkSession, source: str) -> DataFrame:

@@ -2,11 +2,13 @@
 
 Hosts with allowed pages are trusted seeds, hosts with blocked pages distrusted ones. Trust follows the
 links; distrust runs against them, to hosts that link to bad ones. Both are personalised PageRanks over
-host edges. A host and its parent domain count as linked to each other. All work is DataFrame operations.
+host edges. A host and a domain above it count as linked to each other where that domain is a host of the table
+too: a suffix that unrelated sites share mostly is none. All work is DataFrame operations.
 """
 
 from __future__ import annotations
 
+import math
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,8 +19,9 @@ from carelens.sources.tables import read_table
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"""(?i)<a\s[^>]*?href\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
-ROUNDS = 8
 DAMPING = 0.85
+# Scores are passed on until what is left to pass on is less than this share of them all.
+TOLERANCE = 0.001
 # A host without a fitting rule is blocked when distrust makes up more than this share of its scores.
 DISTRUST_SHARE = 0.5
 
@@ -58,18 +61,17 @@ def match_rule(rules: tuple[Rule, ...]) -> Column:
 def host_edges(pages: DataFrame) -> DataFrame:
     """Distinct links ``source, target, weight`` between hosts, from columns ``host`` and ``html``.
 
-    The weight is the number of linking pages, or one between a host and its parent domain.
+    The weight is the number of linking pages, or one between a host and a domain above it.
     """
     links = pages.select("host", F.explode(F.array_distinct(F.regexp_extract_all("html", F.lit(_LINK), 1))).alias("to"))
     links = (links.select(F.col("host").alias("source"), F.translate("to", _UPPER, _LOWER).alias("target"))
              .groupBy("source", "target").agg(F.count("*").alias("weight")))
-    hosts = pages.select("host").distinct().select("host").unionByName(links.select(F.col("target").alias("host"))).distinct()
+    hosts = pages.select("host").unionByName(links.select(F.col("target").alias("host"))).distinct()
     labels = F.split("host", r"\.")
     above = F.when(F.size(labels) > 2, F.transform(
-        F.sequence(F.lit(1), F.size(labels) - 2),
-        lambda i: F.struct(F.array_join(F.slice(labels, i, F.size(labels)), ".").alias("low"),
-                           F.array_join(F.slice(labels, i + 1, F.size(labels)), ".").alias("high"))))
-    family = hosts.select(F.explode(above).alias("p")).select("p.low", "p.high").distinct()
+        F.sequence(F.lit(2), F.size(labels) - 1), lambda i: F.array_join(F.slice(labels, i, F.size(labels)), ".")))
+    family = hosts.select(F.col("host").alias("low"), F.explode(above).alias("high")).join(
+        hosts.select(F.col("host").alias("high")), "high", "left_semi")
     both = family.select(F.col("low").alias("source"), F.col("high").alias("target")).unionByName(
         family.select(F.col("high").alias("source"), F.col("low").alias("target")))
     return (links.unionByName(both.withColumn("weight", F.lit(1).cast("long")))
@@ -77,10 +79,11 @@ def host_edges(pages: DataFrame) -> DataFrame:
             .groupBy("source", "target").agg(F.sum("weight").alias("weight")))
 
 
-def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, damping: float = DAMPING) -> DataFrame:
+def spread_trust(edges: DataFrame, seeds: DataFrame, tolerance: float = TOLERANCE, damping: float = DAMPING) -> DataFrame:
     """Trust and distrust per host: ``host, trust, distrust``.
 
     ``seeds`` has ``kind`` (trust or distrust), ``host`` and ``share``, the shares of a kind summing to one.
+    Every round passes on ``damping`` of what the last one did, which gives the number of rounds for ``tolerance``.
     """
     ways = edges.withColumn("kind", F.lit("trust")).unionByName(edges.select(
         F.col("target").alias("source"), F.col("source").alias("target"), "weight", F.lit("distrust").alias("kind")))
@@ -90,7 +93,7 @@ def spread_trust(edges: DataFrame, seeds: DataFrame, rounds: int = ROUNDS, dampi
     seeds = stored(seeds, "hosts")
     restart = seeds.select("kind", "host", (F.col("share") * (1 - damping)).alias("score"))
     scores = seeds.select("kind", "host", F.col("share").alias("score"))
-    for turn in range(rounds):
+    for turn in range(math.ceil(math.log(tolerance) / math.log(damping))):
         passed = ways.join(scores, ["kind", "host"]).select(
             "kind", F.col("target").alias("host"), (F.col("score") * F.col("part") * damping).alias("score"))
         scores = passed.unionByName(restart).groupBy("kind", "host").agg(F.sum("score").alias("score"))

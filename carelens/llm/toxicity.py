@@ -4,11 +4,13 @@ Token labels are derived from document labels: a word is toxic when it, or one o
 once, or several times, almost only in documents marked toxic. The field learns weights for words and word
 beginnings and for neighbouring tags; forward-backward marginals give every token's probability of being
 toxic. Tokens of at least one half are a document's offending spans, and their sum is its score: a word that
-clean documents hold now and then counts for less, so that only its repetition makes a document toxic.
+clean documents hold now and then counts for less, so that only its repetition makes a document toxic. Below one
+half, the most toxic token adds a little, so that documents without offending spans are ordered too.
 """
 
 from __future__ import annotations
 
+import bisect
 import itertools
 import re
 from collections import Counter
@@ -34,6 +36,8 @@ REPEATS = 4
 WORD_MEMORY = 400_000
 
 _WORD = re.compile(r"[^\W\d_]+")
+# Share of what a score lacks to one half that the most toxic token may add.
+LEANING = 0.1
 _FOUND = "score double, spans array<struct<start:int,end:int>>"
 
 
@@ -94,6 +98,14 @@ def chain_ratios(score: np.ndarray, start: np.ndarray, change: np.ndarray) -> tu
     return forward, backward, odds / (1 + odds)
 
 
+def original_spans(text: str, spans: list[tuple[int, int]]) -> list[tuple[int, int]]:
+    """Spans of the lower-cased text as spans of the text itself; some letters grow when lowered."""
+    if len(text.lower()) == len(text):
+        return spans
+    ends = list(itertools.accumulate(len(letter.lower()) for letter in text))
+    return [(bisect.bisect_right(ends, start), bisect.bisect_left(ends, end) + 1) for start, end in spans]
+
+
 class ToxicField:
     """A fitted field: feature weights, scores of neighbouring tags, a bias, and the occurrences that features need."""
 
@@ -124,12 +136,14 @@ class ToxicField:
         toxic = chain_ratios(score, start[:-1], self.change)[2]
         for text, words, begin, end in zip(texts, lists, np.r_[0, ends], ends):
             own = toxic[begin:end]
-            spans, total = [], float(own.max()) if len(own) else 0.0
-            if total >= 0.5:
+            spans, total, most = [], 0.0, float(own.max()) if len(own) else 0.0
+            if most >= 0.5:
                 found = np.flatnonzero(own >= 0.5)
                 where = [m.span() for m in _WORD.finditer(text.lower())]
-                spans = [{"start": where[i][0], "end": where[i][1]} for i in found]
+                spans = [{"start": a, "end": b} for a, b in original_spans(text, [where[i] for i in found])]
                 total = min(1.0, sum(float(own[i]) * self._share(words[i]) for i in found))
+            # More of either never lowers the score, and the token alone never lifts it to one half.
+            total += max(0.0, 0.5 - total) * LEANING * most
             yield {"score": total, "spans": spans}
 
 
@@ -255,8 +269,8 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def remove_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
-    """``docs`` without the documents that score at or above ``threshold``; columns stay the same."""
-    return score_documents(docs, labels).where(F.col("toxicity.score") < threshold).select(docs.columns)
+    """``docs`` without the documents that score at or above ``threshold``; all columns keep their values."""
+    return docs.where(toxicity_column(docs.sparkSession, learn_toxicity(docs, labels))["score"] < threshold)
 
 
 def toxicity_scores(spark: SparkSession, source: str) -> DataFrame:

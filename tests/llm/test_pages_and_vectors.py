@@ -41,6 +41,8 @@ def test_damaged_payload_is_not_returned(spark, tmp_path):
     spark.read.parquet(f"{path}/headers").write.parquet(f"{tmp_path}/bad/headers")
     with pytest.raises(Exception, match="missing or damaged"):
         archive.read_archive(spark, f"{tmp_path}/bad").collect()
+    with pytest.raises(Exception, match="missing or damaged"):
+        archive.export_warc(archive.read_archive(spark, f"{tmp_path}/bad"), f"{tmp_path}/warc")
 
 
 def test_exported_files_hold_warc_records(spark, tmp_path):
@@ -66,6 +68,33 @@ def test_longest_rule_wins_and_links_spread_distrust(spark):
     assert hosts.judge_pages(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def test_distrust_follows_chains_but_not_shared_suffixes(spark):
+    # Each host links to the next one and the last one is blocked.
+    chain = [(i, f"http://h{i}.org/", f'<a href="//h{i + 1}.org/">x</a>', "") for i in range(20)]
+    rows = [*chain, (20, "http://h20.org/", '<a href="//evil.uk.net/">x</a>', ""), (21, "http://evil.uk.net/es/", "", ""),
+            (22, "http://good.uk.net/", "", ""), (23, "http://sub.evil.uk.net/", "", "")]
+    out = {r.page_id: r.verdict for r in hosts.judge_pages(spark.createDataFrame(rows, PAGES)).collect()}
+    assert out == {i: "allow" if i == 22 else "block" for i in range(24)}
+
+
+def test_scores_equal_plain_iteration(spark):
+    edges = {("a", "b"): 2, ("a", "c"): 1, ("b", "c"): 1, ("c", "a"): 1, ("d", "c"): 3}
+    seeds = {"trust": {"a": 0.75, "d": 0.25}, "distrust": {"c": 1.0}}
+    wanted = {}
+    for kind, start in seeds.items():
+        ways = {(s, t) if kind == "trust" else (t, s): w for (s, t), w in edges.items()}
+        leaving = {h: sum(w for (s, _), w in ways.items() if s == h) for h in "abcd"}
+        score = dict(start)
+        for _ in range(200):
+            score = {h: 0.15 * start.get(h, 0) + 0.85 * sum(score.get(s, 0) * w / leaving[s] for (s, t), w in ways.items() if t == h) for h in "abcd"}
+        wanted[kind] = score
+    got = hosts.spread_trust(spark.createDataFrame([(s, t, w) for (s, t), w in edges.items()], "source string, target string, weight long"),
+                             spark.createDataFrame([(k, h, v) for k, own in seeds.items() for h, v in own.items()], "kind string, host string, share double"))
+    for row in got.collect():
+        assert row.trust == pytest.approx(wanted["trust"][row.host], abs=0.002)
+        assert row.distrust == pytest.approx(wanted["distrust"][row.host], abs=0.002)
+
+
 def test_permutation_is_one_to_one():
     permuter = pseudonyms.Permuter(b"key")
     assert sorted(permuter.number(i, 997, "x") for i in range(997)) == list(range(997))

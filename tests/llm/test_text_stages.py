@@ -172,7 +172,9 @@ def test_contaminated_documents_go_or_lose_their_spans(spark, docs):
     item = "one two three four five six seven eight nine ten eleven twelve thirteen"
     benchmark = spark.createDataFrame([(1, item)], "item_id long, text string")
     held = docs.unionByName(spark.createDataFrame([(9, f"Before, {item.upper()}! After.", "f", 9)], DOCS))
-    assert decontaminate.remove_benchmark(held, benchmark).count() == len(ODD)
+    kept = decontaminate.remove_benchmark(held, benchmark)
+    # The documents' own column ``found`` keeps its values.
+    assert sorted(map(str, kept.collect())) == sorted(map(str, docs.collect()))
     cut = decontaminate.remove_benchmark(held, benchmark, spans_only=True)
     assert cut.columns == docs.columns and cut.where("doc_id = 9").first().text == "Before, ! After."
     assert decontaminate.remove_benchmark(held, benchmark.limit(0)).count() == len(ODD) + 1
@@ -200,6 +202,16 @@ def test_toxic_words_are_learned_and_located():
     bad, good, empty = field.tag(["well, GRUBBLE then", "nothing here", ""])
     assert bad["score"] > 0.5 and bad["spans"] == [{"start": 6, "end": 13}]
     assert good["score"] < 0.5 and empty == {"score": 0.0, "spans": []}
+    # A capital dotted I takes two characters when lowered.
+    assert next(field.tag(["İİİ GRUBBLE then"]))["spans"] == [{"start": 4, "end": 11}]
+
+
+def test_more_evidence_never_lowers_the_score():
+    # Four made-up words, the first of which needs four occurrences.
+    field = toxicity.ToxicField({"rare": 9.0, "near": 4.9, "far": 3.0}, np.zeros((2, 2)), -5.0, {"rare": 4})
+    texts = ["none", "far", "near", *[" ".join(["rare"] * n) for n in range(1, 6)]]
+    scores = [r["score"] for r in field.tag(texts)]
+    assert scores == sorted(scores) and [s >= 0.5 for s in scores] == [False] * 6 + [True] * 2
 
 
 def test_words_that_only_repetition_makes_toxic():
@@ -217,6 +229,8 @@ def test_words_that_only_repetition_makes_toxic():
 def test_toxicity_without_labels_keeps_everything(spark, docs):
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert toxicity.remove_toxic(docs, labels).count() == len(ODD)
+    clashing = docs.withColumn("toxicity", F.lit("own"))
+    assert [r.toxicity for r in toxicity.remove_toxic(clashing, labels).collect()] == ["own"] * len(ODD)
 
 
 def test_automaton_accepts_exactly_the_substrings():
