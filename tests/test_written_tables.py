@@ -43,3 +43,12 @@ def test_confirmed_hours_keep_every_entry(spark, sf):
     before = read_table(spark, sf, "hour_logs")
     assert written.columns == before.columns and written.count() == before.count()
     assert written.where("confirmada_contratante").count() == out.where(F.col("confirmed")).count()
+
+
+def test_directory_rows_are_dealt_out_before_they_are_sorted(spark):
+    # Else a task sorts all rows that it has read from a file.
+    rows = spark.range(100).selectExpr("id % 40 as id", "'2026_05' as edicion", "id as capturado_en", "cast(id as string) as nom_estab")
+    latest = directory.latest_per_id(rows)
+    plan = latest._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
+    assert {r.id: r.capturado_en for r in latest.collect()} == {i: i + 80 if i < 20 else i + 40 for i in range(40)}
