@@ -52,3 +52,14 @@ def test_directory_rows_are_dealt_out_before_they_are_sorted(spark):
     plan = latest._jdf.queryExecution().executedPlan().toString()
     assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
     assert {r.id: r.capturado_en for r in latest.collect()} == {i: i + 80 if i < 20 else i + 40 for i in range(40)}
+
+
+def test_located_sites_are_dealt_out_before_they_are_sorted(spark, tmp_path):
+    columns = "id long, edicion string, nom_estab string, codigo_act string, per_ocu string, cve_ent string, cve_mun string, cve_loc string, " \
+              "ageb string, latitud double, longitud double, fecha_alta string, capturado_en timestamp"
+    site = lambda name, lat: (1, "2026_05", name, "624411", "0 a 5 personas", "09", "7", "0001", "0012", lat, -99.1, "2020-01", None)
+    spark.createDataFrame([site("a", 19.3), site("b", 19.4), site("c", None)], columns).write.parquet(f"{tmp_path}/establishments.parquet")
+    sites = directory.located_sites(spark, str(tmp_path))
+    plan = sites._jdf.queryExecution().executedPlan().toString()
+    assert "Sort" in plan and "Sort" not in plan.rsplit("Exchange", 1)[1]
+    assert [(r.nom_estab, r.lat) for r in sites.collect()] == [("b", 19.4)]
