@@ -21,6 +21,8 @@ from carelens.sources.tables import read_table
 # A repeated passage is removed from this many words on; shorter ones are common phrases.
 LEAST_WORDS = 25
 _LINE_ENDS = ("\n", ". ")
+# So many chunks share a stretch of fetched lines at most, which keeps its rows small in long texts.
+_STRETCH_CHUNKS = 16
 # Set after every line end to split there: plain replacement is far cheaper than a pattern on long texts.
 _MARK = "\x01"
 # Two small numbers share one long, the first in its upper half: far cheaper than structs in long arrays.
@@ -82,20 +84,51 @@ def _chunks(text: str, chunk_words: int) -> Column:
 
 
 def _surroundings(text: str, wanted: str, chunk_words: int) -> Column:
-    """The text's ``wanted`` chunks with their lines and those around them, which may belong to the same passage."""
+    """Stretches of the text that hold its ``wanted`` chunks and the lines around them, which may belong to the same passage.
 
-    def pieces(lines: Column, ahead: Column, behind: Column) -> Column:
+    Chunks near each other share a stretch, so their lines are there once. Each stretch has its ``first`` line, its
+    ``text`` as lines, and ``chunks``: how many ``lines`` they have, and how many ``before`` and ``after`` them belong to them.
+    """
+    chunk = "struct<key:bigint,at:int,lines:int,before:int,after:int>"
+    kind = f"array<struct<first:int,end:int,chunks:array<{chunk}>>>"
+
+    def placed(lines: Column, ahead: Column, behind: Column) -> Column:
         whole = F.size(lines)
-        return F.transform(F.col(wanted), lambda c: _let(c["start"] + c["lines"], lambda end: F.struct(
-            c["key"].alias("key"), F.slice(lines, c["start"] + 1, c["lines"]).alias("own"),
-            _let(F.coalesce(F.when(c["start"] > 0, F.get(behind, whole - c["start"])), c["start"]),
-                 lambda n: F.reverse(F.slice(lines, c["start"] - n + 1, n))).alias("before"),
-            F.slice(lines, end + 1, F.coalesce(F.get(ahead, end), whole - end)).alias("after"))))
+        return F.transform(F.col(wanted), lambda c: F.struct(
+            c["key"].alias("key"), c["start"].alias("at"), c["lines"].alias("lines"),
+            F.coalesce(F.when(c["start"] > 0, F.get(behind, whole - c["start"])), c["start"]).alias("before"),
+            F.coalesce(F.get(ahead, c["start"] + c["lines"]), F.greatest(F.lit(0), whole - c["start"] - c["lines"])).alias("after")).cast(chunk))
+
+    def add(done: Column, c: Column) -> Column:
+        last = F.get(done, F.size(done) - 1)
+        near = (c["first"] <= last["end"]) & (F.size(last["chunks"]) < _STRETCH_CHUNKS)
+        joined = F.struct(last["first"].alias("first"), F.greatest(last["end"], c["end"]).alias("end"),
+                          F.concat(last["chunks"], F.array(c["chunk"])).alias("chunks"))
+        own = F.struct(c["first"].alias("first"), c["end"].alias("end"), F.array(c["chunk"]).alias("chunks"))
+        return F.when(near, F.concat(F.slice(done, 1, F.size(done) - 1), F.array(joined))).otherwise(F.concat(done, F.array(own)))
+
+    def stretches(lines: Column, chunks: Column) -> Column:
+        spans = F.array_sort(F.transform(chunks, lambda c: F.struct(
+            (c["at"] - c["before"]).alias("first"), (c["at"] + c["lines"] + c["after"]).alias("end"), c.alias("chunk"))))
+        return F.transform(F.aggregate(spans, F.array().cast(kind), lambda done, c: add(done, c).cast(kind)), lambda s: F.struct(
+            s["first"].alias("first"), F.slice(lines, s["first"] + 1, s["end"] - s["first"]).alias("text"), s["chunks"].alias("chunks")))
 
     # A passage goes on for fewer than twice a chunk's words before its first chunk and after its last one.
     far = lambda words: _reach(words, 2 * chunk_words)
     return _let(_plain(_lines(text)), lambda lines: _let(_words(lines), lambda words: _let(far(words), lambda ahead: _let(
-        _let(F.reverse(words), far), lambda behind: pieces(lines, ahead, behind)))))
+        _let(F.reverse(words), far), lambda behind: _let(placed(lines, ahead, behind), lambda chunks: stretches(lines, chunks))))))
+
+
+def _claimed(claims: str) -> Column:
+    """Every claimed chunk: its first line ``start`` here, and the other document's lines: its ``own``, those ``before`` it and ``after`` it."""
+
+    def cut_out(s: Column, c: Column) -> Column:
+        at = c["at"] - s["first"] + 1
+        return F.struct(c["start"].alias("start"), F.slice(s["text"], at, c["lines"]).alias("own"),
+                        F.reverse(F.slice(s["text"], at - c["before"], c["before"])).alias("before"),
+                        F.slice(s["text"], at + c["lines"], c["after"]).alias("after"))
+
+    return F.flatten(F.transform(F.col(claims), lambda s: F.transform(s["chunks"], lambda c: cut_out(s, c))))
 
 
 def _agreed(lines: Column, claims: str) -> Column:
@@ -106,7 +139,7 @@ def _agreed(lines: Column, claims: str) -> Column:
         differs = F.transform(others, lambda x, i: ~F.coalesce(F.get(lines, at(i)) == x, F.lit(False)))
         return _let(F.array_position(differs, True).cast("int"), lambda first: F.when(first > 0, first - 1).otherwise(F.size(others)))
 
-    equal = F.filter(F.col(claims), lambda c: F.slice(lines, c["start"] + 1, F.size(c["own"])) == c["own"])
+    equal = F.filter(_claimed(claims), lambda c: F.slice(lines, c["start"] + 1, F.size(c["own"])) == c["own"])
     return _merged(F.transform(equal, lambda c: _let(c["start"] + F.size(c["own"]), lambda end: F.struct(
         (c["start"] - same(c["before"], lambda i: c["start"] - 1 - i)).alias("start"),
         (end + same(c["after"], lambda i: end + i)).alias("end")))))
@@ -140,7 +173,10 @@ def _cut(text: str, claims: str, least_words: int) -> Column:
 
 
 def claimed_chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
-    """``doc_id`` and ``claims``: its chunks whose hash also occurs in a document of smaller id, with that one's lines."""
+    """``doc_id`` and ``claims``: its chunks whose hash also occurs in a document of smaller id, with that one's lines.
+
+    The lines are joined once per document and stretch of neighbouring chunks, not once per chunk.
+    """
     named = docs.where("doc_id is not null and text is not null").select("doc_id", "text")
     found = stored(named.select("doc_id", F.inline(_chunks("text", chunk_words))), "lines")
     first = F.min(F.struct("doc_id", "start", "lines"))
@@ -149,10 +185,16 @@ def claimed_chunks(docs: DataFrame, chunk_words: int) -> DataFrame:
                     .select("key", F.col("first.doc_id").alias("owner"), "first.start", "first.lines"), "lines")
     wanted = shared.groupBy(F.col("owner").alias("doc_id")).agg(F.collect_list(F.struct("key", "start", "lines")).alias("wanted"))
     # Texts are joined by sorting at every size: what is wanted of them grows with the corpus.
-    pieces = stored(named.dropDuplicates(["doc_id"]).join(wanted.hint("merge"), "doc_id")
-                    .select(F.col("doc_id").alias("owner"), F.inline(_surroundings("text", "wanted", chunk_words))), "lines")
-    return (found.select("doc_id", "key", "start").join(pieces, "key").where("doc_id <> owner")
-            .groupBy("doc_id").agg(F.collect_set(F.struct("start", "own", "before", "after")).alias("claims")))
+    found_in = named.dropDuplicates(["doc_id"]).join(wanted.hint("merge"), "doc_id")
+    stretches = stored(found_in.select(F.col("doc_id").alias("owner"), F.posexplode(_surroundings("text", "wanted", chunk_words)).alias("stretch", "s"))
+                       .select("owner", "stretch", "s.*"), "lines")
+    held = (found.select("doc_id", "key", "start").join(stretches.select("owner", "stretch", F.inline("chunks")), "key").where("doc_id <> owner")
+            .groupBy("doc_id", "owner", "stretch").agg(
+                F.collect_set(F.struct("start", "at", "lines", "before", "after")).alias("chunks"),
+                F.min(F.col("at") - F.col("before")).alias("low"), F.max(F.col("at") + F.col("lines") + F.col("after")).alias("high")))
+    text = F.slice("text", F.col("low") - F.col("first") + 1, F.col("high") - F.col("low"))
+    return (held.join(stretches.select("owner", "stretch", "first", "text"), ["owner", "stretch"])
+            .groupBy("doc_id").agg(F.collect_list(F.struct(F.col("low").alias("first"), text.alias("text"), "chunks")).alias("claims")))
 
 
 def remove_repeated_lines(docs: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:

@@ -90,6 +90,16 @@ def test_short_repeats_and_marks_stay(spark):
     assert sorted(map(tuple, lines.remove_repeated_lines(frame).collect())) == rows
 
 
+def test_lines_of_a_long_copy_are_fetched_once(spark):
+    # Made-up text of 40 numbered sentences, which hold many neighbouring chunks.
+    text = "".join(f"line{n}x " + " ".join(f"word{n * k % 97}" for k in range(1, 13)) + ". " for n in range(40))
+    frame = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    claims = lines.claimed_chunks(frame, lines.LEAST_WORDS // 2).selectExpr("doc_id", "to_json(claims) AS claims").collect()
+    assert [r.doc_id for r in claims] == [2]
+    # Only where one stretch of lines ends and the next one begins can a line be in both.
+    assert 40 <= sum(claims[0].claims.count(f"line{n}x") for n in range(40)) <= 50
+
+
 def made_up_texts(rng: np.random.Generator, passage_lines: int) -> tuple[list[list[str]], list[list[str]]]:
     """Passages of up to ``passage_lines`` lines, and texts that hold some of them between lines of their own."""
     line = lambda: " ".join(f"w{n}" for n in rng.integers(0, 10**6, rng.choice([1, 2, 8, 13, 30])))
